@@ -49,7 +49,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     """
     body = F.regexp_replace("body", "^﻿", "")
     lines = F.split(body, "\n", -1)
-    stripped = F.transform(lines, lambda l: F.regexp_replace(l, "\r$", ""))
+    stripped = F.transform(lines, lambda l: F.regexp_replace(l, "\r\\z", ""))
     header_at = F.array_position(F.transform(stripped, lambda l: F.trim(l) != ""), True)
     exploded = files.select(
         "path",

@@ -60,3 +60,22 @@ def running_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counters.running_counter_values(
         _events(spark, tables_dir), read_table(spark, tables_dir, "counter_starts")
     )
+
+
+COUNTER_TOTALS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, counter_id, delta FROM counter_events),
+agg AS (SELECT counter_id, coalesce(sum(delta), 0) AS s, count(*) AS n FROM e GROUP BY 1)
+SELECT agg.counter_id, (coalesce(st.initial, 0) + agg.s)::BIGINT AS value, agg.n::BIGINT AS events
+FROM agg LEFT JOIN counter_starts st ON agg.counter_id = st.counter_id
+"""
+
+# Events applied in arrival order, as the running-counter stream does when the
+# stream delivers events in arrival_time order.
+ARRIVAL_ORDER_RUNNING_SQL = """
+WITH e AS (SELECT DISTINCT event_id, counter_id, seq, delta, arrival_time FROM counter_events)
+SELECT e.event_id, e.counter_id,
+       (coalesce(st.initial, 0) + sum(coalesce(e.delta, 0)) OVER (
+           PARTITION BY e.counter_id ORDER BY e.arrival_time, e.seq, e.event_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS value
+FROM e LEFT JOIN counter_starts st ON e.counter_id = st.counter_id
+"""

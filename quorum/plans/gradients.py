@@ -105,3 +105,23 @@ FROM c GROUP BY job_id, round
 def validate_gradient_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round: stored rows, distinct reports, repeats, rejects and usable reports."""
     return gradients.round_validation(gradients.classify_reports(_reports(spark, tables_dir)))
+
+
+VECTOR_STEP_SQL = """
+WITH r AS (SELECT DISTINCT report_id, gradient FROM gradient_reports)
+SELECT report_id, list_transform(gradient, lambda g: 1.0 - 0.1 * g) AS new_weights FROM r
+"""
+
+ROUND_WEIGHT_CHANGES_SQL = f"""
+WITH r AS ({_COUNTING}),
+e AS (SELECT job_id, round, num_samples, unnest(range(len(gradient))) AS position, unnest(gradient) AS g FROM r),
+m AS (SELECT job_id, round, position, sum(num_samples * g) / sum(num_samples) AS v FROM e GROUP BY ALL),
+w AS (SELECT job_id, round, position,
+             -0.1 * sum(v) OVER (PARTITION BY job_id, position ORDER BY round
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS w,
+             -0.1 * v AS d FROM m),
+n AS (SELECT job_id, round, sqrt(sum(w * w)) AS weight_norm, sqrt(sum(d * d)) AS step FROM w GROUP BY ALL)
+SELECT job_id, round, weight_norm,
+       CASE WHEN row_number() OVER (PARTITION BY job_id ORDER BY round) > 1 THEN step END AS delta_norm
+FROM n
+"""

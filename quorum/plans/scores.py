@@ -246,3 +246,9 @@ READ_PARQUET_SQL = "SELECT * FROM score_records"
 def read_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The score table's Parquet files read with the declared schema."""
     return _scores(spark, tables_dir)
+
+
+SCHEMA_REPORT_SQL = """
+SELECT * FROM (VALUES (1, 'record_id', 'bigint'), (2, 'party', 'string'), (3, 'name', 'string'),
+                      (4, 'score', 'bigint'), (5, 'recorded_at', 'timestamp')) t(position, column_name, data_type)
+"""

@@ -74,3 +74,15 @@ def union_score_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = landing.parse_landing_files(read_table(spark, tables_dir, "landing_files"))
     files = landing.good_rows(parsed).select(F.lit("file").alias("source"), "party", "name", "score", "recorded_at")
     return table.unionByName(files)
+
+
+DERIVE_LABELS_SQL = """
+SELECT p.party, 'user_' || i.range::VARCHAR AS name, (p.base + i.range % p.cycle)::BIGINT AS score
+FROM range(100) i CROSS JOIN (VALUES ('A', 50, 50), ('B', 30, 70)) p(party, base, cycle)
+"""
+
+RANGE_ROWS_SQL = "SELECT range::BIGINT AS id FROM range(1000000)"
+
+RANGE_TENSOR_SQL = "SELECT range::BIGINT AS id, list_transform(range(10), lambda x: range::BIGINT) AS data FROM range(1000)"
+
+FROM_GENERATOR_SQL = "SELECT range::BIGINT AS id, (2 * range)::BIGINT AS value FROM range(1000)"

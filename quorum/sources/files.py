@@ -56,7 +56,7 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     a byte-order mark stays in line 1. Each file is read whole, so this
     scales with the number of files.
     """
-    df = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    df = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
     files = df.select(_relative(df["_metadata.file_path"], root).alias("path"), F.col("value").alias("body"))
     body = F.regexp_replace("body", "\n\\z", "")
     exploded = files.select(

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructType
@@ -34,26 +35,16 @@ def from_items(spark: SparkSession, items: Sequence[dict], schema: StructType) -
     return spark.createDataFrame(rows, schema)
 
 
-def from_matrix(spark: SparkSession, matrix: np.ndarray, rows_per_slice: int = 100_000) -> DataFrame:
+def from_matrix(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     """A 2-D numeric array as ``(row_index, values array<double>)`` rows,
-    shipped to the cluster in Arrow slices."""
+    sent to the cluster as an Arrow table."""
     m = np.asarray(matrix, dtype=float)
     if m.ndim != 2:
         raise ValueError("from_matrix expects a two-dimensional array")
-    schema = "row_index bigint, values array<double>"
-    frames = []
-    for lo in range(0, max(len(m), 1), rows_per_slice):
-        part = m[lo : lo + rows_per_slice]
-        frames.append(
-            spark.createDataFrame(
-                pd.DataFrame({"row_index": np.arange(lo, lo + len(part), dtype=np.int64), "values": list(part)}),
-                schema,
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    n, width = m.shape
+    values = pa.FixedSizeListArray.from_arrays(pa.array(m.reshape(-1)), width).cast(pa.list_(pa.float64()))
+    table = pa.table({"row_index": pa.array(np.arange(n, dtype=np.int64)), "values": values})
+    return spark.createDataFrame(table)
 
 
 def from_generator(

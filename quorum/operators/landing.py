@@ -47,16 +47,22 @@ def file_lines(files: DataFrame) -> DataFrame:
     dropped after numbering. In a CSV file the first non-blank line is the
     header.
     """
-    body = F.regexp_replace("body", "^﻿", "")
+    body = F.regexp_replace("body", "^\ufeff", "")
     lines = F.split(body, "\n", -1)
     stripped = F.transform(lines, lambda l: F.regexp_replace(l, "\r\\z", ""))
-    header_at = F.array_position(F.transform(stripped, lambda l: F.trim(l) != ""), True)
-    exploded = files.select(
+    # Line array and header position per file first: expressions placed next
+    # to a generator in one select would be evaluated once per output line.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        # Few large rows (whole files): spread them so parsing uses every core.
+        files = files.repartition(cores, "path")
+    per_file = files.select("path", "format", stripped.alias("_lines")).select(
         "path",
         "format",
-        header_at.alias("_header_at"),
-        F.posexplode(stripped).alias("_pos", "line"),
+        "_lines",
+        F.array_position(F.transform("_lines", lambda l: F.trim(l) != ""), True).alias("_header_at"),
     )
+    exploded = per_file.select("path", "format", "_header_at", F.posexplode("_lines").alias("_pos", "line"))
     line_no = (F.col("_pos") + 1).cast("int")
     return exploded.select(
         "path",

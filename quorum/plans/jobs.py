@@ -8,6 +8,7 @@ executors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -37,6 +38,14 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _write_all(outputs: list[tuple[DataFrame, str]]) -> None:
+    """Write independent outputs as concurrent Spark jobs (one thread each),
+    so small summary jobs overlap instead of queueing."""
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        for f in [pool.submit(_write, df, path) for df, path in outputs]:
+            f.result()
+
+
 # ------------------------------------------------------------ score preprocessing
 SCORE_PREPROCESSING_JOB_SQL = r"""
 SELECT record_id, nullif(upper(regexp_replace(party, '^\s+|\s+$', '', 'g')), '') AS party, name,
@@ -54,18 +63,28 @@ def run_score_preprocessing(spark: SparkSession, tables_dir: str, out_dir: str |
     feats = scores.score_pipeline(scores.with_clean_party(src)).select(
         "record_id", "party", "name", "score", "score_squared", "passed"
     )
-    _write(feats, out.add("features"))
-    _write(scores.party_mean(src), out.add("party_mean"))
-    _write(scores.party_stats(src), out.add("party_stats"))
     top = ordering.top_k_distinct(
         src.filter(F.col("score").isNotNull()), 5, [F.col("score").desc(), F.col("record_id").asc()], "record_id"
     )
-    _write(top.select("rank", "record_id", clean_party("party").alias("party"), "name", "score"), out.add("top5"))
     ident = read_table_with_row_identity(spark, tables_dir, "score_records")
-    _write(scores.sampled_count(ident, 0.1, 20260105, ["_file", "_row"]), out.add("sample_count"))
-    _write(scores.distinct_parties(src), out.add("parties"))
     fields = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(src.schema.fields)]
-    _write(spark.createDataFrame(fields, "position int, column_name string, data_type string"), out.add("schema"))
+    _write_all(
+        [
+            (feats, out.add("features")),
+            (scores.party_stats(src), out.add("party_stats")),
+            (top.select("rank", "record_id", clean_party("party").alias("party"), "name", "score"), out.add("top5")),
+            (scores.sampled_count(ident, 0.1, 20260105, ["_file", "_row"]), out.add("sample_count")),
+            (spark.createDataFrame(fields, "position int, column_name string, data_type string"), out.add("schema")),
+        ]
+    )
+    # The per-party mean and the distinct parties come from the (small) stats table.
+    stats = spark.read.parquet(out.tables["party_stats"])
+    _write_all(
+        [
+            (stats.select("party", "mean_score"), out.add("party_mean")),
+            (stats.select("party"), out.add("parties")),
+        ]
+    )
     return out
 
 
@@ -81,8 +100,12 @@ def run_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = JobOutputs(out_dir or new_run_dir(spark, "counter_job"))
     events = read_table(spark, tables_dir, "counter_events")
     starts = read_table(spark, tables_dir, "counter_starts")
-    _write(counters.running_counter_values(events, starts), out.add("running_values"))
-    _write(counters.counter_values(events, starts), out.add("current_values"))
+    _write_all(
+        [
+            (counters.running_counter_values(events, starts), out.add("running_values")),
+            (counters.counter_values(events, starts), out.add("current_values")),
+        ]
+    )
     return out
 
 
@@ -115,8 +138,7 @@ def run_sample_validation(spark: SparkSession, tables_dir: str, out_dir: str | N
     classified_path = out.add("classified")
     _write(samples.classify_samples(raw, reg), classified_path)
     classified = spark.read.parquet(classified_path)
-    _write(classified.filter(F.col("reason").isNull()).drop("reason"), out.add("valid_samples"))
-    _write(classified.filter(F.col("reason").isNotNull()), out.add("quarantine"))
+    valid_path, quarantine_path = out.add("valid_samples"), out.add("quarantine")
     stored = raw.groupBy("party_id").agg(F.count(F.lit(1)).alias("_stored"))
     per_party = classified.groupBy("party_id").agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_rows"),
@@ -129,7 +151,13 @@ def run_sample_validation(spark: SparkSession, tables_dir: str, out_dir: str | N
         *[F.col(c).cast("bigint") for c in ["valid_rows", "unregistered", "null_features", "bad_length", "null_elements"]],
         (F.col("_stored") - F.col("_distinct")).cast("bigint").alias("repeated_rows"),
     )
-    _write(counts, out.add("counts"))
+    _write_all(
+        [
+            (classified.filter(F.col("reason").isNull()).drop("reason"), valid_path),
+            (classified.filter(F.col("reason").isNotNull()), quarantine_path),
+            (counts, out.add("counts")),
+        ]
+    )
     return out
 
 
@@ -146,9 +174,13 @@ def run_report_validation(spark: SparkSession, tables_dir: str, out_dir: str | N
     classified_path = out.add("classified")
     _write(gradients.classify_reports(read_table(spark, tables_dir, "gradient_reports")), classified_path)
     classified = spark.read.parquet(classified_path)
-    _write(classified.filter(F.col("reason").isNotNull()), out.add("quarantine"))
-    _write(classified.filter(F.col("reason").isNull()).drop("reason"), out.add("usable"))
-    _write(gradients.round_validation(classified), out.add("round_counts"))
+    _write_all(
+        [
+            (classified.filter(F.col("reason").isNotNull()), out.add("quarantine")),
+            (classified.filter(F.col("reason").isNull()).drop("reason"), out.add("usable")),
+            (gradients.round_validation(classified), out.add("round_counts")),
+        ]
+    )
     return out
 
 
@@ -179,25 +211,31 @@ def run_federated_training(
         raise ValueError(f"no valid samples of dimension {dim}")
     res = federated.train(stats, np.zeros(dim), rate, num_rounds=rounds, noise_sd=noise_sd, seed=fed_plans.NOISE_SEED)
     w = [float(v) for v in res.weights]
-    _write(spark.createDataFrame(list(enumerate(w)), "position int, weight double"), out.add("weights"))
     hist = [
         (rec.round, p, rec.party_samples[p], rec.party_grad_norms[p], float(np.linalg.norm(rec.weights)))
         for rec in res.history
         for p in sorted(rec.party_grad_norms)
     ]
-    _write(
-        spark.createDataFrame(hist, "round int, party_id string, num_samples bigint, grad_norm double, weight_norm double"),
-        out.add("history"),
-    )
     local = federated.local_gradients(valid, w, noise_sd, fed_plans.NOISE_SEED, rounds + 1)
     plain = local.agg(*[F.avg(F.col("gradient").getItem(j)).alias(f"g{j}") for j in range(dim)]).select(
         F.inline(F.array(*[F.struct(F.lit(j).alias("position"), F.col(f"g{j}").alias("value")) for j in range(dim)]))
     )
-    _write(plain, out.add("plain_mean_gradient"))
     start = np.random.default_rng(fed_plans.NOISE_SEED).standard_normal(dim)
     conv = federated.train(stats, start, 0.6, threshold=1e-3, max_rounds=10, noise_sd=noise_sd, seed=fed_plans.NOISE_SEED)
     conv_rows = [(rec.round, rec.step_norm, rec.kept) for rec in conv.history]
-    _write(spark.createDataFrame(conv_rows, "round int, step_norm double, kept boolean"), out.add("convergence"))
+    _write_all(
+        [
+            (spark.createDataFrame(list(enumerate(w)), "position int, weight double"), out.add("weights")),
+            (
+                spark.createDataFrame(
+                    hist, "round int, party_id string, num_samples bigint, grad_norm double, weight_norm double"
+                ),
+                out.add("history"),
+            ),
+            (plain, out.add("plain_mean_gradient")),
+            (spark.createDataFrame(conv_rows, "round int, step_norm double, kept boolean"), out.add("convergence")),
+        ]
+    )
     return out
 
 

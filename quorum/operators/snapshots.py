@@ -53,6 +53,9 @@ def _flatten(agg: DataFrame) -> DataFrame:
 
 def upsert(snapshot: DataFrame, updates: DataFrame, key: list[str] = KEY) -> DataFrame:
     """Replace the rows of ``snapshot`` whose key is in ``updates``, and add
-    the new keys: a MERGE on a table format that has none."""
-    keep = snapshot.join(updates.select(*key), key, "left_anti")
+    the new keys: a MERGE on a table format that has none. Keys match
+    null-safely, so a null key is replaced like any other."""
+    keys = updates.select(*[F.col(k).alias(f"_k_{k}") for k in key])
+    cond = [snapshot[k].eqNullSafe(keys[f"_k_{k}"]) for k in key]
+    keep = snapshot.join(keys, cond, "left_anti")
     return keep.unionByName(updates)

@@ -24,6 +24,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = SCORE_SCHEMA)
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        # An unquoted empty field gets this marker and reads as null, while a
+        # quoted empty field stays an empty string.
+        .option("nullValue", "\u0000")
         .option("multiLine", True)
         .option("mode", "FAILFAST")
         .option("timestampFormat", ISO_MICROS)
@@ -70,7 +73,8 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def read_binary_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """One row per file under ``root``: relative ``path``, ``length`` in bytes
-    and the exact ``content``."""
+    and the exact ``content``. Spark's file scans skip zero-byte files, so
+    those have no row."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

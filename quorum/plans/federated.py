@@ -266,3 +266,31 @@ def federated_model_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = train_labeled(spark, tables_dir).weights
     valid = valid_samples(spark, tables_dir, dim=5, require_label=True)
     return federated.mean_squared_error(valid, [float(v) for v in w])
+
+
+SAMPLE_QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT sample_id, party_id, features, label FROM party_samples),
+c AS (
+  SELECT d.sample_id, d.party_id,
+    CASE WHEN r.party_id IS NULL THEN 'unregistered'
+         WHEN d.features IS NULL THEN 'null_features'
+         WHEN len(d.features) <> r.feature_dim THEN 'bad_length'
+         WHEN list_count(d.features) < len(d.features) THEN 'null_elements' END AS reason
+  FROM d LEFT JOIN party_registry r ON d.party_id = r.party_id
+)
+SELECT sample_id, party_id, reason FROM c WHERE reason IS NOT NULL
+"""
+
+
+def sample_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct samples that training rejects, with the reason."""
+    c = samples.classify_samples(_samples(spark, tables_dir), _registry(spark, tables_dir))
+    return c.filter(F.col("reason").isNotNull()).select("sample_id", "party_id", "reason")
+
+
+def convergence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per round of the random-start convergence loop: the weight-change norm
+    and whether the step was kept (the step that met the threshold is not)."""
+    res = converge_from_random_start(spark, tables_dir)
+    rows = [(rec.round, rec.step_norm, rec.kept) for rec in res.history]
+    return spark.createDataFrame(rows, "round int, step_norm double, kept boolean")

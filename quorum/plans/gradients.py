@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quorum.operators import gradients
 from quorum.sources import read_table
@@ -125,3 +126,24 @@ SELECT job_id, round, weight_norm,
        CASE WHEN row_number() OVER (PARTITION BY job_id ORDER BY round) > 1 THEN step END AS delta_norm
 FROM n
 """
+
+
+REPORT_QUARANTINE_SQL = """
+WITH c AS (
+  SELECT report_id, any_value(job_id) AS job_id, any_value(round) AS round, any_value(party_id) AS party_id,
+         count(*)::BIGINT AS copies, bool_or(gradient IS NULL) AS null_g,
+         bool_or(num_samples IS NULL OR num_samples <= 0) AS bad_n
+  FROM gradient_reports GROUP BY report_id
+)
+SELECT report_id, job_id, round, party_id, copies,
+       CASE WHEN null_g THEN 'null_gradient' ELSE 'bad_samples' END AS reason
+FROM c WHERE null_g OR bad_n
+"""
+
+
+def report_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reports the aggregator rejects, with stored copies and the reason."""
+    c = gradients.classify_reports(_reports(spark, tables_dir))
+    return c.filter(F.col("reason").isNotNull()).select(
+        "report_id", "job_id", "round", "party_id", "copies", "reason"
+    )

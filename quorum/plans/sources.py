@@ -86,3 +86,10 @@ RANGE_ROWS_SQL = "SELECT range::BIGINT AS id FROM range(1000000)"
 RANGE_TENSOR_SQL = "SELECT range::BIGINT AS id, list_transform(range(10), lambda x: range::BIGINT) AS data FROM range(1000)"
 
 FROM_GENERATOR_SQL = "SELECT range::BIGINT AS id, (2 * range)::BIGINT AS value FROM range(1000)"
+
+
+def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bad line of the landed files (each path once, from its earliest
+    delivery): path, line number, raw text and the reason it was rejected."""
+    parsed = landing.parse_landing_files(read_table(spark, tables_dir, "landing_files"))
+    return landing.bad_rows(parsed)

@@ -43,6 +43,8 @@ CASES = [
     (federated.sample_validation_counts, federated.VALIDATE_PARTY_SAMPLES_SQL),
     (jobs.validate_party_samples, federated.VALIDATE_PARTY_SAMPLES_SQL),
     (federated.nested_record_roundtrip, federated.NESTED_RECORD_ROUNDTRIP_SQL),
+    (federated.sample_quarantine, federated.SAMPLE_QUARANTINE_SQL),
+    (gradients.report_quarantine, gradients.REPORT_QUARANTINE_SQL),
     (sources.derive_labels, sources.DERIVE_LABELS_SQL),
     (sources.range_tensor, sources.RANGE_TENSOR_SQL),
     (sources.from_generator, sources.FROM_GENERATOR_SQL),

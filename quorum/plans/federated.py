@@ -115,7 +115,7 @@ def random_features(spark: SparkSession, tables_dir: str, per_party: int = 1000,
     """Per registered party, ``per_party`` standard-normal vectors of its
     ``feature_dim``; each value is a hash of (seed, party, sample, position),
     so it does not depend on how the work is split."""
-    reg = F.broadcast(_registry(spark, tables_dir).select("party_id", "feature_dim"))
+    reg = samples.small_side(_registry(spark, tables_dir).select("party_id", "feature_dim"))
     ids = spark.range(per_party).withColumnRenamed("id", "sample_id")
     rows = ids.crossJoin(reg)
     feats = F.transform(

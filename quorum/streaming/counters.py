@@ -57,6 +57,8 @@ def start_counter_totals(
     st = starts.select("counter_id", F.coalesce("initial", F.lit(0)).alias("_start"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return  # e.g. a batch that only advanced the watermark: nothing to upsert
         upd = batch.join(st, "counter_id", "left").select(
             "counter_id",
             (F.coalesce("_start", F.lit(0)) + F.col("_sum")).cast("bigint").alias("value"),

@@ -42,6 +42,8 @@ def start_round_aggregate(
     table = VersionedTable(spark, f"{state_dir}/round_means", ROUND_MEAN_SCHEMA)
 
     def publish(batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return  # e.g. a batch that only advanced the watermark: nothing to upsert
         upd = batch.select(
             "job_id",
             "round",

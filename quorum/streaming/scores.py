@@ -38,6 +38,8 @@ def start_score_snapshot(
     table = VersionedTable(spark, f"{state_dir}/snapshot", SNAPSHOT_SCHEMA)
 
     def publish(batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return  # e.g. a batch that only advanced the watermark: nothing to upsert
         table.upsert(snapshots._flatten(batch), snapshots.KEY, epoch)
 
     return (
@@ -68,6 +70,8 @@ def start_score_stats(
     table = VersionedTable(spark, f"{state_dir}/stats", STATS_SCHEMA)
 
     def publish(batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return  # e.g. a batch that only advanced the watermark: nothing to upsert
         table.upsert(batch.withColumn("score_count", F.col("score_count").cast("bigint")), ["party"], epoch)
 
     return (

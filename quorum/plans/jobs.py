@@ -129,16 +129,23 @@ def shared_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ sample validation
+def _write_by_status(classified: DataFrame, path: str) -> tuple[str, str]:
+    """Write classified rows once, split into ``status=valid`` and
+    ``status=quarantine`` folders by whether ``reason`` is null."""
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    classified.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    return f"{path}/status=valid", f"{path}/status=quarantine"
+
+
 def run_sample_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> JobOutputs:
-    """Write valid samples (one per sample id) and the quarantine with reasons,
-    then the per-party counts."""
+    """Write valid samples (one per sample id) and the quarantine with reasons
+    in one pass, then the per-party counts."""
     out = JobOutputs(out_dir or new_run_dir(spark, "sample_validation"))
     raw = read_table(spark, tables_dir, "party_samples")
     reg = read_table(spark, tables_dir, "party_registry")
-    classified_path = out.add("classified")
-    _write(samples.classify_samples(raw, reg), classified_path)
-    classified = spark.read.parquet(classified_path)
-    valid_path, quarantine_path = out.add("valid_samples"), out.add("quarantine")
+    valid_path, quarantine_path = _write_by_status(samples.classify_samples(raw, reg), out.add("classified"))
+    out.tables["valid_samples"], out.tables["quarantine"] = valid_path, quarantine_path
+    classified = spark.read.parquet(out.tables["classified"])
     stored = raw.groupBy("party_id").agg(F.count(F.lit(1)).alias("_stored"))
     per_party = classified.groupBy("party_id").agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_rows"),
@@ -151,13 +158,7 @@ def run_sample_validation(spark: SparkSession, tables_dir: str, out_dir: str | N
         *[F.col(c).cast("bigint") for c in ["valid_rows", "unregistered", "null_features", "bad_length", "null_elements"]],
         (F.col("_stored") - F.col("_distinct")).cast("bigint").alias("repeated_rows"),
     )
-    _write_all(
-        [
-            (classified.filter(F.col("reason").isNull()).drop("reason"), valid_path),
-            (classified.filter(F.col("reason").isNotNull()), quarantine_path),
-            (counts, out.add("counts")),
-        ]
-    )
+    _write(counts, out.add("counts"))
     return out
 
 
@@ -171,16 +172,10 @@ def validate_party_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_report_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> JobOutputs:
     """Quarantine rejected reports with the reason and count outcomes per round."""
     out = JobOutputs(out_dir or new_run_dir(spark, "report_validation"))
-    classified_path = out.add("classified")
-    _write(gradients.classify_reports(read_table(spark, tables_dir, "gradient_reports")), classified_path)
-    classified = spark.read.parquet(classified_path)
-    _write_all(
-        [
-            (classified.filter(F.col("reason").isNotNull()), out.add("quarantine")),
-            (classified.filter(F.col("reason").isNull()).drop("reason"), out.add("usable")),
-            (gradients.round_validation(classified), out.add("round_counts")),
-        ]
-    )
+    classified = gradients.classify_reports(read_table(spark, tables_dir, "gradient_reports"))
+    usable_path, quarantine_path = _write_by_status(classified, out.add("classified"))
+    out.tables["usable"], out.tables["quarantine"] = usable_path, quarantine_path
+    _write(gradients.round_validation(spark.read.parquet(out.tables["classified"])), out.add("round_counts"))
     return out
 
 
@@ -264,8 +259,12 @@ def ingest(spark: SparkSession, files: DataFrame, target: str, batch_id: str) ->
     first.select("file_id", "path", "format", "body", "landed_at").write.mode("overwrite").parquet(batch_path)
     staged = spark.read.parquet(batch_path)
     parsed = landing.parse_lines(landing.file_lines(staged))
-    landing.good_rows(parsed).write.mode("overwrite").parquet(f"{target}/scores/batch={batch_id}")
-    landing.bad_rows(parsed).write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
+    _write_all(
+        [
+            (landing.good_rows(parsed), f"{target}/scores/batch={batch_id}"),
+            (landing.bad_rows(parsed), f"{target}/quarantine/batch={batch_id}"),
+        ]
+    )
     staged.select("path", "file_id", "landed_at").write.mode("overwrite").parquet(f"{ledger_path}/batch={batch_id}")
 
 

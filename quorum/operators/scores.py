@@ -152,5 +152,3 @@ def attach_party_details(scores: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _desc_nulls_last(c: str) -> Column:
-    return F.col(c).desc_nulls_last()

@@ -21,8 +21,12 @@ def count_rows_and_events(events: DataFrame) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id`` (copies dropped)."""
-    return events.dropDuplicates(["event_id"])
+    """One row per ``event_id`` (copies dropped).
+
+    Rows with the same ``event_id`` are exact copies, so a whole-row
+    ``distinct`` is one row per id; it runs as a hash aggregate, where
+    ``dropDuplicates`` needs a sort-based first-value aggregate."""
+    return events.distinct()
 
 
 def counter_values(events: DataFrame, starts: DataFrame) -> DataFrame:

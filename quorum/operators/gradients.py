@@ -23,8 +23,9 @@ ROUND = ["job_id", "round"]
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
-    """One row per ``report_id``."""
-    return reports.dropDuplicates(["report_id"])
+    """One row per ``report_id``: copies are exact, so a whole-row
+    ``distinct`` (a hash aggregate) drops them."""
+    return reports.distinct()
 
 
 def counting_reports(reports: DataFrame) -> DataFrame:
@@ -113,10 +114,9 @@ def replay_rounds(reports: DataFrame, rate: float = 0.1) -> DataFrame:
 def classify_reports(reports: DataFrame) -> DataFrame:
     """Distinct reports with ``copies`` (stored rows) and ``reason``:
     ``null_gradient``, ``bad_samples`` or null for a usable report."""
-    per_report = reports.groupBy("report_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in ["job_id", "round", "party_id", "gradient", "num_samples", "submitted_at"]],
-    )
+    cols = ["report_id", "job_id", "round", "party_id", "gradient", "num_samples", "submitted_at"]
+    # Copies are exact, so grouping by the whole row counts them in one hash aggregate.
+    per_report = reports.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     reason = (
         F.when(F.col("gradient").isNull(), F.lit("null_gradient"))
         .when(F.col("num_samples").isNull() | (F.col("num_samples") <= 0), F.lit("bad_samples"))

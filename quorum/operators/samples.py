@@ -24,8 +24,9 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_REGISTRY_ROWS) -> Da
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One row per ``sample_id``."""
-    return samples.dropDuplicates(["sample_id"])
+    """One row per ``sample_id``: copies are exact, so a whole-row
+    ``distinct`` (a hash aggregate) drops them."""
+    return samples.distinct()
 
 
 def classify_samples(samples: DataFrame, registry: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ from quorum.functions import clean_party
 
 RECORD_FIELDS = ["party", "name", "score", "recorded_at"]
 _RAW_SCHEMA = "party string, name string, score string, recorded_at string"
+_RAW_JSON_SCHEMA = _RAW_SCHEMA + ", _corrupt string"
+# Parties write raw tabs inside JSON strings; accept them as text.
+_JSON_OPTIONS = {"allowUnquotedControlChars": "true", "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 _INTEGER = r"^[+-]?[0-9]+$"
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
 # A complete double-quoted CSV field, with "" standing for one quote.
@@ -90,10 +93,10 @@ def _json_fields(line: Column) -> tuple[Column, Column]:
     """(parsed struct of raw strings, problem or null) for one JSON line."""
     keys = F.json_object_keys(line)
     expected = F.array(*[F.lit(k) for k in sorted(RECORD_FIELDS)])
-    parsed = F.from_json(line, _RAW_SCHEMA)
+    parsed = F.from_json(line, _RAW_JSON_SCHEMA, _JSON_OPTIONS)
     present = F.array_sort(F.array_distinct(keys))
     problem = (
-        F.when(keys.isNull(), F.lit("unparseable"))
+        F.when(keys.isNull() | parsed["_corrupt"].isNotNull(), F.lit("unparseable"))
         .when(F.size(F.array_except(expected, present)) > 0, F.lit("missing_key"))
         .when(F.size(F.array_except(present, expected)) > 0, F.lit("extra_key"))
     )
@@ -110,7 +113,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     csv_p, csv_problem = _csv_fields(F.col("line"))
     js_p, js_problem = _json_fields(F.col("line"))
     is_csv = F.col("format") == "csv"
-    raw = F.when(is_csv, csv_p).otherwise(js_p)
+    raw = F.when(is_csv, csv_p).otherwise(js_p.dropFields("_corrupt"))
     structural = F.when(is_csv, csv_problem).otherwise(js_problem)
     staged = recs.select("path", "line_no", "line", raw.alias("r"), structural.alias("_structural"))
     score_raw = F.col("r.score")

@@ -1,4 +1,4 @@
-"""Federated training against a NumPy reference on the same valid samples."""
+"""Federated training checked by a direct NumPy computation on the same valid samples."""
 
 import os
 

@@ -21,7 +21,8 @@ CSV_BODY = (
     "\t,v,10,2026-01-07T00:00:00Z\r\n"
     "\"broken,q,1,2026-01-07T00:00:00Z\r\n"
 )
-# Made-up JSON-lines body: a good line, null score, missing key, extra key, truncated, non-integer.
+# Made-up JSON-lines body: a good line, null score, missing key, extra key, truncated, non-integer,
+# and a raw tab inside a string.
 JSON_BODY = (
     '{"party": "p009", "name": "a", "score": 3, "recorded_at": "2026-02-01T00:00:00Z"}\n'
     '{"party": "P009", "name": "b", "score": null, "recorded_at": "2026-02-01T00:00:00Z"}\n'
@@ -30,6 +31,7 @@ JSON_BODY = (
     '{"party": "P009", "name": "c", "score": 4, "recorded_at": "2026-02-01T00:00:00Z", "x": 1}\n'
     '{"party": "P009", "name": "d", "sco\n'
     '{"party": "P009", "name": "e", "score": 4.5, "recorded_at": "2026-02-01T00:00:00Z"}\n'
+    '{"party": "p010\t", "name": "raw tab", "score": 8, "recorded_at": "2026-02-01T00:00:00Z"}\n'
 )
 
 
@@ -52,7 +54,9 @@ def test_good_and_bad_lines(spark):
     parsed = landing.parse_landing_files(_files(spark))
     good = {(r["path"], r["line_no"]): r for r in landing.good_rows(parsed).collect()}
     bad = {(r["path"], r["line_no"]): r["reason"] for r in landing.bad_rows(parsed).collect()}
-    assert set(good) == {("in/a.csv", 2), ("in/a.csv", 4), ("in/a.csv", 10), ("in/b.jsonl", 1), ("in/b.jsonl", 2)}
+    assert set(good) == {
+        ("in/a.csv", 2), ("in/a.csv", 4), ("in/a.csv", 10), ("in/b.jsonl", 1), ("in/b.jsonl", 2), ("in/b.jsonl", 8)}
+    assert (good[("in/b.jsonl", 8)]["party"], good[("in/b.jsonl", 8)]["score"]) == ("P010", 8)
     assert good[("in/a.csv", 2)]["party"] == "P001"
     assert good[("in/a.csv", 2)]["name"] == "Doe, Jane"
     assert good[("in/a.csv", 2)]["score"] == 71
@@ -79,7 +83,7 @@ def test_good_plus_bad_equals_record_lines(spark):
     files = _files(spark)
     parsed = landing.parse_landing_files(files)
     lines = landing.file_lines(landing.earliest_deliveries(files)).filter(~F.col("is_header"))
-    assert parsed.count() == lines.count() == 15
+    assert parsed.count() == lines.count() == 16
 
 
 def test_file_profile(spark):

@@ -242,30 +242,29 @@ def federated_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ landing-file ingestion
 def ingest(spark: SparkSession, files: DataFrame, target: str, batch_id: str) -> None:
-    """Append the good rows and the quarantine of ``files`` to ``target``,
-    skipping paths that an earlier committed batch already ingested.
-
-    Outputs go to ``batch=<id>`` partitions; the ledger of ingested paths is
-    written last and is the commit: readers only see batches in the ledger,
-    and re-running a batch id overwrites its own partitions.
+    """Add the parsed lines of ``files`` to ``target``, skipping paths that an
+    earlier committed batch already ingested.
+
+    Good lines and the quarantine are written in one pass to
+    ``lines/batch=<id>/status=good|bad``; the ledger of ingested paths is
+    written last and is the commit. Readers only see batches in the ledger,
+    and re-running a batch id overwrites its own output, so a restart adds
+    nothing twice. ``files`` must read the same rows each time it is
+    evaluated (a table, or a stream's micro-batch).
     """
     ledger_path = f"{target}/ingested"
     first = landing.earliest_deliveries(files)
     done = _committed_ledger(spark, ledger_path)
     if done is not None:
-        first = first.join(done.filter(F.col("batch") != batch_id).select("path"), "path", "left_anti")
-    batch_path = f"{target}/staged/batch={batch_id}"
-    # Stage the chosen files once so parse, quarantine and ledger agree.
-    first.select("file_id", "path", "format", "body", "landed_at").write.mode("overwrite").parquet(batch_path)
-    staged = spark.read.parquet(batch_path)
-    parsed = landing.parse_lines(landing.file_lines(staged))
-    _write_all(
-        [
-            (landing.good_rows(parsed), f"{target}/scores/batch={batch_id}"),
-            (landing.bad_rows(parsed), f"{target}/quarantine/batch={batch_id}"),
-        ]
+        first = first.join(
+            done.filter(F.col("batch").cast("string") != F.lit(batch_id)).select("path"), "path", "left_anti"
+        )
+    parsed = landing.parse_lines(landing.file_lines(first))
+    status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
+    parsed.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
+        f"{target}/lines/batch={batch_id}"
     )
-    staged.select("path", "file_id", "landed_at").write.mode("overwrite").parquet(f"{ledger_path}/batch={batch_id}")
+    first.select("path", "file_id", "landed_at").write.mode("overwrite").parquet(f"{ledger_path}/batch={batch_id}")
 
 
 def _committed_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
@@ -276,18 +275,23 @@ def _committed_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None
 
 
 def committed(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """Rows of ``scores`` or ``quarantine`` from committed batches only."""
+    """Good lines (``table="scores"``) or quarantined lines
+    (``table="quarantine"``) of committed batches only."""
+    cols = landing.GOOD_COLUMNS if table == "scores" else landing.BAD_COLUMNS
     ledger = _committed_ledger(spark, f"{target}/ingested")
     try:
-        rows = spark.read.parquet(f"{target}/{table}")
-    except Exception:
+        rows = spark.read.parquet(f"{target}/lines")
+    except Exception:  # nothing written yet
         rows = None
     if ledger is None or rows is None:
-        cols = landing.GOOD_COLUMNS if table == "scores" else landing.BAD_COLUMNS
-        empty = spark.createDataFrame([], landing_schema(table))
-        return empty.select(*cols)
+        return spark.createDataFrame([], landing_schema(table)).select(*cols)
     batches = ledger.select(F.col("batch").cast("string").alias("batch")).distinct()
-    return rows.withColumn("batch", F.col("batch").cast("string")).join(batches, "batch", "left_semi").drop("batch")
+    wanted = rows.filter(F.col("status") == ("good" if table == "scores" else "bad"))
+    return (
+        wanted.withColumn("batch", F.col("batch").cast("string"))
+        .join(batches, "batch", "left_semi")
+        .select(*cols)
+    )
 
 
 def landing_schema(table: str) -> str:

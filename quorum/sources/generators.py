@@ -58,19 +58,15 @@ def from_generator(
     ``range(total)``, each slice run by its own task."""
     bounds = [(s * total // shards, (s + 1) * total // shards) for s in range(shards)]
     slices = spark.createDataFrame(bounds, "start long, stop long").repartition(shards)
-    out_schema = schema
+    out_schema = spark.createDataFrame([], schema).schema
+    names = out_schema.fieldNames()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = None
         for f in frames:
             for start, stop in zip(f["start"], f["stop"]):
-                rows = list(generate(int(start), int(stop)))
-                if names is None:
-                    names = [fld.split()[0] for fld in out_schema.split(",")] if isinstance(out_schema, str) \
-                        else out_schema.fieldNames()
-                yield pd.DataFrame(rows, columns=names)
+                yield pd.DataFrame(list(generate(int(start), int(stop))), columns=names)
 
-    return slices.mapInPandas(run, schema)
+    return slices.mapInPandas(run, out_schema)
 
 
 def labelled_parties(

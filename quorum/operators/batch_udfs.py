@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, DataType, StructType
 
 
 def map_numpy_batches(
@@ -69,3 +69,10 @@ def filter_rows(df: DataFrame, predicate: Callable[[pd.DataFrame], pd.Series], c
         return predicate(s).fillna(False).astype(bool)
 
     return df.filter(keep(F.struct(*columns)))
+
+
+def map_rows(df: DataFrame, fn: Callable, return_type: DataType | str, columns: list[str], out: str) -> DataFrame:
+    """Add column ``out`` = ``fn(*row values)`` for a pure Python function,
+    run as an Arrow-optimised UDF (batches of rows cross to Python at once)."""
+    f = F.udf(fn, return_type, useArrow=True)
+    return df.withColumn(out, f(*[F.col(c) for c in columns]))

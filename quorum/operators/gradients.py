@@ -186,3 +186,25 @@ def combine_rounds(
     return present.select(*ROUND, "report_id", "gradient", "num_samples").groupBy(*ROUND).applyInPandas(
         apply, COMBINED_SCHEMA
     )
+
+
+def combine_weighted(reports: DataFrame) -> list[float]:
+    """The sample-weighted mean of a set of reports as a vector on the driver
+    (one aggregation; only the vector's elements are collected).
+
+    Raises ``ValueError`` when no report counts or the total weight is zero.
+    """
+    el = reports.filter(F.col("gradient").isNotNull() & F.col("num_samples").isNotNull()).select(
+        "num_samples", F.posexplode("gradient").alias("position", "g")
+    )
+    rows = (
+        el.groupBy("position")
+        .agg(F.sum(F.col("num_samples") * F.col("g")).alias("wsum"), F.sum("num_samples").alias("n"))
+        .orderBy("position")
+        .collect()
+    )
+    if not rows:
+        raise ValueError("no reports to combine")
+    if any(r["n"] == 0 for r in rows):
+        raise ValueError("total sample weight is zero")
+    return [r["wsum"] / r["n"] for r in rows]

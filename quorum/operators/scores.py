@@ -137,6 +137,17 @@ def sampled_party_mean(df: DataFrame, fraction: float, seed: int, identity: Sequ
     )
 
 
+# ---------------------------------------------------------------- unions
+def union_tagged(feeds: dict[str, DataFrame], tag: str = "source") -> DataFrame:
+    """Concatenate frames with the same columns, each tagged with its name in
+    column ``tag``; duplicates are kept."""
+    parts = [df.select(F.lit(name).alias(tag), *df.columns) for name, df in feeds.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ---------------------------------------------------------------- joins
 def attach_party_details(scores: DataFrame, registry: DataFrame) -> DataFrame:
     """Inner equi-join of records (by cleaned party) to the party registry.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.functions import clean_party
-from quorum.operators import landing
+from quorum.operators import landing, scores
 from quorum.sources import generators, read_table
 
 
@@ -69,11 +69,11 @@ def union_score_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records from the score table and from the landed files, tagged by feed,
     duplicates kept."""
     table = read_table(spark, tables_dir, "score_records").select(
-        F.lit("table").alias("source"), clean_party("party").alias("party"), "name", "score", "recorded_at"
+        clean_party("party").alias("party"), "name", "score", "recorded_at"
     )
     parsed = landing.parse_landing_files(read_table(spark, tables_dir, "landing_files"))
-    files = landing.good_rows(parsed).select(F.lit("file").alias("source"), "party", "name", "score", "recorded_at")
-    return table.unionByName(files)
+    files = landing.good_rows(parsed).select("party", "name", "score", "recorded_at")
+    return scores.union_tagged({"table": table, "file": files}, "source")
 
 
 DERIVE_LABELS_SQL = """

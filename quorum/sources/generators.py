@@ -87,3 +87,13 @@ def labelled_parties(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def from_pandas(spark: SparkSession, frame: pd.DataFrame, schema: StructType | str | None = None) -> DataFrame:
+    """A pandas frame as a table (sent through Arrow)."""
+    return spark.createDataFrame(frame, schema)
+
+
+def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """An Arrow table as a table."""
+    return spark.createDataFrame(table)

@@ -140,3 +140,49 @@ def test_nested_record_roundtrip(spark, tmp_path):
     df = spark.createDataFrame(rows, "array array<bigint>, list array<string>, dict map<string,string>, scalar bigint")
     df.write.parquet(str(tmp_path / "nested"))
     assert spark_rows(spark.read.parquet(str(tmp_path / "nested"))) == spark_rows(df)
+
+
+def test_combine_weighted_on_the_driver(spark):
+    assert gradients.combine_weighted(_reports(spark, [("a", [1.0, 1.0], 100), ("b", [3.0, 3.0], 300)])) == [2.5, 2.5]
+    with pytest.raises(ValueError):
+        gradients.combine_weighted(spark.createDataFrame([], REPORT_SCHEMA))
+    with pytest.raises(ValueError):
+        gradients.combine_weighted(_reports(spark, [("a", [1.0], 0)]))
+
+
+def test_python_row_functions_match_built_ins(spark):
+    from quorum.operators import batch_udfs, landing
+
+    # Made-up file bodies: CRLF, Unicode, no final newline, empty.
+    files = spark.createDataFrame(
+        [(1, "a", "x\r\ny\n"), (2, "b", "zoë"), (3, "c", "")], "file_id bigint, path string, body string"
+    )
+
+    def lines(body):
+        return body.count("\n") + (1 if body and not body.endswith("\n") else 0)
+
+    mapped = batch_udfs.map_rows(files, lines, "bigint", ["body"], "py_lines")
+    prof = landing.file_profile(files).join(mapped.select("file_id", "py_lines"), "file_id")
+    assert all(r["lines"] == r["py_lines"] for r in prof.collect())
+    kept = batch_udfs.filter_rows(scores.add_score_features(
+        spark.createDataFrame([(1, 90), (2, 50), (3, None)], "record_id bigint, score bigint")),
+        lambda f: f["score"] >= 80, ["score"])
+    assert [r["record_id"] for r in kept.collect()] == [1]
+
+
+def test_tagged_union_keeps_duplicates(spark):
+    a = spark.createDataFrame([(1,), (1,)], "x int")
+    b = spark.createDataFrame([(1,)], "x int")
+    out = scores.union_tagged({"t": a, "f": b})
+    assert sorted(tuple(r) for r in out.collect()) == [("f", 1), ("t", 1), ("t", 1)]
+
+
+def test_frames_from_pandas_and_arrow(spark):
+    import pandas as pd
+    import pyarrow as pa
+
+    from quorum.sources import generators
+
+    pdf = pd.DataFrame({"a": [1, 2], "b": ["x", None]})
+    assert spark_rows(generators.from_pandas(spark, pdf, "a bigint, b string")) == [(1, "x"), (2, None)]
+    assert spark_rows(generators.from_arrow(spark, pa.Table.from_pandas(pdf))) == [(1, "x"), (2, None)]

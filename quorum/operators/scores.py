@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quorum.functions import clean_party, uniform
 
@@ -62,9 +63,14 @@ def score_pipeline(df: DataFrame, factor: int = 2, pass_mark: int = 60, keep_fro
     """Double the score, add features of the doubled score, and keep doubled
     scores of at least ``keep_from``.
 
-    The filter is placed ahead of the feature columns; it compares
-    ``score * factor`` and is not pushed into the scan (only ``IsNotNull`` is).
+    For an integer score and a positive integer factor, ``factor × score >=
+    keep_from`` is the same as ``score >= ceil(keep_from / factor)``: a
+    comparison on the stored column that reaches the Parquet scan and skips
+    row groups. Otherwise the doubled score is compared.
     """
+    if isinstance(df.schema["score"].dataType, IntegralType) and isinstance(factor, int) and factor > 0:
+        kept = filter_at_least(df, "score", -(-keep_from // factor))
+        return add_score_features(scale_column(kept, "score", factor), "score", pass_mark)
     doubled = scale_column(df, "score", factor)
     return add_score_features(filter_at_least(doubled, "score", keep_from), "score", pass_mark)
 

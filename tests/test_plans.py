@@ -47,3 +47,11 @@ def test_running_counters_window_is_keyed_by_range_partition(spark, small):
     p = plan(counters.running_counters(spark, small))
     assert "hashpartitioning(counter_id" in p and "_range_part" in p
     assert "Window" in p
+
+
+def test_doubled_score_threshold_reaches_the_scan(spark, small):
+    from quorum.operators import scores as ops
+    from quorum.sources import read_table
+
+    p = plan(ops.score_pipeline(read_table(spark, small, "score_records")))
+    assert "GreaterThanOrEqual(score,40)" in p

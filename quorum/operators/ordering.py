@@ -25,21 +25,20 @@ from quorum.sources.storage import shared_root
 _PID = "_range_part"
 
 
-def _range_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return int(num_partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def range_partition_checkpoint(
     df: DataFrame, keys: Sequence[Column], num_partitions: int | None = None
 ) -> DataFrame:
     """Range-partition ``df`` on ``keys`` (sort-order columns allowed), tag
-    each row with its partition index in ``_range_part`` and checkpoint it."""
+    each row with its partition index in ``_range_part`` and checkpoint it.
+
+    Without ``num_partitions`` the session's shuffle partition count applies
+    and adaptive execution may merge small neighbouring ranges; merged
+    partitions still cover contiguous ranges in order, which is all the
+    offset computation needs.
+    """
     shared_root(df.sparkSession)
-    n = _range_partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    ranged = df.repartitionByRange(int(num_partitions), *keys) if num_partitions else df.repartitionByRange(*keys)
+    return ranged.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def running_sum(

@@ -10,6 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pyarrow.fs as pafs
+
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +32,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that no earlier run used, for the outputs of one job run."""
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def remove_tree(path: str) -> None:
+    """Delete a folder tree. Callers pass only folders they wrote themselves
+    in the same run."""
+    if path.startswith("file:"):
+        fs, target = pafs.LocalFileSystem(), path[len("file:"):]
+        while target.startswith("//"):
+            target = target[1:]
+    else:
+        fs, target = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    fs.delete_dir(target)

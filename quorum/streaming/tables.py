@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.operators.snapshots import upsert
+from quorum.sources.storage import remove_tree
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 2):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.keep = max(2, keep)
+        self._written: list[int] = []
 
     def _versions(self) -> DataFrame | None:
         try:
@@ -47,3 +50,8 @@ class VersionedTable:
         cols = [f.name for f in prev.schema.fields]
         merged = upsert(prev, updates.select(*cols), list(key))
         merged.write.mode("overwrite").parquet(f"{self.path}/version={epoch}")
+        if epoch not in self._written:
+            self._written.append(epoch)
+        self._written.sort()
+        while len(self._written) > self.keep:
+            remove_tree(f"{self.path}/version={self._written.pop(0)}")

@@ -135,3 +135,15 @@ def test_batch_ingest_twice_adds_nothing(spark, data, tmp_path):
     jobs.ingest(spark, files, target, "b")
     assert jobs.committed(spark, target, "scores").count() == n
     assert jobs.committed(spark, target, "quarantine").count() > 0
+
+
+def test_old_versions_are_pruned(spark, data, tmp_path):
+    import glob
+
+    source, land_rest = staged(tmp_path, data, "score_records", "record_id", parts=5)
+    land_rest()
+    state = str(tmp_path / "state")
+    run_to_completion(sscores.start_score_stats(spark, source, state, max_files_per_trigger=1))
+    versions = glob.glob(f"{state}/stats/version=*")
+    assert len(versions) == 2
+    assert_same_rows(spark_rows(sscores.score_stats(spark, state)), spark_rows(scores.party_score_stats(spark, data)))

@@ -11,7 +11,6 @@ import tempfile
 import uuid
 
 import pyarrow.fs as pafs
-
 from pyspark.sql import SparkSession
 
 

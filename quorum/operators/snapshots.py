@@ -59,3 +59,31 @@ def upsert(snapshot: DataFrame, updates: DataFrame, key: list[str] = KEY) -> Dat
     cond = [snapshot[k].eqNullSafe(keys[f"_k_{k}"]) for k in key]
     keep = snapshot.join(keys, cond, "left_anti")
     return keep.unionByName(updates)
+
+
+def merge_records(snapshot: DataFrame, seen: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge score records into a snapshot: ``(new snapshot, newly seen ids)``.
+
+    ``seen`` holds the ``(party, name, record_id)`` already merged. A key's
+    winner becomes the later of its current winner and the records' winner;
+    ``records`` grows by the ids not seen before. Merging the same records
+    again, or a table in any split and order, gives the same snapshot.
+    """
+    elig = eligible_records(records)
+    ids = elig.select(*KEY, "record_id").distinct()
+    new_ids = ids.join(seen.select(*KEY, "record_id"), [*KEY, "record_id"], "left_anti")
+    wins = elig.groupBy(*KEY).agg(F.max(winner_struct()).alias("_b"))
+    adds = new_ids.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_add"))
+    old = snapshot.select(
+        *KEY, F.struct("recorded_at", "record_id", "score").alias("_a"), F.col("records").alias("_old")
+    )
+    merged = old.join(wins, KEY, "full_outer").join(adds, KEY, "left")
+    w = F.when(F.col("_a").isNull(), F.col("_b")).when(F.col("_b").isNull(), F.col("_a")).otherwise(
+        F.greatest("_a", "_b")
+    )
+    out = merged.select(
+        *KEY,
+        w.alias("_w"),
+        (F.coalesce("_old", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("records"),
+    )
+    return _flatten(out), new_ids

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.functions import clean_party
-from quorum.operators import counters, federated, gradients, landing, ordering, samples, scores, sweeps
+from quorum.operators import counters, federated, gradients, landing, ordering, samples, scores, snapshots, sweeps
 from quorum.plans import federated as fed_plans
 from quorum.sources import SCORE_SCHEMA, new_run_dir, read_table, read_table_with_row_identity, table_path
+from quorum.streaming.tables import VersionedTable
 
 
 @dataclass
@@ -305,3 +306,75 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str, target: str | Non
     target = target or new_run_dir(spark, "landing_ingest")
     ingest(spark, read_table(spark, tables_dir, "landing_files"), target, "0")
     return committed(spark, target, "scores")
+
+
+# ------------------------------------------------------------ score snapshot merges
+SNAPSHOT_SCHEMA = "party string, name string, score bigint, recorded_at timestamp, record_id bigint, records bigint"
+
+
+def merge_into_snapshot(spark: SparkSession, snapshot_dir: str, records: DataFrame, version: int) -> DataFrame:
+    """Upsert ``records`` into the snapshot kept in ``snapshot_dir`` as
+    version ``version`` (a newer recorded_at wins; ties to the larger
+    record_id). Merged record ids are appended to ``seen/version=<v>``, so
+    merging records twice counts them once. Re-running a version rewrites it
+    from the versions before it."""
+    table = VersionedTable(spark, f"{snapshot_dir}/snapshot", SNAPSHOT_SCHEMA)
+    seen_path = f"{snapshot_dir}/seen"
+    try:
+        seen = spark.read.parquet(seen_path).filter(F.col("version") < version).drop("version")
+    except Exception:  # nothing merged yet
+        seen = spark.createDataFrame([], "party string, name string, record_id bigint")
+    merged, new_ids = snapshots.merge_records(table.latest(before=version), seen, records)
+    new_ids.write.mode("overwrite").parquet(f"{seen_path}/version={version}")
+    merged.write.mode("overwrite").parquet(f"{snapshot_dir}/snapshot/version={version}")
+    return table.latest()
+
+
+def latest_score_snapshot(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The snapshot after merging the whole score table into a new snapshot table."""
+    snapshot_dir = snapshot_dir or new_run_dir(spark, "score_snapshot")
+    return merge_into_snapshot(spark, snapshot_dir, read_table(spark, tables_dir, "score_records"), 0)
+
+
+# ------------------------------------------------------------ configured training runs
+def run_training_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> JobOutputs:
+    """Train every configured run; write per-run sample quarantines, the
+    weights after every kept round, and the final weights."""
+    out = JobOutputs(out_dir or new_run_dir(spark, "training_runs"))
+    runs = read_table(spark, tables_dir, "training_runs").select("run_id", "dim")
+    classified = samples.classify_samples(
+        read_table(spark, tables_dir, "party_samples"), read_table(spark, tables_dir, "party_registry")
+    )
+    # Samples of a run's parties (feature_dim = dim) that the run cannot use.
+    misfits = classified.filter(F.col("reason").isNotNull()).join(
+        F.broadcast(runs), classified["feature_dim"] == runs["dim"]
+    ).select("run_id", "sample_id", "party_id", "reason")
+    trained = fed_plans.train_all_runs(spark, tables_dir)
+    history = [row for r, res in trained for row in fed_plans.history_rows(int(r["run_id"]), res)]
+    final = [(int(r["run_id"]), j, float(res.weights[j]), res.rounds) for r, res in trained for j in range(len(res.weights))]
+    _write_all(
+        [
+            (misfits, out.add("quarantine")),
+            (
+                spark.createDataFrame(
+                    history, "run_id bigint, round int, weights array<double>, weight_norm double, delta_norm double"
+                ),
+                out.add("round_weights"),
+            ),
+            (spark.createDataFrame(final, "run_id bigint, position int, weight double, rounds int"), out.add("final_weights")),
+        ]
+    )
+    return out
+
+
+def federated_train_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final weights of every configured run, as written by the training-runs job."""
+    return spark.read.parquet(run_training_runs(spark, tables_dir).tables["final_weights"])
+
+
+def federated_train_labeled(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the labels and write the weights as a model table."""
+    out = JobOutputs(out_dir or new_run_dir(spark, "labeled_model"))
+    w = fed_plans.train_labeled(spark, tables_dir).weights
+    _write(spark.createDataFrame([(j, float(v)) for j, v in enumerate(w)], "position int, weight double"), out.add("model"))
+    return spark.read.parquet(out.tables["model"])

@@ -139,6 +139,19 @@ def test_train_runs_against_numpy(spark, data):
             assert np.all(np.abs(w - exact) <= tol)
 
 
+def test_training_runs_job_writes_its_tables(spark, data, tmp_path):
+    from quorum.plans import jobs
+
+    out = jobs.run_training_runs(spark, data, str(tmp_path / "runs"))
+    final = spark.read.parquet(out.tables["final_weights"]).toPandas()
+    assert sorted(map(tuple, final[["run_id", "position"]].to_numpy())) == sorted(
+        map(tuple, plans.federated_train_runs(spark, data).toPandas()[["run_id", "position"]].to_numpy()))
+    rounds = spark.read.parquet(out.tables["round_weights"]).toPandas()
+    assert rounds.groupby("run_id")["round"].max().to_dict() == final.groupby("run_id")["rounds"].first().to_dict()
+    q = spark.read.parquet(out.tables["quarantine"])
+    assert q.count() > 0 and q.filter("reason is null").count() == 0
+
+
 def test_history_ends_at_final_weights(spark, data):
     final = plans.federated_train_runs(spark, data).toPandas()
     hist = plans.run_round_history(spark, data).toPandas()

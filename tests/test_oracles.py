@@ -34,6 +34,7 @@ CASES = [
     (scores.score_square_factor, scores.SCORE_SQUARE_FACTOR_SQL),
     (scores.party_registry_join, scores.PARTY_REGISTRY_JOIN_SQL),
     (scores.latest_score_snapshot, scores.LATEST_SCORE_SNAPSHOT_SQL),
+    (jobs.latest_score_snapshot, scores.LATEST_SCORE_SNAPSHOT_SQL),
     (scores.schema_report, scores.SCHEMA_REPORT_SQL),
     (scores.read_parquet, scores.READ_PARQUET_SQL),
     (jobs.score_preprocessing_job, jobs.SCORE_PREPROCESSING_JOB_SQL),

@@ -378,3 +378,22 @@ def federated_train_labeled(spark: SparkSession, tables_dir: str, out_dir: str |
     w = fed_plans.train_labeled(spark, tables_dir).weights
     _write(spark.createDataFrame([(j, float(v)) for j, v in enumerate(w)], "position int, weight double"), out.add("model"))
     return spark.read.parquet(out.tables["model"])
+
+
+def train_until_converged(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The random-start convergence loop; writes each round's weight-change
+    norm (``step_norms``) beside the start and final weights."""
+    out = JobOutputs(out_dir or new_run_dir(spark, "convergence"))
+    res = fed_plans.converge_from_random_start(spark, tables_dir)
+    norms = [(rec.round, rec.step_norm, rec.kept) for rec in res.history]
+    weights = [(j, float(res.start[j]), float(res.weights[j]), res.rounds) for j in range(len(res.weights))]
+    _write_all(
+        [
+            (spark.createDataFrame(norms, "round int, step_norm double, kept boolean"), out.add("step_norms")),
+            (
+                spark.createDataFrame(weights, "position int, start_weight double, weight double, rounds int"),
+                out.add("weights"),
+            ),
+        ]
+    )
+    return spark.read.parquet(out.tables["weights"])

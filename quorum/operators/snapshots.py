@@ -69,15 +69,16 @@ def merge_records(snapshot: DataFrame, seen: DataFrame, records: DataFrame) -> t
     ``records`` grows by the ids not seen before. Merging the same records
     again, or a table in any split and order, gives the same snapshot.
     """
-    elig = eligible_records(records)
-    ids = elig.select(*KEY, "record_id").distinct()
-    new_ids = ids.join(seen.select(*KEY, "record_id"), [*KEY, "record_id"], "left_anti")
-    wins = elig.groupBy(*KEY).agg(F.max(winner_struct()).alias("_b"))
-    adds = new_ids.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_add"))
+    # Records merged before already count in the snapshot's winners and counts.
+    unseen = eligible_records(records).join(seen.select(*KEY, "record_id"), [*KEY, "record_id"], "left_anti")
+    agg = unseen.groupBy(*KEY).agg(
+        F.max(winner_struct()).alias("_b"), F.count_distinct("record_id").alias("_add")
+    )
+    new_ids = unseen.select(*KEY, "record_id").distinct()
     old = snapshot.select(
         *KEY, F.struct("recorded_at", "record_id", "score").alias("_a"), F.col("records").alias("_old")
     )
-    merged = old.join(wins, KEY, "full_outer").join(adds, KEY, "left")
+    merged = old.join(agg, KEY, "full_outer")
     w = F.when(F.col("_a").isNull(), F.col("_b")).when(F.col("_b").isNull(), F.col("_a")).otherwise(
         F.greatest("_a", "_b")
     )

@@ -325,8 +325,12 @@ def merge_into_snapshot(spark: SparkSession, snapshot_dir: str, records: DataFra
     except Exception:  # nothing merged yet
         seen = spark.createDataFrame([], "party string, name string, record_id bigint")
     merged, new_ids = snapshots.merge_records(table.latest(before=version), seen, records)
-    new_ids.write.mode("overwrite").parquet(f"{seen_path}/version={version}")
-    merged.write.mode("overwrite").parquet(f"{snapshot_dir}/snapshot/version={version}")
+    _write_all(
+        [
+            (new_ids, f"{seen_path}/version={version}"),
+            (merged, f"{snapshot_dir}/snapshot/version={version}"),
+        ]
+    )
     return table.latest()
 
 

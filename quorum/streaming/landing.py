@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quorum.plans.jobs import committed, ingest
+from quorum.plans.ingest import committed, ingest
 from quorum.sources.schemas import TABLE_SCHEMAS
 from quorum.streaming.sources import read_stream
 

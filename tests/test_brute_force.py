@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from quorum.plans import gradients, jobs, scores, sources
+from quorum.plans import gradients, ingest, scores, sources
 from tests.conftest import tables
 from tests.helpers import spark_rows
 
@@ -104,9 +104,9 @@ def test_ingestion_matches_python_parser(spark, dataset, tmp_path):
         g, b = parse_file(r.path, r.format, r.body)
         good += g
         bad += [(r.path, n) for n in b]
-    got = jobs.ingest_landing_files(spark, d, str(tmp_path / "target"))
+    got = ingest.ingest_landing_files(spark, d, str(tmp_path / "target"))
     assert sorted(spark_rows(got), key=lambda t: (t[0], t[1])) == sorted(good, key=lambda t: (t[0], t[1]))
-    quarantined = jobs.committed(spark, str(tmp_path / "target"), "quarantine")
+    quarantined = ingest.committed(spark, str(tmp_path / "target"), "quarantine")
     assert sorted((r["path"], r["line_no"]) for r in quarantined.collect()) == sorted(bad)
 
 
@@ -127,7 +127,7 @@ def test_union_feeds_count(spark, medium, tmp_path):
     u = sources.union_score_feeds(spark, medium)
     counts = {r["source"]: r["count"] for r in u.groupBy("source").count().collect()}
     assert counts["table"] == scores.read_parquet(spark, medium).count()
-    assert counts["file"] == jobs.ingest_landing_files(spark, medium, str(tmp_path / "t")).count()
+    assert counts["file"] == ingest.ingest_landing_files(spark, medium, str(tmp_path / "t")).count()
 
 
 def test_take_rows_are_stored_rows(spark, medium):
@@ -145,9 +145,9 @@ def test_sample_is_a_sub_multiset(spark, medium):
 
 
 def test_landing_quarantine_matches_ingest(spark, medium, tmp_path):
-    jobs.ingest_landing_files(spark, medium, str(tmp_path / "t"))
+    ingest.ingest_landing_files(spark, medium, str(tmp_path / "t"))
     a = sorted(spark_rows(sources.landing_quarantine(spark, medium)))
-    b = sorted(spark_rows(jobs.committed(spark, str(tmp_path / "t"), "quarantine")))
+    b = sorted(spark_rows(ingest.committed(spark, str(tmp_path / "t"), "quarantine")))
     assert a == b and len(a) > 0
 
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quorum.plans import counters, gradients, jobs, scores
+from quorum.plans import counters, gradients, ingest, scores
 from quorum.sources import table_path
 from quorum.streaming import counters as scount
 from quorum.streaming import landing as sland
@@ -121,7 +121,7 @@ def test_landing_stream_equals_batch(spark, data, tmp_path):
     source, land_rest = staged(tmp_path, data, "landing_files", "landed_at", parts=4)
     target = str(tmp_path / "target")
     restarted(lambda src, st: sland.start_landing_ingest(spark, src, st, max_files_per_trigger=1), source, land_rest, target)
-    batch = jobs.ingest_landing_files(spark, data, str(tmp_path / "batch"))
+    batch = ingest.ingest_landing_files(spark, data, str(tmp_path / "batch"))
     got = sland.ingested_scores(spark, target)
     assert_same_rows(spark_rows(got), spark_rows(batch))
     assert got.count() == got.select("path", "line_no").distinct().count()
@@ -130,11 +130,11 @@ def test_landing_stream_equals_batch(spark, data, tmp_path):
 def test_batch_ingest_twice_adds_nothing(spark, data, tmp_path):
     target = str(tmp_path / "target")
     files = spark.read.parquet(table_path(data, "landing_files"))
-    jobs.ingest(spark, files, target, "a")
-    n = jobs.committed(spark, target, "scores").count()
-    jobs.ingest(spark, files, target, "b")
-    assert jobs.committed(spark, target, "scores").count() == n
-    assert jobs.committed(spark, target, "quarantine").count() > 0
+    ingest.ingest(spark, files, target, "a")
+    n = ingest.committed(spark, target, "scores").count()
+    ingest.ingest(spark, files, target, "b")
+    assert ingest.committed(spark, target, "scores").count() == n
+    assert ingest.committed(spark, target, "quarantine").count() > 0
 
 
 def test_old_versions_are_pruned(spark, data, tmp_path):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,16 +84,21 @@ def counter_totals(spark: SparkSession, state_dir: str) -> DataFrame:
 def _apply_in_arrival_order(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.sort_values(["arrival_time", "seq", "event_id"], kind="mergesort")
+    parts = list(frames)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    arrival = pdf["arrival_time"].to_numpy(dtype="datetime64[us]").astype("int64")
+    order = np.lexsort((pdf["event_id"].to_numpy(), pdf["seq"].to_numpy(), arrival))
     if state.exists:
         total = int(state.get[0])
     else:
         first = pdf["initial"].iloc[0]
         total = 0 if pd.isna(first) else int(first)
-    values = total + pdf["delta"].fillna(0).astype("int64").cumsum()
-    state.update((int(values.iloc[-1]),))
-    yield pd.DataFrame({"event_id": pdf["event_id"].astype("int64"), "counter_id": key[0], "value": values})
+    deltas = pdf["delta"].to_numpy(dtype="int64")[order]
+    values = total + np.cumsum(deltas)
+    state.update((int(values[-1]),))
+    yield pd.DataFrame(
+        {"event_id": pdf["event_id"].to_numpy()[order].astype("int64"), "counter_id": key[0], "value": values}
+    )
 
 
 def start_running_counters(
@@ -111,7 +117,10 @@ def start_running_counters(
     """
     ev = distinct_event_stream(spark, source, dedupe_delay, max_files_per_trigger)
     st = starts.select("counter_id", "initial")
-    joined = ev.join(st, "counter_id", "left").select("event_id", "counter_id", "seq", "delta", "arrival_time", "initial")
+    # A null delta adds 0; without nulls the column reaches pandas as exact int64.
+    joined = ev.join(st, "counter_id", "left").select(
+        "event_id", "counter_id", "seq", F.coalesce("delta", F.lit(0)).alias("delta"), "arrival_time", "initial"
+    )
     out = joined.groupBy("counter_id").applyInPandasWithState(
         _apply_in_arrival_order, RUNNING_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

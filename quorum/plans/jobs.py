@@ -132,9 +132,15 @@ def shared_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ sample validation
 def _write_by_status(classified: DataFrame, path: str) -> tuple[str, str]:
     """Write classified rows once, split into ``status=valid`` and
-    ``status=quarantine`` folders by whether ``reason`` is null."""
+    ``status=quarantine`` folders by whether ``reason`` is null. A status
+    without rows gets an empty table, so both folders can always be read."""
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     classified.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    spark = classified.sparkSession
+    written = {r["status"] for r in spark.read.parquet(path).select("status").distinct().collect()}
+    for st in ("valid", "quarantine"):
+        if st not in written:
+            spark.createDataFrame([], classified.schema).write.mode("overwrite").parquet(f"{path}/status={st}")
     return f"{path}/status=valid", f"{path}/status=quarantine"
 
 

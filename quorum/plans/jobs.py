@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,7 +138,10 @@ def _write_by_status(classified: DataFrame, path: str) -> tuple[str, str]:
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     classified.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
     spark = classified.sparkSession
-    written = {r["status"] for r in spark.read.parquet(path).select("status").distinct().collect()}
+    try:
+        written = {r["status"] for r in spark.read.parquet(path).select("status").distinct().collect()}
+    except AnalysisException:  # no rows at all: nothing was written
+        written = set()
     for st in ("valid", "quarantine"):
         if st not in written:
             spark.createDataFrame([], classified.schema).write.mode("overwrite").parquet(f"{path}/status={st}")

@@ -42,7 +42,10 @@ def from_matrix(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     if m.ndim != 2:
         raise ValueError("from_matrix expects a two-dimensional array")
     n, width = m.shape
-    values = pa.FixedSizeListArray.from_arrays(pa.array(m.reshape(-1)), width).cast(pa.list_(pa.float64()))
+    if n == 0 or width == 0:
+        values = pa.array([[] for _ in range(n)], type=pa.list_(pa.float64()))
+    else:
+        values = pa.FixedSizeListArray.from_arrays(pa.array(m.reshape(-1)), width).cast(pa.list_(pa.float64()))
     table = pa.table({"row_index": pa.array(np.arange(n, dtype=np.int64)), "values": values})
     return spark.createDataFrame(table)
 

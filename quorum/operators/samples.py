@@ -18,6 +18,10 @@ from quorum.functions import index_weighted_sum
 MAX_BROADCAST_REGISTRY_ROWS = 100_000
 
 
+# Per-party validation counts, in output order.
+COUNT_COLUMNS = ["valid_rows", "unregistered", "null_features", "bad_length", "null_elements"]
+
+
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_REGISTRY_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
     return F.broadcast(df) if df.count() <= max_rows else df
@@ -78,7 +82,7 @@ def validation_counts(samples: DataFrame, registry: DataFrame) -> DataFrame:
     out = per_party.join(stored, "party_id")
     return out.select(
         "party_id",
-        *[F.col(c).cast("bigint") for c in ["valid_rows", "unregistered", "null_features", "bad_length", "null_elements"]],
+        *[F.col(c).cast("bigint") for c in COUNT_COLUMNS],
         (F.col("_stored") - F.col("_distinct")).cast("bigint").alias("repeated_rows"),
     )
 

@@ -166,7 +166,7 @@ def run_sample_validation(spark: SparkSession, tables_dir: str, out_dir: str | N
     )
     counts = per_party.join(stored, "party_id").select(
         "party_id",
-        *[F.col(c).cast("bigint") for c in ["valid_rows", "unregistered", "null_features", "bad_length", "null_elements"]],
+        *[F.col(c).cast("bigint") for c in samples.COUNT_COLUMNS],
         (F.col("_stored") - F.col("_distinct")).cast("bigint").alias("repeated_rows"),
     )
     _write(counts, out.add("counts"))
@@ -227,7 +227,9 @@ def run_federated_training(
         F.inline(F.array(*[F.struct(F.lit(j).alias("position"), F.col(f"g{j}").alias("value")) for j in range(dim)]))
     )
     start = np.random.default_rng(fed_plans.NOISE_SEED).standard_normal(dim)
-    conv = federated.train(stats, start, 0.6, threshold=1e-3, max_rounds=10, noise_sd=noise_sd, seed=fed_plans.NOISE_SEED)
+    conv = federated.train(
+        stats, start, 0.6, threshold=1e-3, max_rounds=10, noise_sd=noise_sd, seed=fed_plans.NOISE_SEED
+    )
     conv_rows = [(rec.round, rec.step_norm, rec.kept) for rec in conv.history]
     _write_all(
         [
@@ -298,7 +300,11 @@ def run_training_runs(spark: SparkSession, tables_dir: str, out_dir: str | None
     ).select("run_id", "sample_id", "party_id", "reason")
     trained = fed_plans.train_all_runs(spark, tables_dir)
     history = [row for r, res in trained for row in fed_plans.history_rows(int(r["run_id"]), res)]
-    final = [(int(r["run_id"]), j, float(res.weights[j]), res.rounds) for r, res in trained for j in range(len(res.weights))]
+    final = [
+        (int(r["run_id"]), j, float(res.weights[j]), res.rounds)
+        for r, res in trained
+        for j in range(len(res.weights))
+    ]
     _write_all(
         [
             (misfits, out.add("quarantine")),
@@ -308,7 +314,10 @@ def run_training_runs(spark: SparkSession, tables_dir: str, out_dir: str | None
                 ),
                 out.add("round_weights"),
             ),
-            (spark.createDataFrame(final, "run_id bigint, position int, weight double, rounds int"), out.add("final_weights")),
+            (
+                spark.createDataFrame(final, "run_id bigint, position int, weight double, rounds int"),
+                out.add("final_weights"),
+            ),
         ]
     )
     return out
@@ -323,7 +332,8 @@ def federated_train_labeled(spark: SparkSession, tables_dir: str, out_dir: str |
     """Fit the labels and write the weights as a model table."""
     out = JobOutputs(out_dir or new_run_dir(spark, "labeled_model"))
     w = fed_plans.train_labeled(spark, tables_dir).weights
-    _write(spark.createDataFrame([(j, float(v)) for j, v in enumerate(w)], "position int, weight double"), out.add("model"))
+    model = spark.createDataFrame([(j, float(v)) for j, v in enumerate(w)], "position int, weight double")
+    _write(model, out.add("model"))
     return spark.read.parquet(out.tables["model"])
 
 

@@ -41,6 +41,7 @@ def table_glob(tables_dir: str, name: str) -> str:
 
 
 def stream_counter_totals(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Each counter's start plus its distinct events' deltas, kept by a stream over the events."""
     state_dir = state_dir or new_run_dir(spark, "stream_counter_totals")
     ss = stream_session(spark)
     starts = read_table(ss, tables_dir, "counter_starts")
@@ -49,6 +50,7 @@ def stream_counter_totals(spark: SparkSession, tables_dir: str, state_dir: str |
 
 
 def stream_counter_running(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Each counter's value after every distinct event, applied in arrival order by keyed state."""
     state_dir = state_dir or new_run_dir(spark, "stream_counter_running")
     ss = stream_session(spark)
     starts = read_table(ss, tables_dir, "counter_starts")
@@ -57,24 +59,32 @@ def stream_counter_running(spark: SparkSession, tables_dir: str, state_dir: str
 
 
 def stream_score_snapshot(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The latest score per (party, name), upserted batch by batch from a stream of records."""
     state_dir = state_dir or new_run_dir(spark, "stream_score_snapshot")
-    run_to_completion(scores.start_score_snapshot(stream_session(spark), table_glob(tables_dir, "score_records"), state_dir))
+    source = table_glob(tables_dir, "score_records")
+    run_to_completion(scores.start_score_snapshot(stream_session(spark), source, state_dir))
     return scores.score_snapshot(spark, state_dir)
 
 
 def score_stats_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per-party count, mean, max and min of scores, kept by a stream over the records."""
     state_dir = state_dir or new_run_dir(spark, "score_stats_stream")
-    run_to_completion(scores.start_score_stats(stream_session(spark), table_glob(tables_dir, "score_records"), state_dir))
+    source = table_glob(tables_dir, "score_records")
+    run_to_completion(scores.start_score_stats(stream_session(spark), source, state_dir))
     return scores.score_stats(spark, state_dir)
 
 
 def stream_round_aggregate(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Sample-weighted mean gradient per (job, round, position), kept by a stream over reports."""
     state_dir = state_dir or new_run_dir(spark, "stream_round_aggregate")
-    run_to_completion(rounds.start_round_aggregate(stream_session(spark), table_glob(tables_dir, "gradient_reports"), state_dir))
+    source = table_glob(tables_dir, "gradient_reports")
+    run_to_completion(rounds.start_round_aggregate(stream_session(spark), source, state_dir))
     return rounds.round_means(spark, state_dir)
 
 
 def stream_ingest_landing_files(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Landed files ingested as they arrive; returns the committed good rows."""
     target = target or new_run_dir(spark, "stream_landing_ingest")
-    run_to_completion(landing.start_landing_ingest(stream_session(spark), table_glob(tables_dir, "landing_files"), target))
+    source = table_glob(tables_dir, "landing_files")
+    run_to_completion(landing.start_landing_ingest(stream_session(spark), source, target))
     return landing.ingested_scores(spark, target)

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def read_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """A file stream over ``source`` (a folder, or a glob of files)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

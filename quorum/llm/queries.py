@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quorum.llm import quality_rules
+from quorum.llm import decontamination, quality_rules
 from quorum.sources.tables import table_path
 
 
@@ -17,3 +18,18 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judge(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and from which items."""
+    found = decontamination.find_contamination(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorum.llm import decontamination, quality_rules
+from quorum.llm import decontamination, ngram_join, quality_rules
 from quorum.sources.tables import table_path
 
 
@@ -33,3 +33,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return ngram_join.near_duplicates(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id"
+    )

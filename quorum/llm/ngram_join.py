@@ -37,8 +37,9 @@ from quorum.sources.storage import shared_root
 
 # Shingles searched in one task; blocks beyond it are split into chunks.
 TASK_SHINGLES = 2_000_000
-# Weight of a long list's probe against a merge step, as measured for DivideSkip.
-_PROBE_WEIGHT = 0.01
+# Cost of a step of a binary search against reading one entry in a merge. It
+# decides how many of the longest lists are left out of the merge.
+_PROBE_WEIGHT = 1
 
 
 @lru_cache(maxsize=4096)
@@ -114,6 +115,15 @@ def _combine_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _unite(root: np.ndarray, members: dict[int, list[int]], a: int, b: int) -> None:
+    """Make two components one by renaming the smaller."""
+    if a != b:
+        a, b = sorted((a, b), key=lambda x: -len(members.get(x, (x,))))
+        moved = members.pop(b, [b])
+        root[moved] = a
+        members.setdefault(a, [a]).extend(moved)
+
+
 def t_occurrence_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each of ``sets`` (sorted, distinct, not empty) the index of the
     first set of its component under ``100 * shared >= percent * union``."""
@@ -126,7 +136,8 @@ def t_occurrence_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     lists, entry = rank[posting], np.empty(len(posting), np.int64)
     entry[posting] = np.arange(len(posting))
     begin = np.searchsorted(shingle[posting], np.arange(shingle.max() + 1))
-    root = np.arange(len(order))
+    keys = shingle[posting] * len(order) + lists  # sorted, to look up any document in any list
+    root, members = np.arange(len(order)), {}
     ends = np.cumsum(sizes)
     for r in range(1, len(order)):
         # Lists of the sets before this one that hold each of its shingles.
@@ -134,30 +145,37 @@ def t_occurrence_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
         low, high = begin[shingle[own]], entry[own]
         needed = -(-percent * int(sizes[r]) // 100)
         used = high > low
-        low, high = low[used], high[used]
+        ids, low, high = shingle[own][used], low[used], high[used]
         if len(low) < needed:
             continue
         by_length = np.argsort(high - low, kind="stable")
-        low, high = low[by_length], high[by_length]
+        ids, low, high = ids[by_length], low[by_length], high[by_length]
         aside = min(needed - 1, int(needed / (_PROBE_WEIGHT * np.log2(high[-1] - low[-1] + 1) + 1)))
         short = len(low) - aside
-        merged = np.sort(np.concatenate([lists[i:j] for i, j in zip(low[:short], high[:short], strict=True)]), kind="stable")
-        found, count = np.unique(merged, return_counts=True)
-        fit = (count >= needed - aside) & (100 * sizes[found] >= percent * sizes[r])
+        merged = np.concatenate([lists[i:j] for i, j in zip(low[:short].tolist(), high[:short].tolist(), strict=True)])
+        if len(merged) > r // 8:
+            count = np.bincount(merged)
+            found = np.flatnonzero(count >= needed - aside)
+            count = count[found]
+        else:
+            found, count = np.unique(merged, return_counts=True)
+            found, count = found[count >= needed - aside], count[count >= needed - aside]
+        fit = 100 * sizes[found] >= percent * sizes[r]
         found, count = found[fit], count[fit]
+        found = found[np.argsort(-count, kind="stable")]
+        count = -np.sort(-count, kind="stable")
+        probed = 1
         while len(found):
-            # The likeliest candidate; after a link its whole component is settled.
-            best = int(np.argmax(count))
-            y, shared = int(found[best]), int(count[best])
-            for i, j in zip(low[short:], high[short:], strict=True):
-                at = i + np.searchsorted(lists[i:j], y)
-                shared += at < j and lists[at] == y
-            if 100 * shared >= percent * (int(sizes[r]) + int(sizes[y]) - shared):
-                root[root == root[r]] = root[y]
-                rest = root[found] != root[r]
-            else:
-                rest = found != y
+            # The likeliest candidates first; a link settles a whole component.
+            wanted = ids[short:, None] * len(order) + found[:probed]
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            shared = count[:probed] + (keys[at] == wanted).sum(axis=0)
+            linked = 100 * shared >= percent * (sizes[r] + sizes[found[:probed]] - shared)
+            for y in found[:probed][linked].tolist():
+                _unite(root, members, int(root[r]), int(root[y]))
+            rest = np.flatnonzero(root[found[probed:]] != root[r]) + probed
             found, count = found[rest], count[rest]
+            probed = min(4 * probed, 256)
     out = np.empty(len(order), np.int64)
     out[order] = order[root]
     return out

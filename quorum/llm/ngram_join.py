@@ -28,6 +28,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +100,7 @@ def _combine_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         nodes, rows = np.unique(np.asarray(batch.column("node")), return_index=True)
         lists = batch.column("keys").take(pa.array(rows))
-        keys, owner = np.asarray(lists.flatten()), np.repeat(nodes, np.asarray(pa.compute.list_value_length(lists)))
+        keys, owner = np.asarray(lists.flatten()), np.repeat(nodes, np.asarray(pc.list_value_length(lists)))
         order = np.lexsort((owner, keys))
         keys, owner = keys[order], owner[order]
         first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorum.llm import decontamination, ngram_join, quality_rules
+from quorum.llm import decontamination, ngram_join, packing, quality_rules, token_files
+from quorum.sources.storage import new_run_dir
 from quorum.sources.tables import table_path
 
 
@@ -13,6 +16,10 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text metrics of every document and whether the quality rules keep it."""
     return quality_rules.judge(_table(spark, tables_dir, "documents")).select(
@@ -40,3 +47,16 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_join.near_duplicates(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_shingles", "component_id"
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4096 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token files, and what those files say of each."""
+    files = token_files.write_token_files(
+        _table(spark, tables_dir, "documents"), new_run_dir(spark, "token_files"), _tokenizer("byte_bpe_50k.json")
+    )
+    return token_files.read_documents(files)

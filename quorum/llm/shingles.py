@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes of text hashed at once, which bounds the memory of a task.
 SLICE_BYTES = 1 << 20
@@ -32,15 +33,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(p)
 
 
-_UP, _DOWN = _powers(_BASE, SLICE_BYTES), _powers(pow(_BASE, -1, 1 << 64), SLICE_BYTES)
-
-
-def _word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(data: np.ndarray, starts: np.ndarray, up: np.ndarray, down: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words in ``data`` and, per text, the number of words
-    before it; ``starts`` has where each text begins."""
-    up, down = (_UP, _DOWN) if len(data) <= SLICE_BYTES else (
-        _powers(_BASE, len(data)), _powers(pow(_BASE, -1, 1 << 64), len(data))
-    )
+    before it; ``starts`` has where each text begins, ``up`` and ``down`` the
+    powers of the base and of its inverse."""
     inside = ~_SPACES[data]
     first, last = inside.copy(), inside.copy()
     border = np.zeros(len(data) + 1, bool)
@@ -60,12 +56,15 @@ def shingle_sets(texts: pa.Array, size: int = 3) -> Iterator[np.ndarray]:
     words has one shingle, the whole sequence; one without words has none.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
-    for at, upto in _slices(np.asarray(pa.compute.binary_length(texts))):
+    lengths = np.asarray(pc.binary_length(texts))
+    longest = max(min(int(lengths.sum()), SLICE_BYTES), int(lengths.max(initial=0))) + 1
+    up, down = _powers(_BASE, longest), _powers(pow(_BASE, -1, 1 << 64), longest)
+    for at, upto in _slices(lengths):
         part = texts.slice(at, upto - at)
         offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
         whole = part.buffers()[2]
         data = np.frombuffer(whole, np.uint8)[offsets[0] : offsets[-1]] if whole else np.zeros(0, np.uint8)
-        hashes, first = _word_hashes(data, offsets[:-1] - offsets[0])
+        hashes, first = _word_hashes(data, offsets[:-1] - offsets[0], up, down)
         bounds = np.append(first, len(hashes)).tolist()
         runs = sum(hashes[i : len(hashes) - size + 1 + i] * (_SHIFTS[i % 3] + np.uint64(2 * i)) for i in range(size)) \
             if len(hashes) >= size else hashes[:0]

@@ -274,3 +274,26 @@ def _search_large(members: DataFrame, search, task_shingles: int) -> DataFrame:
     others = outside.select("component", F.col("chunk").alias("other")).distinct()
     pairs = members.join(others, "component").select("component", "node", "text", "other", "chunk")
     return links.union(search(pairs.unionByName(against), "component", "chunk", "other"))
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each group of near-duplicates, the one
+    with the smallest ``doc_id``; documents without words all stay. Of rows
+    that repeat both id and text one stays."""
+    chosen = (
+        near_duplicates(documents)
+        .withColumn("_group", F.when(F.col("n_shingles") > 0, F.col("component_id")))
+        .withColumn("_alone", F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_hash")))
+        .groupBy("_group", "_alone", F.when(F.col("component_id").isNull(), F.col("text_hash")))
+        .agg(F.min(F.struct("doc_id", "text_hash")).alias("_row"))
+        .select(F.col("_row.doc_id").alias("_id"), F.col("_row.text_hash").alias("_hash"))
+    )
+    same = documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_hash"))
+    kept = documents.join(chosen, same, "left_semi")
+    repeated = documents.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_id"))
+    if repeated.isEmpty():
+        return kept
+    again = documents["doc_id"].eqNullSafe(F.col("_id"))
+    return kept.join(repeated, again, "left_anti").union(
+        kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])
+    )

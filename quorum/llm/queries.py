@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorum.llm import decontamination, ngram_join, packing, quality_rules, token_files
+from quorum.llm import (
+    decontamination,
+    license_rules,
+    ngram_join,
+    packing,
+    quality_rules,
+    shard_table,
+    token_files,
+    warc_packages,
+)
 from quorum.sources.storage import new_run_dir
 from quorum.sources.tables import table_path
 
@@ -60,3 +69,24 @@ def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "documents"), new_run_dir(spark, "token_files"), _tokenizer("byte_bpe_50k.json")
     )
     return token_files.read_documents(files)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as web archive packages, and what those say of each."""
+    packages = warc_packages.write_packages(_table(spark, tables_dir, "pages"), new_run_dir(spark, "web_archives"))
+    return warc_packages.read_packages(packages).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return license_rules.find_licenses(_table(spark, tables_dir, "documents")).select("doc_id", "licenses", "unmatched")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as 64 shards, and the shard each is read from."""
+    folder = new_run_dir(spark, "shards")
+    names = [f"{i:03d}-of-064" for i in range(64)]
+    shard_table.write_shards(_table(spark, tables_dir, "documents"), folder, "doc_id", names)
+    return spark.read.parquet(folder).select("doc_id", "source", "n_chars", "shard")

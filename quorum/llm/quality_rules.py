@@ -13,10 +13,10 @@ their other lines, which exact copies share and near copies mostly share.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quorum.llm.text import WHITESPACE, broadcast_if_small, split_words
+from quorum.llm.text import WHITESPACE, bind, broadcast_if_small, split_words
 
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -32,6 +32,40 @@ _DOC = ["doc_id", "_text_hash"]
 _LINE_HASH = "xxhash64(lower(btrim(line)))"
 
 
+def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
+    """How many of ``words`` lie in runs of ``window`` words (a power of two)
+    that the text holds twice or more."""
+
+    def doubled(hashes: Column, span: int) -> Column:
+        return bind(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + span))))
+
+    hashes, span = F.transform(words, lambda w: F.xxhash64(w)), 1
+    while span < window:  # hashes of 2, 4 and then 8 words from each position on
+        hashes, span = doubled(hashes, span), 2 * span
+
+    def covered(ordered: Column) -> Column:
+        twice = F.filter(
+            ordered,
+            lambda s, k: s["hash"].eqNullSafe(F.get(ordered, k - 1)["hash"])
+            | s["hash"].eqNullSafe(F.get(ordered, k + 1)["hash"]),
+        )
+        return F.aggregate(
+            F.array_sort(F.transform(twice, lambda s: s["start"])),
+            F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("total")),
+            lambda a, start: F.struct(
+                (start + window).alias("end"), (a["total"] + start + window - F.greatest(start, a["end"])).alias("total")
+            ),
+            lambda a: a["total"],
+        )
+
+    def count(runs: Column) -> Column:
+        placed = F.transform(runs, lambda h, i: F.struct(h.alias("hash"), i.alias("start")))
+        # Only texts with a repeated run pay for the sort that finds where.
+        return F.when(F.size(F.array_distinct(runs)) < F.size(runs), bind(F.array_sort(placed), covered)).otherwise(0)
+
+    return bind(bind(hashes, lambda h: F.slice(h, F.lit(1), F.greatest(F.size(h) - window + 1, F.lit(0)))), count)
+
+
 def text_metrics(documents: DataFrame) -> DataFrame:
     """``documents`` with ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words`` and ``base_failed`` for ``text``.
@@ -41,42 +75,19 @@ def text_metrics(documents: DataFrame) -> DataFrame:
     names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITESPACE)) != "")
     df = (
         documents.withColumn("_words", split_words(F.col("text"), WHITESPACE))
         .withColumn("n_words", F.size("_words").cast("long"))
         .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
         .withColumn("n_symbols", F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"))
-        .withColumn("_lines", F.split(text, "\n"))
-        .withColumn("_lines", F.expr(f"filter(_lines, line -> btrim(line, '{WHITESPACE}') != '')"))
-        .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-        .withColumn("_h", F.expr("transform(_words, w -> xxhash64(w))"))
-    )
-    # Hashes of 2, 4 and then 8 words from each position on, by doubling.
-    span = 1
-    while span < REPEAT_WINDOW:
-        df = df.withColumn("_h", F.expr(f"transform(_h, (h, i) -> xxhash64(h, get(_h, i + {span})))"))
-        span *= 2
-    df = (
-        df.withColumn("_h", F.expr(f"slice(_h, 1, greatest(size(_h) - {REPEAT_WINDOW - 1}, 0))"))
-        .withColumn("_repeats", F.size(F.array_distinct("_h")) < F.size("_h"))
-        # Only texts with a repeated window pay for the sort that finds where.
-        .withColumn("_s", F.expr("if(_repeats, array_sort(transform(_h, (h, i) -> struct(h, i))), null)"))
-        .withColumn("_s", F.expr("filter(_s, (s, k) -> s.h <=> get(_s, k - 1).h or s.h <=> get(_s, k + 1).h)"))
-        .withColumn("_s", F.expr("array_sort(transform(_s, s -> s.i))"))
-        .withColumn(
-            "n_repeat_words",
-            F.expr(
-                f"""coalesce(aggregate(_s, struct(0 as end, 0L as total),
-                    (a, i) -> struct(i + {REPEAT_WINDOW} as end,
-                                     a.total + i + {REPEAT_WINDOW} - greatest(i, a.end) as total),
-                    a -> a.total), 0L)"""
-            ),
-        )
+        .withColumn("n_dup_lines", bind(lines, lambda n: F.size(n) - F.size(F.array_distinct(n))).cast("long"))
+        .withColumn("n_repeat_words", repeated_words(F.col("_words")).cast("long"))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
-    return df.withColumn("base_failed", failed).drop("_words", "_lines", "_h", "_repeats", "_s")
+    return df.withColumn("base_failed", failed).drop("_words")
 
 
 def _with_lines(documents: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DataType, StructType
 
 
@@ -35,16 +36,19 @@ def map_numpy_batches(
             return np.ma.MaskedArray(data, mask=col.is_null().to_numpy(zero_copy_only=False))
         return col.to_numpy(zero_copy_only=False)
 
-    def to_arrow(values: np.ndarray) -> pa.Array:
+    declared = to_arrow_schema(schema if isinstance(schema, StructType) else StructType.fromDDL(schema))
+
+    def to_arrow(values: np.ndarray, kind: pa.DataType) -> pa.Array:
         if isinstance(values, np.ma.MaskedArray):
-            return pa.array(values.filled(0), mask=np.ma.getmaskarray(values))
-        return pa.array(values, from_pandas=True)
+            return pa.array(values.filled(0), mask=np.ma.getmaskarray(values)).cast(kind)
+        # A batch of nulls alone has no type of its own.
+        return pa.array(values, from_pandas=True).cast(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             cols = {name: to_numpy(b.column(i)) for i, name in enumerate(b.schema.names)}
             res = fn(cols)
-            yield pa.RecordBatch.from_pydict({k: to_arrow(v) for k, v in res.items()})
+            yield pa.RecordBatch.from_pydict({k: to_arrow(v, declared.field(k).type) for k, v in res.items()})
 
     return df.mapInArrow(run, schema)
 
@@ -71,6 +75,16 @@ def filter_rows(df: DataFrame, predicate: Callable[[pd.DataFrame], pd.Series], c
     return df.filter(keep(F.struct(*columns)))
 
 
+def filter_by(df: DataFrame, predicate: Callable[[Row], bool | None]) -> DataFrame:
+    """Keep the rows for which ``predicate(row)``, an ordinary Python function
+    of a whole row, returns true; null counts as false."""
+
+    def accepted(row: Row) -> bool:
+        return bool(predicate(row))
+
+    return df.filter(F.udf(accepted, BooleanType(), useArrow=True)(F.struct(*df.columns)))
+
+
 def map_rows(df: DataFrame, fn: Callable, return_type: DataType | str, columns: list[str], out: str) -> DataFrame:
     """Add column ``out`` = ``fn(*row values)`` for a pure Python function,
     run as an Arrow-optimised UDF (batches of rows cross to Python at once)."""

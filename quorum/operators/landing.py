@@ -25,8 +25,11 @@ _RAW_JSON_SCHEMA = _RAW_SCHEMA + ", _corrupt string"
 _JSON_OPTIONS = {"allowUnquotedControlChars": "true", "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 _INTEGER = r"^[+-]?[0-9]+$"
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
 # A complete double-quoted CSV field, with "" standing for one quote.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# Possessive, so that a field of any length is matched without recursion.
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_NOT_BLANK = r"\S"
 
 GOOD_COLUMNS = ["path", "line_no", "party", "name", "score", "recorded_at"]
 BAD_COLUMNS = ["path", "line_no", "line", "reason"]
@@ -55,15 +58,15 @@ def file_lines(files: DataFrame) -> DataFrame:
     stripped = F.transform(lines, lambda l: F.regexp_replace(l, "\r\\z", ""))
     # Line array and header position per file first: expressions placed next
     # to a generator in one select would be evaluated once per output line.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        # Few large rows (whole files): spread them so parsing uses every core.
-        files = files.repartition(cores, "path")
+    # Rows are whole files, often few and large: spread them so parsing uses every core.
+    spark = files.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    files = files.repartition(tasks, "path")
     per_file = files.select("path", "format", stripped.alias("_lines")).select(
         "path",
         "format",
         "_lines",
-        F.array_position(F.transform("_lines", lambda l: F.trim(l) != ""), True).alias("_header_at"),
+        F.array_position(F.transform("_lines", lambda l: l.rlike(_NOT_BLANK)), True).alias("_header_at"),
     )
     exploded = per_file.select("path", "format", "_header_at", F.posexplode("_lines").alias("_pos", "line"))
     line_no = (F.col("_pos") + 1).cast("int")
@@ -73,7 +76,7 @@ def file_lines(files: DataFrame) -> DataFrame:
         line_no.alias("line_no"),
         "line",
         ((F.col("format") == "csv") & (line_no == F.col("_header_at"))).alias("is_header"),
-    ).filter(F.trim("line") != "")
+    ).filter(F.col("line").rlike(_NOT_BLANK))
 
 
 def _csv_fields(line: Column) -> tuple[Column, Column]:
@@ -118,7 +121,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     staged = recs.select("path", "line_no", "line", raw.alias("r"), structural.alias("_structural"))
     score_raw = F.col("r.score")
     time_raw = F.col("r.recorded_at")
-    ts = F.try_to_timestamp(time_raw)
+    # A time without a zone is UTC, whatever the session's zone.
+    zoned = F.when(time_raw.rlike(_ZONE), time_raw).otherwise(F.concat(time_raw, F.lit("Z")))
+    ts = F.try_to_timestamp(zoned)
     reason = (
         F.when(F.col("_structural").isNotNull(), F.col("_structural"))
         .when(score_raw.isNotNull() & ~score_raw.rlike(_INTEGER), F.lit("bad_score"))

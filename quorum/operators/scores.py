@@ -111,32 +111,46 @@ def distinct_parties(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- sampling
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int, identity: Sequence[str]) -> DataFrame:
-    """Keep each row independently with probability ``fraction``.
+# Copies of one row drawn together, which bounds the array they are drawn in.
+_COPIES_AT_ONCE = 100_000
 
-    The draw is a hash of ``seed`` and the row's ``identity`` columns, so the
-    same rows come back on every run however the table is partitioned. Use
-    an identity that tells exact copies apart (file name and row index, see
-    ``read_table_with_row_identity``) to draw copies independently.
+
+def _draws(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """The distinct rows of ``df``, each with the number of its copies
+    (``_copies``) and how many of them a draw keeps (``_kept``).
+
+    Each copy's draw is a hash of ``seed``, the row's values and the number of
+    the copy. So the files and partitions a table is split into don't matter.
     """
-    return df.filter(uniform(seed, 0, *identity) < F.lit(float(fraction)))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_all"))
+    blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_all") - 1, F.lit(_COPIES_AT_ONCE))))
+    copies = F.least(F.col("_all") - F.col("_from"), F.lit(_COPIES_AT_ONCE))
+    row = F.xxhash64(*df.columns)
+    drawn = F.filter(
+        F.sequence(F.lit(1), F.col("_copies")), lambda k: uniform(seed, 0, row, F.col("_from") + k) < F.lit(float(fraction))
+    )
+    return blocks.withColumn("_copies", copies).withColumn("_kept", F.size(drawn))
+
+
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row, copies included, independently with probability
+    ``fraction``; the same rows for the same ``seed`` however ``df`` is stored."""
+    kept = _draws(df, fraction, seed).filter("_kept > 0")
+    return kept.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_kept")))).select(*df.columns)
 
 
-def sampled_count(df: DataFrame, fraction: float, seed: int, identity: Sequence[str]) -> DataFrame:
-    """One row: the table's row count and the size of a Bernoulli sample,
-    in a single pass."""
-    keep = uniform(seed, 0, *identity) < F.lit(float(fraction))
-    return df.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count(F.when(keep, F.lit(1))).alias("sampled_rows"),
+def sampled_count(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """One row: the row count and the size of the Bernoulli sample."""
+    return _draws(df, fraction, seed).agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("_kept"), F.lit(0)).cast("bigint").alias("sampled_rows"),
     )
 
 
-def sampled_party_mean(df: DataFrame, fraction: float, seed: int, identity: Sequence[str]) -> DataFrame:
+def sampled_party_mean(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Per cleaned party, the number of sampled non-null scores and their mean."""
-    sampled = bernoulli_sample(df, fraction, seed, identity)
     return (
-        _by_party(sampled)
+        _by_party(bernoulli_sample(df, fraction, seed))
         .groupBy("party")
         .agg(F.count("score").alias("sampled_scores"), F.avg("score").alias("est_mean"))
         .filter(F.col("sampled_scores") > 0)

@@ -37,6 +37,14 @@ def counter_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counters.counter_values(_events(spark, tables_dir), read_table(spark, tables_dir, "counter_starts"))
 
 
+COUNTER_CURRENT_VALUES_SQL = f"SELECT counter_id, value FROM ({COUNTER_VALUES_SQL})"
+
+
+def counter_current_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value each counter has now, with or without events."""
+    return counter_values(spark, tables_dir).select("counter_id", "value")
+
+
 ROW_ADD_SQL = "SELECT event_id, (seq + delta)::BIGINT AS total FROM counter_events"
 
 

@@ -9,11 +9,11 @@ inside Spark.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.functions import standard_normal
-from quorum.operators import federated, samples
+from quorum.operators import batch_udfs, federated, samples
 from quorum.sources import read_table
 
 NOISE_SEED = 20260105
@@ -294,3 +294,24 @@ def convergence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     res = converge_from_random_start(spark, tables_dir)
     rows = [(rec.round, rec.step_norm, rec.kept) for rec in res.history]
     return spark.createDataFrame(rows, "round int, step_norm double, kept boolean")
+
+
+INLYING_SAMPLES_SQL = """
+SELECT * FROM party_samples
+WHERE label IS NOT NULL AND features IS NOT NULL
+  AND len(list_filter(features, lambda x: x IS NULL OR NOT (x BETWEEN -3 AND 3))) = 0
+"""
+
+
+def _inlying(row: Row) -> bool:
+    return (
+        row.label is not None
+        and row.features is not None
+        and all(x is not None and -3 <= x <= 3 for x in row.features)
+    )
+
+
+def inlying_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled samples whose features all lie within three standard
+    deviations, screened by a Python predicate on the whole row."""
+    return batch_udfs.filter_by(read_table(spark, tables_dir, "party_samples"), _inlying)

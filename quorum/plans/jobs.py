@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from quorum.functions import clean_party
 from quorum.operators import counters, federated, gradients, ordering, samples, scores, snapshots, sweeps
 from quorum.plans import federated as fed_plans
-from quorum.sources import SCORE_SCHEMA, new_run_dir, read_table, read_table_with_row_identity, table_path
+from quorum.sources import SCORE_SCHEMA, new_run_dir, read_table, table_path
+from quorum.sources.storage import read_written
 from quorum.streaming.tables import VersionedTable
 
 
@@ -68,14 +69,13 @@ def run_score_preprocessing(spark: SparkSession, tables_dir: str, out_dir: str |
     top = ordering.top_k_distinct(
         src.filter(F.col("score").isNotNull()), 5, [F.col("score").desc(), F.col("record_id").asc()], "record_id"
     )
-    ident = read_table_with_row_identity(spark, tables_dir, "score_records")
     fields = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(src.schema.fields)]
     _write_all(
         [
             (feats, out.add("features")),
             (scores.party_stats(src), out.add("party_stats")),
             (top.select("rank", "record_id", clean_party("party").alias("party"), "name", "score"), out.add("top5")),
-            (scores.sampled_count(ident, 0.1, 20260105, ["_file", "_row"]), out.add("sample_count")),
+            (scores.sampled_count(src, 0.1, 20260105), out.add("sample_count")),
             (spark.createDataFrame(fields, "position int, column_name string, data_type string"), out.add("schema")),
         ]
     )
@@ -257,32 +257,29 @@ def federated_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 SNAPSHOT_SCHEMA = "party string, name string, score bigint, recorded_at timestamp, record_id bigint, records bigint"
 
 
-def merge_into_snapshot(spark: SparkSession, snapshot_dir: str, records: DataFrame, version: int) -> DataFrame:
-    """Upsert ``records`` into the snapshot kept in ``snapshot_dir`` as
-    version ``version`` (a newer recorded_at wins; ties to the larger
-    record_id). Merged record ids are appended to ``seen/version=<v>``, so
-    merging records twice counts them once. Re-running a version rewrites it
-    from the versions before it."""
+def merge_into_snapshot(spark: SparkSession, snapshot_dir: str, records: DataFrame) -> DataFrame:
+    """Upsert ``records`` into the snapshot kept in ``snapshot_dir`` (a newer
+    recorded_at wins; ties to the larger record_id) and return it.
+
+    Every merge is a new version. The ids it adds are written first, to
+    ``seen/version=<v>``, then the snapshot with its commit record. Ids count
+    as merged only up to the committed version, so a merge that stopped
+    half-way is done again in full, and records merged twice count once.
+    """
     table = VersionedTable(spark, f"{snapshot_dir}/snapshot", SNAPSHOT_SCHEMA)
-    seen_path = f"{snapshot_dir}/seen"
-    try:
-        seen = spark.read.parquet(seen_path).filter(F.col("version") < version).drop("version")
-    except Exception:  # nothing merged yet
-        seen = spark.createDataFrame([], "party string, name string, record_id bigint")
-    merged, new_ids = snapshots.merge_records(table.latest(before=version), seen, records)
-    _write_all(
-        [
-            (new_ids, f"{seen_path}/version={version}"),
-            (merged, f"{snapshot_dir}/snapshot/version={version}"),
-        ]
-    )
+    version = table.last_commit()[0] + 1
+    seen_schema = "party string, name string, record_id bigint, version bigint"
+    seen = read_written(spark, f"{snapshot_dir}/seen", seen_schema).filter(F.col("version") < version)
+    merged, new_ids = snapshots.merge_records(table.latest(), seen.drop("version"), records)
+    _write(new_ids, f"{snapshot_dir}/seen/version={version}")
+    table.replace(merged, version)
     return table.latest()
 
 
 def latest_score_snapshot(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
-    """The snapshot after merging the whole score table into a new snapshot table."""
+    """The snapshot after merging the whole score table into it; a new snapshot unless one is named."""
     snapshot_dir = snapshot_dir or new_run_dir(spark, "score_snapshot")
-    return merge_into_snapshot(spark, snapshot_dir, read_table(spark, tables_dir, "score_records"), 0)
+    return merge_into_snapshot(spark, snapshot_dir, read_table(spark, tables_dir, "score_records"))
 
 
 # ------------------------------------------------------------ configured training runs

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from quorum.functions import clean_party
 from quorum.operators import batch_udfs, ordering, scores, snapshots
-from quorum.sources import read_table, read_table_with_row_identity
+from quorum.sources import read_table, stored_schema
 
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 20260105
-ROW_IDENTITY = ["_file", "_row"]
 
 # Cleaned party id in SQL: trimmed, upper-cased, blank as null.
 _PARTY_SQL = r"nullif(upper(regexp_replace(party, '^\s+|\s+$', '', 'g')), '')"
@@ -120,20 +119,20 @@ def take_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- samples
 def sample_score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable Bernoulli sample of about 10% of the stored rows."""
-    df = read_table_with_row_identity(spark, tables_dir, "score_records")
-    return scores.bernoulli_sample(df, SAMPLE_FRACTION, SAMPLE_SEED, ROW_IDENTITY).drop(*ROW_IDENTITY)
+    df = _scores(spark, tables_dir)
+    return scores.bernoulli_sample(df, SAMPLE_FRACTION, SAMPLE_SEED)
 
 
 def sampled_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and the size of a 10% sample, in one pass."""
-    df = read_table_with_row_identity(spark, tables_dir, "score_records")
-    return scores.sampled_count(df, SAMPLE_FRACTION, SAMPLE_SEED, ROW_IDENTITY)
+    df = _scores(spark, tables_dir)
+    return scores.sampled_count(df, SAMPLE_FRACTION, SAMPLE_SEED)
 
 
 def sampled_party_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned party, the mean score of a 10% sample."""
-    df = read_table_with_row_identity(spark, tables_dir, "score_records")
-    return scores.sampled_party_mean(df, SAMPLE_FRACTION, SAMPLE_SEED, ROW_IDENTITY)
+    df = _scores(spark, tables_dir)
+    return scores.sampled_party_mean(df, SAMPLE_FRACTION, SAMPLE_SEED)
 
 
 # ---------------------------------------------------------------- row maps
@@ -234,8 +233,8 @@ def latest_score_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- schema and plain reads
 def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column names and SQL types of the score table as read."""
-    fields = _scores(spark, tables_dir).schema.fields
+    """Column names and SQL types of the score table as stored."""
+    fields = stored_schema(spark, tables_dir, "score_records").fields
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 

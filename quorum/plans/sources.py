@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from quorum.functions import clean_party
 from quorum.operators import landing, scores
-from quorum.sources import generators, read_table
+from quorum.sources import generators, read_table, stored_schema
 
 
 def _type_of(spark: SparkSession, tables_dir: str, table: str, column: str):
-    return read_table(spark, tables_dir, table).schema[column].dataType
+    return stored_schema(spark, tables_dir, table)[column].dataType
 
 
 # Parties of the two-party preprocessing demo: (party, base score, cycle length).
@@ -24,7 +24,7 @@ DEMO_PARTIES = [("A", 50, 50), ("B", 30, 70)]
 
 def derive_labels(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """Two parties' members ``user_<i>`` with cyclic scores ``base + i mod cycle``."""
-    schema = read_table(spark, tables_dir, "score_records").schema
+    schema = stored_schema(spark, tables_dir, "score_records")
     out = generators.labelled_parties(spark, n, DEMO_PARTIES)
     return out.select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in ["party", "name", "score"]])
 

@@ -14,26 +14,6 @@ from quorum.streaming import counters, landing, rounds, scores
 from quorum.streaming.sources import run_to_completion
 
 
-def stream_session(spark: SparkSession) -> SparkSession:
-    """A session for starting a stream: it shares this session's context and
-    settings, with at most two shuffle partitions per core.
-
-    A stream fixes its number of state partitions when it first starts, and
-    every state partition commits on every micro-batch; more partitions than
-    cores only add commits. Results are read back through the caller's session.
-    """
-    s = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        try:
-            s.conf.set(key, value)
-        except Exception:  # context-wide settings are shared already
-            pass
-    cores = spark.sparkContext.defaultParallelism
-    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    s.conf.set("spark.sql.shuffle.partitions", str(max(1, min(current, 2 * cores))))
-    return s
-
-
 def table_glob(tables_dir: str, name: str) -> str:
     """A stream source path matching the table's file or folder."""
     path = table_path(tables_dir, name)
@@ -43,26 +23,24 @@ def table_glob(tables_dir: str, name: str) -> str:
 def stream_counter_totals(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each counter's start plus its distinct events' deltas, kept by a stream over the events."""
     state_dir = state_dir or new_run_dir(spark, "stream_counter_totals")
-    ss = stream_session(spark)
-    starts = read_table(ss, tables_dir, "counter_starts")
-    run_to_completion(counters.start_counter_totals(ss, table_glob(tables_dir, "counter_events"), starts, state_dir))
+    starts = read_table(spark, tables_dir, "counter_starts")
+    run_to_completion(counters.start_counter_totals(spark, table_glob(tables_dir, "counter_events"), starts, state_dir))
     return counters.counter_totals(spark, state_dir)
 
 
 def stream_counter_running(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Each counter's value after every distinct event, applied in arrival order by keyed state."""
+    """Each counter's value after every distinct event, applied in arrival order."""
     state_dir = state_dir or new_run_dir(spark, "stream_counter_running")
-    ss = stream_session(spark)
-    starts = read_table(ss, tables_dir, "counter_starts")
-    run_to_completion(counters.start_running_counters(ss, table_glob(tables_dir, "counter_events"), starts, state_dir))
-    return counters.running_counters(spark, state_dir)
+    starts = read_table(spark, tables_dir, "counter_starts")
+    run_to_completion(counters.start_running_counters(spark, table_glob(tables_dir, "counter_events"), starts, state_dir))
+    return counters.running_counters(spark, state_dir).drop("epoch")
 
 
 def stream_score_snapshot(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The latest score per (party, name), upserted batch by batch from a stream of records."""
     state_dir = state_dir or new_run_dir(spark, "stream_score_snapshot")
     source = table_glob(tables_dir, "score_records")
-    run_to_completion(scores.start_score_snapshot(stream_session(spark), source, state_dir))
+    run_to_completion(scores.start_score_snapshot(spark, source, state_dir))
     return scores.score_snapshot(spark, state_dir)
 
 
@@ -70,7 +48,7 @@ def score_stats_stream(spark: SparkSession, tables_dir: str, state_dir: str | No
     """Per-party count, mean, max and min of scores, kept by a stream over the records."""
     state_dir = state_dir or new_run_dir(spark, "score_stats_stream")
     source = table_glob(tables_dir, "score_records")
-    run_to_completion(scores.start_score_stats(stream_session(spark), source, state_dir))
+    run_to_completion(scores.start_score_stats(spark, source, state_dir))
     return scores.score_stats(spark, state_dir)
 
 
@@ -78,7 +56,7 @@ def stream_round_aggregate(spark: SparkSession, tables_dir: str, state_dir: str
     """Sample-weighted mean gradient per (job, round, position), kept by a stream over reports."""
     state_dir = state_dir or new_run_dir(spark, "stream_round_aggregate")
     source = table_glob(tables_dir, "gradient_reports")
-    run_to_completion(rounds.start_round_aggregate(stream_session(spark), source, state_dir))
+    run_to_completion(rounds.start_round_aggregate(spark, source, state_dir))
     return rounds.round_means(spark, state_dir)
 
 
@@ -86,5 +64,5 @@ def stream_ingest_landing_files(spark: SparkSession, tables_dir: str, target: st
     """Landed files ingested as they arrive; returns the committed good rows."""
     target = target or new_run_dir(spark, "stream_landing_ingest")
     source = table_glob(tables_dir, "landing_files")
-    run_to_completion(landing.start_landing_ingest(stream_session(spark), source, target))
+    run_to_completion(landing.start_landing_ingest(spark, source, target))
     return landing.ingested_scores(spark, target)

@@ -10,8 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-import pyarrow.fs as pafs
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,13 +33,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def remove_tree(path: str) -> None:
-    """Delete a folder tree. Callers pass only folders they wrote themselves
-    in the same run."""
-    if path.startswith("file:"):
-        fs, target = pafs.LocalFileSystem(), path[len("file:"):]
-        while target.startswith("//"):
-            target = target[1:]
-    else:
-        fs, target = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-    fs.delete_dir(target)
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files that jobs have written to ``path``; no rows if the
+    path does not exist yet. Any other failure is raised: taking an unreadable
+    table for an empty one would overwrite or repeat what it holds."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

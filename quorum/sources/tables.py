@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quorum.sources.schemas import TABLE_SCHEMAS
 
@@ -21,9 +22,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_table_with_row_identity(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table plus ``_file`` and ``_row`` columns that name each stored
-    row by its file and position in it. Exact copies of a row still differ
-    here, and the identity does not change with how files are split."""
-    df = read_table(spark, tables_dir, name)
-    return df.select("*", df["_metadata.file_name"].alias("_file"), df["_metadata.row_index"].alias("_row"))
+def stored_schema(spark: SparkSession, tables_dir: str, name: str) -> StructType:
+    """The column names and types that a table's files have; reads no rows."""
+    return spark.read.parquet(table_path(tables_dir, name)).schema

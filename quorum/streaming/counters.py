@@ -1,79 +1,57 @@
 """Counters kept up to date from a stream of counter events.
 
-Re-delivered events are exact copies, including ``arrival_time``, and the
-stream arrives in ``arrival_time`` order. De-duplicating on
-``(event_id, arrival_time)`` under a watermark on ``arrival_time`` therefore
-drops every copy while the de-duplication state stays bounded by the
-watermark delay.
+Deliveries can be late by any time and repeat events, so the ids of all events
+seen are kept as exact state, without a watermark: no first delivery is lost
+and no event counts twice. Each micro-batch brings the new events, applies
+them to the stored totals and commits both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from quorum.operators.ordering import running_sum
 from quorum.sources.schemas import TABLE_SCHEMAS
-from quorum.streaming.sources import read_stream
+from quorum.sources.storage import read_written
+from quorum.streaming.sources import publish_batches, read_stream
 from quorum.streaming.tables import VersionedTable
 
 TOTALS_SCHEMA = "counter_id string, value bigint, events bigint"
-RUNNING_SCHEMA = StructType(
-    [StructField("event_id", LongType()), StructField("counter_id", StringType()), StructField("value", LongType())]
-)
-_STATE_SCHEMA = StructType([StructField("total", LongType())])
+RUNNING_SCHEMA = "event_id bigint, counter_id string, value bigint, epoch bigint"
 
 
-def distinct_event_stream(
-    spark: SparkSession, source: str, dedupe_delay: str = "1 day", max_files_per_trigger: int | None = None
-) -> DataFrame:
+def distinct_event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     events = read_stream(spark, source, TABLE_SCHEMAS["counter_events"], max_files_per_trigger)
-    return events.withWatermark("arrival_time", dedupe_delay).dropDuplicates(["event_id", "arrival_time"])
+    return events.dropDuplicates(["event_id"])
+
+
+def _updated_totals(new: DataFrame, totals: DataFrame, starts: DataFrame) -> DataFrame:
+    """Totals of the counters with ``new`` events: what is stored, or else the
+    start value, plus their deltas."""
+    sums = new.groupBy("counter_id").agg(F.sum("delta").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    stored = totals.select("counter_id", F.col("value").alias("_value"), F.col("events").alias("_events"))
+    first = starts.select("counter_id", F.col("initial").alias("_initial"))
+    value = F.coalesce("_value", "_initial", F.lit(0)) + F.coalesce("_sum", F.lit(0))
+    return (
+        sums.join(stored, "counter_id", "left")
+        .join(first, "counter_id", "left")
+        .select("counter_id", value.alias("value"), (F.coalesce("_events", F.lit(0)) + F.col("_n")).alias("events"))
+    )
 
 
 def start_counter_totals(
-    spark: SparkSession,
-    source: str,
-    starts: DataFrame,
-    state_dir: str,
-    dedupe_delay: str = "1 day",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, starts: DataFrame, state_dir: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Keep ``value = start + Σ deltas`` and ``events`` per counter.
-
-    The per-counter sums live in the streaming state; every micro-batch
-    upserts the counters it changed into ``state_dir/totals``.
-    """
-    ev = distinct_event_stream(spark, source, dedupe_delay, max_files_per_trigger)
-    sums = ev.groupBy("counter_id").agg(
-        F.sum(F.coalesce("delta", F.lit(0))).alias("_sum"), F.count(F.lit(1)).alias("events")
-    )
+    """Keep ``value = start + Σ deltas`` and ``events`` per counter in ``state_dir/totals``."""
     table = VersionedTable(spark, f"{state_dir}/totals", TOTALS_SCHEMA)
-    st = starts.select("counter_id", F.coalesce("initial", F.lit(0)).alias("_start"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return  # e.g. a batch that only advanced the watermark: nothing to upsert
-        upd = batch.join(st, "counter_id", "left").select(
-            "counter_id",
-            (F.coalesce("_start", F.lit(0)) + F.col("_sum")).cast("bigint").alias("value"),
-            F.col("events").cast("bigint"),
-        )
-        table.upsert(upd, ["counter_id"], epoch)
+        table.upsert(_updated_totals(batch, table.latest(), starts), ["counter_id"], epoch)
 
-    return (
-        sums.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+    events = distinct_event_stream(spark, source, max_files_per_trigger)
+    return publish_batches(events, f"{state_dir}/checkpoint", publish)
 
 
 def counter_totals(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -81,59 +59,45 @@ def counter_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     return VersionedTable(spark, f"{state_dir}/totals", TOTALS_SCHEMA).latest()
 
 
-def _apply_in_arrival_order(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    parts = list(frames)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    arrival = pdf["arrival_time"].to_numpy(dtype="datetime64[us]").astype("int64")
-    order = np.lexsort((pdf["event_id"].to_numpy(), pdf["seq"].to_numpy(), arrival))
-    if state.exists:
-        total = int(state.get[0])
-    else:
-        first = pdf["initial"].iloc[0]
-        total = 0 if pd.isna(first) else int(first)
-    deltas = pdf["delta"].to_numpy(dtype="int64")[order]
-    values = total + np.cumsum(deltas)
-    state.update((int(values[-1]),))
-    yield pd.DataFrame(
-        {"event_id": pdf["event_id"].to_numpy()[order].astype("int64"), "counter_id": key[0], "value": values}
-    )
-
-
 def start_running_counters(
-    spark: SparkSession,
-    source: str,
-    starts: DataFrame,
-    state_dir: str,
-    dedupe_delay: str = "1 day",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, starts: DataFrame, state_dir: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Emit each counter's value after every distinct event, applied in
-    arrival order (``arrival_time, seq, event_id``), as a stateful counter would.
+    arrival order: batch by batch, and by ``arrival_time, seq, event_id``
+    within one.
 
-    A counter's running total is its keyed state; output rows are appended to
-    ``state_dir/running`` by the exactly-once file sink.
+    A batch's values start from the stored totals and are summed over range
+    partitions, so a hot counter is spread over tasks. They are written to
+    ``state_dir/running`` before the totals, whose commit makes them visible.
     """
-    ev = distinct_event_stream(spark, source, dedupe_delay, max_files_per_trigger)
-    st = starts.select("counter_id", "initial")
-    # A null delta adds 0; without nulls the column reaches pandas as exact int64.
-    joined = ev.join(st, "counter_id", "left").select(
-        "event_id", "counter_id", "seq", F.coalesce("delta", F.lit(0)).alias("delta"), "arrival_time", "initial"
-    )
-    out = joined.groupBy("counter_id").applyInPandasWithState(
-        _apply_in_arrival_order, RUNNING_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{state_dir}/running")
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    table = VersionedTable(spark, f"{state_dir}/totals", TOTALS_SCHEMA)
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        if epoch <= table.last_commit()[0]:
+            return
+        new, totals = batch.persist(), table.latest()
+        stored = totals.select("counter_id", F.col("value").alias("_value"))
+        before = starts.join(stored, "counter_id", "full_outer").select(
+            "counter_id", F.coalesce("_value", "initial").alias("initial")
+        )
+        order = ["arrival_time", "seq", "event_id"]
+        values = running_sum(new, "counter_id", order, "delta", "value", start=before)
+        values.select("event_id", "counter_id", "value").write.mode("overwrite").parquet(
+            f"{state_dir}/running/epoch={epoch}"
+        )
+        table.upsert(_updated_totals(new, totals, starts), ["counter_id"], epoch)
+        new.unpersist()
+
+    events = distinct_event_stream(spark, source, max_files_per_trigger)
+    return publish_batches(events, f"{state_dir}/checkpoint", publish)
+
+
+def last_running_epoch(spark: SparkSession, state_dir: str) -> int:
+    """The last batch whose values are published; -1 before any."""
+    return VersionedTable(spark, f"{state_dir}/totals", TOTALS_SCHEMA).last_commit()[0]
 
 
 def running_counters(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Rows emitted so far by the running-counter stream."""
-    return spark.read.schema(RUNNING_SCHEMA).parquet(f"{state_dir}/running")
+    """Rows emitted so far by the running-counter stream, with the ``epoch`` of their batch."""
+    rows = read_written(spark, f"{state_dir}/running", RUNNING_SCHEMA)
+    return rows.filter(F.col("epoch") <= last_running_epoch(spark, state_dir))

@@ -21,7 +21,7 @@ def start_landing_ingest(
     files = read_stream(spark, source, TABLE_SCHEMAS["landing_files"], max_files_per_trigger)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        ingest(spark, batch, target, str(epoch))
+        ingest(spark, batch, target, f"stream-{epoch}")
 
     return (
         files.writeStream.option("checkpointLocation", f"{target}/_checkpoint")

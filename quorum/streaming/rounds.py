@@ -1,9 +1,9 @@
 """Per-round weighted gradient means kept up to date as reports stream in.
 
-Re-delivered reports are exact copies (same ``submitted_at``), and the stream
-arrives in ``submitted_at`` order, so copies are dropped under a watermark on
-``submitted_at`` with bounded state. A report that arrives after later rounds
-updates its own round's sums in the state, and the round is re-published.
+Re-delivered reports are exact copies and can come at any time, so the ids of
+all reports seen are kept as exact state, without a watermark. A report that
+arrives after later rounds updates its own round's sums in the state, and the
+round is published again.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quorum.sources.schemas import TABLE_SCHEMAS
-from quorum.streaming.sources import read_stream
+from quorum.streaming.sources import publish_batches, read_stream
 from quorum.streaming.tables import VersionedTable
 
 ROUND_MEAN_SCHEMA = "job_id bigint, round int, position int, value double, parties bigint, total_samples bigint"
@@ -21,15 +21,11 @@ KEY = ["job_id", "round", "position"]
 
 
 def start_round_aggregate(
-    spark: SparkSession,
-    source: str,
-    state_dir: str,
-    dedupe_delay: str = "2 days",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Keep ``Σ n·g``, ``Σ n`` and the report count per (job, round, position)."""
     rep = read_stream(spark, source, TABLE_SCHEMAS["gradient_reports"], max_files_per_trigger)
-    distinct = rep.withWatermark("submitted_at", dedupe_delay).dropDuplicates(["report_id", "submitted_at"])
+    distinct = rep.dropDuplicates(["report_id"])
     counting = distinct.filter(
         F.col("gradient").isNotNull() & F.col("num_samples").isNotNull() & (F.col("num_samples") > 0)
     )
@@ -42,8 +38,6 @@ def start_round_aggregate(
     table = VersionedTable(spark, f"{state_dir}/round_means", ROUND_MEAN_SCHEMA)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return  # e.g. a batch that only advanced the watermark: nothing to upsert
         upd = batch.select(
             "job_id",
             "round",
@@ -54,13 +48,7 @@ def start_round_aggregate(
         )
         table.upsert(upd, KEY, epoch)
 
-    return (
-        sums.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return publish_batches(sums, f"{state_dir}/checkpoint", publish, "update")
 
 
 def round_means(spark: SparkSession, state_dir: str) -> DataFrame:

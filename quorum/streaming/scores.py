@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quorum.functions import clean_party
 from quorum.operators import snapshots
 from quorum.sources.schemas import SCORE_SCHEMA
-from quorum.streaming.sources import read_stream
+from quorum.streaming.sources import publish_batches, read_stream
 from quorum.streaming.tables import VersionedTable
 
 SNAPSHOT_SCHEMA = "party string, name string, score bigint, recorded_at timestamp, record_id bigint, records bigint"
@@ -38,17 +38,9 @@ def start_score_snapshot(
     table = VersionedTable(spark, f"{state_dir}/snapshot", SNAPSHOT_SCHEMA)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return  # e.g. a batch that only advanced the watermark: nothing to upsert
         table.upsert(snapshots._flatten(batch), snapshots.KEY, epoch)
 
-    return (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return publish_batches(agg, f"{state_dir}/checkpoint", publish, "update")
 
 
 def score_snapshot(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -70,17 +62,9 @@ def start_score_stats(
     table = VersionedTable(spark, f"{state_dir}/stats", STATS_SCHEMA)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return  # e.g. a batch that only advanced the watermark: nothing to upsert
         table.upsert(batch.withColumn("score_count", F.col("score_count").cast("bigint")), ["party"], epoch)
 
-    return (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return publish_batches(agg, f"{state_dir}/checkpoint", publish, "update")
 
 
 def score_stats(spark: SparkSession, state_dir: str) -> DataFrame:

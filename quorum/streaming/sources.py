@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -17,6 +19,29 @@ def read_stream(
     return reader.parquet(source)
 
 
+def publish_batches(
+    df: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> StreamingQuery:
+    """Hand every micro-batch of a streaming ``df`` that has rows to
+    ``publish(batch, epoch)`` and stop when all present data is processed.
+
+    Every use of a batch runs the stream's state operators again, so
+    ``publish`` should write or persist it first if it needs it more than once.
+    """
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        if not batch.isEmpty():
+            publish(batch, epoch)
+
+    return (
+        df.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(handle)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def run_to_completion(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to process everything present."""
     query.awaitTermination()

@@ -1,10 +1,10 @@
-"""Upsert targets for streams: a Parquet table kept in versions.
+"""Upsert targets: a Parquet table kept in two copies that take turns.
 
-Parquet files cannot be updated in place, so each micro-batch writes a new
-version ``version=<epoch>`` holding the previous version with the batch's keys
-replaced. Replaying an epoch after a failure rewrites the same version from
-the same previous one, so the result is idempotent. Readers take the highest
-version.
+Parquet files cannot be updated in place. Each upsert writes the previous copy
+with the changed keys replaced over the older of two folders, and then appends
+a commit record that names the version and its folder. Readers follow the last
+commit, so a write that stopped half-way is never seen, and a version that was
+committed before is not applied again.
 """
 
 from __future__ import annotations
@@ -15,43 +15,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.operators.snapshots import upsert
-from quorum.sources.storage import remove_tree
+from quorum.sources.storage import read_written
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 2):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.keep = max(2, keep)
-        self._written: list[int] = []
-
-    def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:  # nothing written yet
-            return None
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The newest version (older than ``before`` if given)."""
-        allv = self._versions()
-        empty = self.spark.createDataFrame([], self.schema)
-        if allv is None:
-            return empty
-        cand = allv if before is None else allv.filter(F.col("version") < before)
-        top = cand.agg(F.max("version")).first()[0]
-        if top is None:
-            return empty
-        return cand.filter(F.col("version") == top).drop("version")
-
-    def upsert(self, updates: DataFrame, key: Sequence[str], epoch: int) -> None:
-        """Write version ``epoch`` = previous version with ``updates`` merged by ``key``."""
-        prev = self.latest(before=epoch)
-        cols = [f.name for f in prev.schema.fields]
-        merged = upsert(prev, updates.select(*cols), list(key))
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={epoch}")
-        if epoch not in self._written:
-            self._written.append(epoch)
-        self._written.sort()
-        while len(self._written) > self.keep:
-            remove_tree(f"{self.path}/version={self._written.pop(0)}")
+
+    def last_commit(self) -> tuple[int, int]:
+        """The last committed version and its folder's number; ``(-1, 1)`` before any."""
+        commits = read_written(self.spark, f"{self.path}/commits", "version bigint, folder int")
+        last = commits.agg(F.max(F.struct("version", "folder")).alias("last")).first()["last"]
+        return (last["version"], last["folder"]) if last else (-1, 1)
+
+    def latest(self) -> DataFrame:
+        """The rows of the last committed version."""
+        version, folder = self.last_commit()
+        if version < 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/copy-{folder}")
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Commit ``rows``, which may read the latest version, as ``version``."""
+        folder = 1 - self.last_commit()[1]
+        rows.write.mode("overwrite").parquet(f"{self.path}/copy-{folder}")
+        commit = self.spark.createDataFrame([(version, folder)], "version bigint, folder int")
+        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+
+    def upsert(self, updates: DataFrame, key: Sequence[str], version: int) -> None:
+        """Merge ``updates`` by ``key``; does nothing if ``version`` was committed."""
+        if version <= self.last_commit()[0]:
+            return
+        previous = self.latest()
+        # The merge reads the updates twice; written first, they are computed once.
+        updates.select(*previous.columns).write.mode("overwrite").parquet(f"{self.path}/updates")
+        updates = self.spark.read.schema(self.schema).parquet(f"{self.path}/updates")
+        self.replace(upsert(previous, updates, list(key)), version)

@@ -92,3 +92,17 @@ def test_file_profile(spark):
     assert prof[1]["bytes"] == len(CSV_BODY.encode("utf-8"))
     assert prof[1]["non_ascii"] is True
     assert prof[2]["non_ascii"] is False
+
+
+def test_long_quoted_names_blank_lines_and_times_without_a_zone(spark):
+    # Made-up body: a very long quoted name, a line of tabs before the header, a local-looking time.
+    name = 'x""' * 50_000
+    body = f'\t \nparty,name,score,recorded_at\nP1,"{name}",1,2026-01-05T10:00:00\n \t\n'
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        files = spark.createDataFrame([(1, "a.csv", "csv", body, None)], FILES)
+        rows = landing.parse_landing_files(files).select("line_no", "name", "reason", F.unix_timestamp("recorded_at").alias("at")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r.line_no, r.reason, r.name == 'x"' * 50_000, r["at"]) for r in rows] == [(3, None, True, 1767607200)]

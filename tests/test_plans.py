@@ -4,8 +4,11 @@ reach the scan, aggregations combine map-side, hot keys are spread."""
 import contextlib
 import io
 
+import pytest
+
 from quorum.operators import federated
-from quorum.plans import counters, federated as fplans, gradients, scores
+from quorum.plans import counters, federated as fplans, gradients, scores, sources
+from tests.helpers import duck, spark_rows
 
 
 def plan(df) -> str:
@@ -55,3 +58,25 @@ def test_doubled_score_threshold_reaches_the_scan(spark, small):
 
     p = plan(ops.score_pipeline(read_table(spark, small, "score_records")))
     assert "GreaterThanOrEqual(score,40)" in p
+
+
+@pytest.mark.parametrize("size", ["1", "7", "10000"])
+def test_score_features_do_not_depend_on_batches(spark, small, size):
+    want = duck(small).sql(scores.SCORE_FEATURES_SQL).fetchall()
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    try:
+        got = spark_rows(scores.score_features(spark, small))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_generated_tables_take_the_stored_types(spark, tmp_path):
+    spark.createDataFrame([], "record_id int, party string, name string, score smallint").write.parquet(
+        str(tmp_path / "score_records.parquet")
+    )
+    d = str(tmp_path)
+    assert dict(sources.range_rows(spark, d).dtypes) == {"id": "int"}
+    assert dict(sources.derive_labels(spark, d).dtypes)["score"] == "smallint"
+    assert [r.data_type for r in scores.schema_report(spark, d).collect()] == ["int", "string", "string", "smallint"]

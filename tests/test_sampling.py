@@ -49,3 +49,11 @@ def test_copies_are_drawn_independently(spark, tmp_path):
         .coalesce(1).write.parquet(str(tmp_path / "score_records.parquet"))
     kept = scores.sample_score_rows(spark, str(tmp_path)).count()
     assert 100 < kept < 300
+
+
+def test_sample_does_not_depend_on_the_files(spark, medium, tmp_path):
+    records = scores.read_parquet(spark, medium)
+    records.repartition(5).write.parquet(str(tmp_path / "five" / "score_records.parquet"))
+    records.repartition(1).write.parquet(str(tmp_path / "one" / "score_records.parquet"))
+    samples = [sorted(spark_rows(scores.sample_score_rows(spark, str(d)))) for d in (medium, tmp_path / "five", tmp_path / "one")]
+    assert samples[0] == samples[1] == samples[2]

@@ -1,6 +1,7 @@
 """Streams equal their batch counterparts across many micro-batches and a
 stop/restart from the saved progress."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -8,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quorum.plans import counters, gradients, ingest, scores
-from quorum.sources import table_path
+from quorum.sources import TABLE_SCHEMAS, table_path
 from quorum.streaming import counters as scount
 from quorum.streaming import landing as sland
 from quorum.streaming import rounds as srounds
 from quorum.streaming import scores as sscores
 from quorum.streaming.sources import run_to_completion
+from quorum.streaming.tables import VersionedTable
 from tests.conftest import tables
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -137,13 +139,50 @@ def test_batch_ingest_twice_adds_nothing(spark, data, tmp_path):
     assert ingest.committed(spark, target, "quarantine").count() > 0
 
 
-def test_old_versions_are_pruned(spark, data, tmp_path):
-    import glob
-
+def test_upserts_keep_two_copies(spark, data, tmp_path):
     source, land_rest = staged(tmp_path, data, "score_records", "record_id", parts=5)
     land_rest()
     state = str(tmp_path / "state")
     run_to_completion(sscores.start_score_stats(spark, source, state, max_files_per_trigger=1))
-    versions = glob.glob(f"{state}/stats/version=*")
-    assert len(versions) == 2
+    assert sorted(os.listdir(f"{state}/stats")) == ["commits", "copy-0", "copy-1", "updates"]
     assert_same_rows(spark_rows(sscores.score_stats(spark, state)), spark_rows(scores.party_score_stats(spark, data)))
+
+
+def test_an_event_weeks_late_still_counts(spark, tmp_path):
+    # Made-up deliveries: the second holds older events and one event again.
+    def land(name, rows, order):
+        events = [(e, "c", e, d, dt.datetime(2026, 1, day), dt.datetime(2026, 1, day)) for e, d, day in rows]
+        table = spark.createDataFrame(events, TABLE_SCHEMAS["counter_events"]).toPandas()
+        (tmp_path / "inbox").mkdir(exist_ok=True)
+        table.astype({"delta": "Int64", "event_time": "datetime64[us]", "arrival_time": "datetime64[us]"}).to_parquet(tmp_path / "inbox" / name)
+        os.utime(tmp_path / "inbox" / name, (order, order))
+
+    starts = spark.createDataFrame([("c", 100)], "counter_id string, initial bigint")
+    source = str(tmp_path / "inbox")
+    for order, (name, rows) in enumerate({"a": [(1, 1, 25), (2, 2, 26)], "b": [(3, 4, 2), (2, 2, 26), (4, None, 3)]}.items()):
+        land(name, rows, 1_700_000_000 + order)
+        run_to_completion(scount.start_counter_totals(spark, source, starts, str(tmp_path / "totals")))
+        run_to_completion(scount.start_running_counters(spark, source, starts, str(tmp_path / "running")))
+    assert [tuple(r) for r in scount.counter_totals(spark, str(tmp_path / "totals")).collect()] == [("c", 107, 4)]
+    got = {r.event_id: r.value for r in scount.running_counters(spark, str(tmp_path / "running")).collect()}
+    assert got == {1: 101, 2: 103, 3: 107, 4: 107}
+
+
+def test_two_ingests_into_one_target_keep_both(spark, data, tmp_path):
+    files = spark.read.parquet(table_path(data, "landing_files"))
+    half = F.pmod(F.xxhash64("path"), F.lit(2))
+    for i in range(2):
+        ingest.ingest(spark, files.filter(half == i), str(tmp_path / "target"))
+    whole = ingest.ingest_landing_files(spark, data, str(tmp_path / "whole"))
+    assert_same_rows(spark_rows(ingest.committed(spark, str(tmp_path / "target"), "scores")), spark_rows(whole))
+
+
+def test_an_unreadable_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), "k string, v bigint")
+    assert table.latest().count() == 0
+    table.upsert(spark.createDataFrame([("a", 1)], "k string, v bigint"), ["k"], 0)
+    (tmp_path / "t" / "commits").rename(tmp_path / "away")
+    (tmp_path / "t" / "commits").mkdir()
+    (tmp_path / "t" / "commits" / "part-0.parquet").write_bytes(b"damaged on purpose for this test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        table.upsert(spark.createDataFrame([("b", 2)], "k string, v bigint"), ["k"], 1)

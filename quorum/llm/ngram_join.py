@@ -36,7 +36,7 @@ from quorum.llm.components import connected_components
 from quorum.llm.shingles import mix, shingle_sets
 from quorum.sources.storage import shared_root
 
-# Shingles searched in one task; blocks beyond it are split into chunks.
+# A block of more shingles is split into chunks; smaller ones share tasks of half as many.
 TASK_SHINGLES = 2_000_000
 # Cost of a step of a binary search against reading one entry in a merge. It
 # decides how many of the longest lists are left out of the merge.
@@ -230,7 +230,7 @@ def near_duplicates(documents: DataFrame, size: int = 3, percent: int = 90, task
             lambda group: _search(group[["node", "text"]], size, percent), "a long, b long"
         )
 
-    tasks = total // task_shingles + 1
+    tasks = 2 * total // task_shingles + 1
     small = members.filter(F.col("weight") <= task_shingles)
     links = search(small.withColumn("bucket", F.pmod(F.xxhash64("component"), F.lit(tasks))), "bucket")
     large = members.filter(F.col("weight") > task_shingles)

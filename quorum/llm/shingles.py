@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes of text hashed at once, which bounds the memory of a task.
-SLICE_BYTES = 1 << 20
+# Bytes of text hashed at once. The arrays for it then stay in a core's cache.
+SLICE_BYTES = 1 << 18
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15

@@ -78,6 +78,21 @@ def running_counter_values(events: DataFrame, starts: DataFrame, num_partitions:
     return out.select("event_id", "counter_id", "seq", "delta", "value")
 
 
+def last_values(running: DataFrame, starts: DataFrame) -> DataFrame:
+    """The result of ``counter_values`` taken from written running values."""
+    last = running.groupBy("counter_id").agg(
+        F.max_by("value", F.struct("seq", "event_id")).alias("_value"),
+        F.count(F.lit(1)).alias("events"),
+        F.max("seq").alias("last_seq"),
+    )
+    return last.join(starts.select("counter_id", "initial"), "counter_id", "full_outer").select(
+        "counter_id",
+        F.coalesce("_value", "initial", F.lit(0)).alias("value"),
+        F.coalesce("events", F.lit(0)).alias("events"),
+        "last_seq",
+    )
+
+
 def add_columns(events: DataFrame, left: str = "seq", right: str = "delta", out: str = "total") -> DataFrame:
     """Row-wise sum of two integer columns, for every row (copies included)."""
     return events.select("event_id", (F.col(left) + F.col(right)).cast("bigint").alias(out))

@@ -21,10 +21,11 @@ Two ways to evaluate it, both single Spark passes:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +58,48 @@ def local_gradients(
     return per_party.select("party_id", grad.alias("gradient"), "num_samples")
 
 
+# Samples multiplied at once by ``wide_local_gradients``.
+_ROWS_AT_ONCE = 1024
+
+
+def wide_local_gradients(
+    valid: DataFrame, weights: Sequence[float], noise_sd: float = 0.0, seed: int = 0, round_no: int = 1
+) -> DataFrame:
+    """``local_gradients`` for vectors of thousands of elements.
+
+    Each task multiplies its samples by the weights with NumPy and sends one
+    partial sum per party, which Spark adds up element by element.
+    """
+    w = np.asarray(weights, dtype=float)
+    noise = F.lit(float(noise_sd)) * standard_normal(seed, F.col("sample_id"), F.lit(int(round_no)))
+
+    def partial_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[str | None, list] = {}
+        for frame in frames:
+            for at in range(0, len(frame), _ROWS_AT_ONCE):
+                part = frame.iloc[at : at + _ROWS_AT_ONCE]
+                x = np.stack(part["features"].to_list())
+                residual = x @ w + part["noise"].to_numpy()
+                party, names = pd.factorize(part["party_id"], use_na_sentinel=False)
+                for i, name in enumerate(names):
+                    own = party == i
+                    total = sums.setdefault(None if pd.isna(name) else name, [0, np.zeros(len(w))])
+                    total[0] += int(own.sum())
+                    total[1] += residual[own] @ x[own]
+        if sums:
+            yield pd.DataFrame([(k, n, g) for k, (n, g) in sums.items()], columns=["party_id", "n", "total"])
+
+    parts = valid.select("party_id", "features", noise.alias("noise")).mapInPandas(
+        partial_sums, "party_id string, n bigint, total array<double>"
+    )
+    elements = parts.select("party_id", "n", F.posexplode("total").alias("position", "value"))
+    sums = elements.groupBy("party_id", "position").agg(F.sum("n").alias("n"), F.sum("value").alias("value"))
+    ordered = F.array_sort(F.collect_list(F.struct("position", (F.col("value") / F.col("n")).alias("value"))))
+    return sums.groupBy("party_id").agg(ordered.alias("_g"), F.max("n").alias("num_samples")).select(
+        "party_id", F.col("_g.value").alias("gradient"), "num_samples"
+    )
+
+
 def pooled_and_federated(
     valid: DataFrame, weights: Sequence[float], noise_sd: float = 0.0, seed: int = 0, round_no: int = 1
 ) -> DataFrame:

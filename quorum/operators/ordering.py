@@ -97,17 +97,17 @@ def global_position(
     Rows equal in every ``order`` column get consecutive positions in an
     arbitrary order among themselves.
     """
-    ranged = range_partition_checkpoint(df, order, num_partitions)
-    w = Window.partitionBy(_PID).orderBy(*order)
-    local = ranged.withColumn("_local", F.row_number().over(w))
-    counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
+    shared_root(df.sparkSession)
+    ranged = df.repartitionByRange(int(num_partitions), *order) if num_partitions else df.repartitionByRange(*order)
+    # In a sorted partition the id is the partition's index and, in the low 33 bits, the row's.
+    ranked = ranged.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    ranked = ranked.checkpoint(eager=True).withColumn(_PID, F.shiftright("_id", 33))
+    counts = ranked.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: a proven, small size for a broadcast.
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(_PID, "_offset")
-    joined = local.join(F.broadcast(offsets), _PID, "inner")
-    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
-        "_offset", "_local", _PID
-    )
+    offsets = counts.select(_PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_offset") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return ranked.join(F.broadcast(offsets), _PID).withColumn(out, position.cast("bigint")).drop("_offset", "_id", _PID)
 
 
 def top_k_distinct(df: DataFrame, k: int, order: Sequence[Column], key: str, rank_col: str = "rank") -> DataFrame:

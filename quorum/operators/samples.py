@@ -56,16 +56,16 @@ def valid_samples(
     reg = registry.select("party_id", "feature_dim")
     if dim is not None:
         reg = reg.filter(F.col("feature_dim") == F.lit(dim))
-    s = samples
+    s = samples.join(small_side(reg), "party_id", "inner")
     if require_label:
         s = s.filter(F.col("label").isNotNull())
-    s = distinct_samples(s).join(small_side(reg), "party_id", "inner")
     ok = (
         F.col("features").isNotNull()
         & (F.size("features") == F.col("feature_dim"))
         & ~F.exists("features", lambda v: v.isNull())
     )
-    return s.filter(ok)
+    # Copies are dropped last, so that only usable samples are shuffled.
+    return distinct_samples(s.filter(ok))
 
 
 def validation_counts(samples: DataFrame, registry: DataFrame) -> DataFrame:

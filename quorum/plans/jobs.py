@@ -102,12 +102,9 @@ def run_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = JobOutputs(out_dir or new_run_dir(spark, "counter_job"))
     events = read_table(spark, tables_dir, "counter_events")
     starts = read_table(spark, tables_dir, "counter_starts")
-    _write_all(
-        [
-            (counters.running_counter_values(events, starts), out.add("running_values")),
-            (counters.counter_values(events, starts), out.add("current_values")),
-        ]
-    )
+    _write(counters.running_counter_values(events, starts), out.add("running_values"))
+    running = spark.read.parquet(out.tables["running_values"])
+    _write(counters.last_values(running, starts), out.add("current_values"))
     return out
 
 
@@ -293,7 +290,7 @@ def run_training_runs(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
     # Samples of a run's parties (feature_dim = dim) that the run cannot use.
     misfits = classified.filter(F.col("reason").isNotNull()).join(
-        F.broadcast(runs), classified["feature_dim"] == runs["dim"]
+        runs, classified["feature_dim"] == runs["dim"]
     ).select("run_id", "sample_id", "party_id", "reason")
     trained = fed_plans.train_all_runs(spark, tables_dir)
     history = [row for r, res in trained for row in fed_plans.history_rows(int(r["run_id"]), res)]
@@ -325,6 +322,28 @@ def federated_train_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run_training_runs(spark, tables_dir).tables["final_weights"])
 
 
+def train_wide(
+    samples_: DataFrame, start: np.ndarray, rate: float, rounds: int, noise_sd: float, out_dir: str | None = None
+) -> DataFrame:
+    """Fixed-round training on wide ``(sample_id, party_id, features)`` rows;
+    writes the weights after every round and returns the last.
+
+    Every round is one pass over the samples, and one gradient per party
+    reaches the driver.
+    """
+    spark = samples_.sparkSession
+    out = JobOutputs(out_dir or new_run_dir(spark, "wide_training"))
+    path, w = out.add("round_weights"), np.asarray(start, dtype=float)
+    for number in range(1, rounds + 1):
+        local = federated.wide_local_gradients(samples_, w, noise_sd, fed_plans.NOISE_SEED, number).collect()
+        if not local:
+            raise ValueError("there is no sample to train on")
+        counts = np.array([r["num_samples"] for r in local], dtype=float)
+        w = w - rate * (counts @ np.array([r["gradient"] for r in local])) / counts.sum()
+        _write(spark.createDataFrame([(j, float(v)) for j, v in enumerate(w)], "position int, weight double"), f"{path}/round={number}")
+    return spark.read.parquet(f"{path}/round={rounds}")
+
+
 def federated_train_labeled(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the labels and write the weights as a model table."""
     out = JobOutputs(out_dir or new_run_dir(spark, "labeled_model"))

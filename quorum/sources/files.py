@@ -84,8 +84,11 @@ def read_binary_files(spark: SparkSession, root: str, glob: str | None = None) -
 
 def read_images(spark: SparkSession, root: str) -> DataFrame:
     """Decoded images under ``root``: relative path, height, width, channels,
-    OpenCV mode and pixel bytes (row-major, BGR(A) channel order)."""
-    df = spark.read.format("image").option("recursiveFileLookup", True).option("dropInvalid", True).load(root)
+    OpenCV mode and pixel bytes (row-major, BGR(A) channel order).
+
+    A file that can't be decoded keeps its row, with ``reason`` set to
+    ``undecodable`` and -1 for the numbers."""
+    df = spark.read.format("image").option("recursiveFileLookup", True).load(root)
     return df.select(
         _relative(F.col("image.origin"), root).alias("path"),
         F.col("image.height").alias("height"),
@@ -93,4 +96,5 @@ def read_images(spark: SparkSession, root: str) -> DataFrame:
         F.col("image.nChannels").alias("channels"),
         F.col("image.mode").alias("mode"),
         F.col("image.data").alias("data"),
+        F.when(F.col("image.height") < 0, F.lit("undecodable")).alias("reason"),
     )

@@ -50,6 +50,23 @@ def from_matrix(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     return spark.createDataFrame(table)
 
 
+def from_matrix_blocks(
+    df: DataFrame, load: Callable[[pd.DataFrame], np.ndarray], block: str, first: str
+) -> DataFrame:
+    """The rows of a matrix that executors hold in blocks, like ``from_matrix``.
+
+    ``load`` gives the block of a group of ``df`` with equal ``block``;
+    ``first`` is the column whose least value is the block's first row index.
+    """
+
+    def rows(group: pd.DataFrame) -> pd.DataFrame:
+        matrix = np.asarray(load(group), dtype=float)
+        start = int(group[first].min())
+        return pd.DataFrame({"row_index": np.arange(start, start + len(matrix)), "values": list(matrix)})
+
+    return df.groupBy(block).applyInPandas(rows, "row_index bigint, values array<double>")
+
+
 def from_generator(
     spark: SparkSession,
     generate: Callable[[int, int], Iterable[tuple]],

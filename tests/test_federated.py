@@ -190,3 +190,19 @@ def test_random_features_statistics_and_repeatability(spark, data):
     b = a.repartition(13).toPandas().sort_values(["party_id", "sample_id"])
     pdf = pdf.sort_values(["party_id", "sample_id"])
     assert all(np.array_equal(x, y) for x, y in zip(pdf["features"], b["features"]))
+
+
+def test_wide_gradients_equal_the_narrow_ones(spark):
+    # Made-up samples of three parties, one without a name.
+    rng = np.random.default_rng(5)
+    rows = [(i, ["a", "b", None][i % 3], [float(v) for v in rng.normal(size=4)]) for i in range(50)]
+    df = spark.createDataFrame(rows, "sample_id bigint, party_id string, features array<double>").repartition(4)
+    for noise in (0.0, 0.1):
+        wide, narrow = (
+            {r.party_id: (r.num_samples, r.gradient) for r in f(df, [1.0, -2.0, 0.5, 3.0], noise, 7, 2).collect()}
+            for f in (federated.wide_local_gradients, federated.local_gradients)
+        )
+        assert set(wide) == set(narrow) == {"a", "b", None}
+        for party, (n, gradient) in narrow.items():
+            assert wide[party][0] == n
+            np.testing.assert_allclose(wide[party][1], gradient, rtol=1e-12)

@@ -238,10 +238,18 @@ def near_duplicates(documents: DataFrame, size: int = 3, percent: int = 90, task
         links = links.union(_search_large(large, search, task_shingles))
     groups = connected_components(links)
     named = signatures.join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
-    least = named.filter("n_shingles > 0").groupBy("_group").agg(F.min("doc_id").alias("least"))
-    alone = F.col("n_shingles") == 0
+    # Written apart from the join, so that Spark can split a group of very many documents.
+    least = (
+        named.filter("n_shingles > 0")
+        .groupBy("_group")
+        .agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("_n"))
+        .filter("_n > 1")
+        .select("_group", "least", F.lit(True).alias("_several"))
+        .checkpoint(eager=True)
+    )
+    grouped = F.col("_several") & (F.col("n_shingles") > 0)
     return named.join(least, "_group", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("least")).alias("component_id")
+        "doc_id", "text_hash", "n_shingles", F.when(grouped, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
 

@@ -211,12 +211,9 @@ def near_duplicates(documents: DataFrame, size: int = 3, percent: int = 90, task
     blocks = connected_components(
         keyed.select(F.col("node").alias("a"), first.alias("b")).filter("a != b").distinct()
     )
-    # One document stands for each node of a block.
-    chosen = (
-        filled.join(blocks, "node")
-        .groupBy("component", "node", "n_shingles")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("chosen"))
-    )
+    # One document stands for each node of a block, picked before copies meet in a join.
+    first_copy = F.min(F.struct("doc_id", "text_hash")).alias("chosen")
+    chosen = filled.groupBy("node", "n_shingles").agg(first_copy).join(blocks, "node")
     weights = chosen.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
     members = chosen.join(weights, "component").select(
         "component", "node", "weight", F.col("chosen.doc_id").alias("_id"), F.col("chosen.text_hash").alias("_hash")

@@ -265,13 +265,6 @@ def train(
     return TrainResult(np.asarray(start, dtype=float), w, kept, history)
 
 
-def least_squares_weights(stats: Sequence[PartyStats]) -> np.ndarray:
-    """Pooled least-squares solution from the parties' statistics."""
-    a = sum(s.xtx for s in stats)
-    b = sum(s.xty for s in stats)
-    return np.linalg.lstsq(a, b, rcond=None)[0]
-
-
 def mean_squared_error(valid: DataFrame, weights: Sequence[float], label: str = "label") -> DataFrame:
     """Per party: samples and the mean of ``(x·w − y)²``."""
     err = dot_with_weights("features", weights) - F.col(label)

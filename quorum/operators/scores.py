@@ -49,11 +49,6 @@ def square_times(df: DataFrame, column: str = "score", factor: int = 2, out: str
     return df.withColumn(out, (F.lit(factor).cast("bigint") * c * c).cast("bigint"))
 
 
-def row_sum(df: DataFrame, left: str, right: str, out: str = "total") -> DataFrame:
-    """Row-wise ``left + right`` as a bigint; null if either side is null."""
-    return df.withColumn(out, (F.col(left) + F.col(right)).cast("bigint"))
-
-
 def with_clean_party(df: DataFrame, column: str = "party") -> DataFrame:
     """Replace ``column`` with its cleaned party id."""
     return df.withColumn(column, clean_party(column))

@@ -137,9 +137,9 @@ def test_images(spark, tmp_path):
     pixels = [[0, 50, 100], [150, 200, 255]]
     (tmp_path / "img" / "p" / "x.png").write_bytes(_png(pixels))
     (tmp_path / "img" / "junk.png").write_bytes(b"not an image")
-    rows = files.read_images(spark, str(tmp_path / "img")).collect()
-    assert len(rows) == 1
-    r = rows[0]
+    rows = {r["path"]: r for r in files.read_images(spark, str(tmp_path / "img")).collect()}
+    assert {path: r["reason"] for path, r in rows.items()} == {"p/x.png": None, "junk.png": "undecodable"}
+    r = rows["p/x.png"]
     assert (r["path"], r["height"], r["width"], r["channels"]) == ("p/x.png", 2, 3, 1)
     assert list(bytes(r["data"])) == [v for row in pixels for v in row]
 

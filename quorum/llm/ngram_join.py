@@ -281,12 +281,13 @@ def _search_large(members: DataFrame, search, task_shingles: int) -> DataFrame:
     return links.union(search(pairs.unionByName(against), "component", "chunk", "other"))
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """``documents`` with one row of each group of near-duplicates, the one
     with the smallest ``doc_id``; documents without words all stay. Of rows
-    that repeat both id and text one stays."""
+    that repeat both id and text one stays. ``size`` and ``percent`` are those
+    of ``near_duplicates``."""
     chosen = (
-        near_duplicates(documents)
+        near_duplicates(documents, size, percent)
         .withColumn("_group", F.when(F.col("n_shingles") > 0, F.col("component_id")))
         .withColumn("_alone", F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_hash")))
         .groupBy("_group", "_alone", F.when(F.col("component_id").isNull(), F.col("text_hash")))

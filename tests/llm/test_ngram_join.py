@@ -12,20 +12,20 @@ from quorum.llm.components import connected_components
 from quorum.llm.shingles import shingle_sets
 
 
-def shingles(text):
+def shingles(text, size=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def expected(documents):
+def expected(documents, size=3, percent=90):
     sets = {}
     for doc_id, text in documents:
-        sets.setdefault(frozenset(shingles(text)), []).append(doc_id)
+        sets.setdefault(frozenset(shingles(text, size)), []).append(doc_id)
     nodes = list(sets)
     root = {s: min(ids) for s, ids in sets.items()}
     for i, a in enumerate(nodes):
         for b in nodes[:i]:
-            if a and b and 100 * len(a & b) >= 90 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((root[a], root[b]))
                 root = {s: low if r == high else r for s, r in root.items()}
     return {d: (len(s), root[s] if s else d) for s, ids in sets.items() for d in ids}
@@ -61,6 +61,14 @@ def test_same_components_as_all_pairs(spark, seed, task_shingles):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(documents)
 
 
+@pytest.mark.parametrize("seed, task_shingles", [(5, 2_000_000), (6, 300)])
+def test_other_sizes_and_shares(spark, seed, task_shingles):
+    documents = corpus(seed)
+    df = spark.createDataFrame(documents, "doc_id long, text string").repartition(3)
+    got = ngram_join.near_duplicates(df, 5, 80, task_shingles).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(documents, 5, 80)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90, 95])
 def test_linked_sets_have_a_common_key(percent):
     rng = np.random.default_rng(percent)

@@ -6,9 +6,11 @@ per host, lines above the limit are removed, and a document that loses most of
 its text that way is rejected, as is one that fails the base rules on length
 and repetition.
 
-Copies of one text must not turn its own lines into boilerplate. So documents
-count as distinct for a line only if they differ in the smallest hash among
-their other lines, which exact copies share and near copies mostly share.
+Copies of one text must not turn its own lines into boilerplate. Exact copies
+count once, in a line's documents and in the host's. For near copies, the lines
+above the limit are counted again, by what else their documents say: lines that
+are an edited form of a line above the limit say nothing new, and documents
+whose remaining lines are nearly the same count once.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorum.llm.text import WHITESPACE, bind, broadcast_if_small, split_words
+from quorum.sources.storage import shared_root
 
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -27,6 +30,10 @@ MAX_LINE_PERCENT = 1
 # A document is depleted when boilerplate makes up more than this share of it.
 MAX_REMOVED_PERCENT = 50
 BROADCAST_ROWS = 1_000_000
+# Least hashes of a document's own text under different orders, and the triples
+# of them of which near copies have at least one in common.
+_MASKS = [0, 0x3C6EF372FE94F82B, 0x5BE0CD19137E2179, -0x61C8864680B583EB, -0x4498517A7B3558C5, -0x2152411035014542]
+_TRIPLES = [(0, 1, 2), (0, 3, 4), (1, 3, 5), (2, 4, 5)]
 
 _DOC = ["doc_id", "_text_hash"]
 _LINE_HASH = "xxhash64(lower(btrim(line)))"
@@ -102,26 +109,95 @@ def _with_lines(documents: DataFrame) -> DataFrame:
     ).withColumn("_lines", F.expr(f"transform(_lines, line -> struct({_LINE_HASH} as hash, length(line) as chars))"))
 
 
+def _hashed_lines(documents: DataFrame) -> DataFrame:
+    """``(host, _text_hash, hash, words)`` per line; ``words`` are the hashes
+    of its words."""
+    words = F.expr("transform(split(lower(btrim(line)), '\\\\s+'), word -> xxhash64(word))")
+    return (
+        documents.select(
+            F.coalesce("source", F.lit("")).alias("host"),
+            F.xxhash64("text").alias("_text_hash"),
+            F.explode(F.split("text", "\n")).alias("line"),
+        )
+        .filter("btrim(line) != ''")
+        .select("host", "_text_hash", F.expr(_LINE_HASH).alias("hash"), words.alias("words"))
+    )
+
+
+def _ends(words: Column) -> Column:
+    """Hashes of how a line starts and ends. One edit leaves one of them as it was."""
+    n = F.size(words)
+    reach = F.when(n < 4, n).otherwise(F.least(F.lit(4), F.floor(n / 2).cast("int")))
+    return F.array(
+        F.xxhash64(F.lit(0), F.slice(words, F.lit(1), reach)), F.xxhash64(F.lit(1), F.slice(words, n - reach + 1, reach))
+    )
+
+
 def frequent_lines(documents: DataFrame) -> DataFrame:
     """``(host, hash)`` of every line above its host's limit.
 
     A null ``source`` counts as a host of its own.
     """
-    docs = _with_lines(documents)
-    hosts = docs.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    counts = (
-        docs.select("host", F.expr("array_distinct(_lines.hash)").alias("_hashes"))
-        .withColumn("_least", F.array_min("_hashes"))
-        .withColumn("_next", F.expr("array_min(array_remove(_hashes, _least))"))
-        .select("host", "_least", "_next", F.explode("_hashes").alias("hash"))
-        .select("host", "hash", F.expr("if(hash = _least, _next, _least)").alias("variant"))
+    shared_root(documents.sparkSession)
+    texts = documents.select(F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("_text_hash")).distinct()
+    limits = texts.groupBy("host").agg((F.count(F.lit(1)) * MAX_LINE_PERCENT / 100).alias("limit"))
+
+    def above_limit(rows: DataFrame) -> DataFrame:
+        counts = rows.distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents"))
+        counts = counts.filter(F.col("documents") > MIN_LINE_DOCUMENTS)
+        return counts.join(limits, "host").filter("documents > limit").select("host", "hash")
+
+    lines = _hashed_lines(documents)
+    candidates = above_limit(lines.select("host", "hash", "_text_hash")).checkpoint(eager=True)
+    return above_limit(_by_own_text(lines, candidates))
+
+
+def _by_own_text(lines: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(host, hash, variant)`` per candidate line and document that holds it.
+    Near copies share a variant, as do all documents without text of their own."""
+    candidates = broadcast_if_small(candidates, BROADCAST_ROWS)
+    ends = (
+        lines.join(candidates, ["host", "hash"], "left_semi")
+        .select("host", F.explode(_ends(F.col("words"))).alias("end"))
         .distinct()
-        .groupBy("host", "hash")
-        .agg(F.count(F.lit(1)).alias("documents"))
-        .filter(F.col("documents") > MIN_LINE_DOCUMENTS)
+        .checkpoint(eager=True)
+    )
+    ends = broadcast_if_small(ends, BROADCAST_ROWS)
+    marked = (
+        lines.join(candidates.withColumn("frequent", F.lit(True)), ["host", "hash"], "left")
+        .withColumn("_ends", _ends(F.col("words")))
+        .withColumns({"_start": F.col("_ends")[0], "_end": F.col("_ends")[1]})
+    )
+    for side in ("_start", "_end"):
+        known = ends.select("host", F.col("end").alias(side), F.lit(True).alias(f"{side}_known"))
+        marked = marked.join(known, ["host", side], "left")
+    own = F.col("frequent").isNull() & F.col("_start_known").isNull() & F.col("_end_known").isNull()
+    runs = F.expr("transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2)))")
+    least = bind(runs, lambda r: F.array(*[F.array_min(F.transform(r, lambda h, m=m: h.bitwiseXOR(F.lit(m)))) for m in _MASKS]))
+    holders = (
+        marked.select("host", "_text_hash", "hash", "frequent", F.when(own, least).alias("_least"))
+        .groupBy("host", "_text_hash")
+        .agg(
+            F.collect_set(F.when(F.col("frequent"), F.col("hash"))).alias("_held"),
+            *[F.min(F.col("_least")[i]).alias(f"_{i}") for i in range(len(_MASKS))],
+        )
+        .filter(F.size("_held") > 0)
+        .withColumn("_keys", F.array(*[F.xxhash64(F.lit(k), *[f"_{i}" for i in t]) for k, t in enumerate(_TRIPLES)]))
+        .select("host", "_text_hash", "_held", F.when(F.col("_0").isNotNull(), F.col("_keys")).alias("_keys"))
+        .checkpoint(eager=True)
+    )
+    # A document goes by the key that most others have too.
+    keys = holders.select("host", "_text_hash", F.explode("_keys").alias("key"))
+    common = keys.groupBy("host", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint(eager=True)
+    chosen = (
+        keys.join(broadcast_if_small(common, BROADCAST_ROWS), ["host", "key"])
+        .groupBy("host", "_text_hash")
+        .agg(F.max(F.struct("n", "key"))["key"].alias("_shared"))
+    )
+    variant = F.when(F.col("_keys").isNull(), F.lit(0)).otherwise(F.coalesce("_shared", "_text_hash"))
+    return holders.join(chosen, ["host", "_text_hash"], "left").select(
+        "host", F.explode("_held").alias("hash"), variant.alias("variant")
     )
-    limit = hosts.select("host", (F.col("documents") * MAX_LINE_PERCENT / 100).alias("limit"))
-    return counts.join(limit, "host").filter("documents > limit").select("host", "hash")
 
 
 def boilerplate(documents: DataFrame) -> DataFrame:
@@ -132,7 +208,7 @@ def boilerplate(documents: DataFrame) -> DataFrame:
     Rows that repeat a document are summed together, which leaves shares as
     they are.
     """
-    frequent = broadcast_if_small(frequent_lines(documents).withColumn("frequent", F.lit(True)), BROADCAST_ROWS)
+    frequent = broadcast_if_small(frequent_lines(documents).checkpoint(eager=True).withColumn("frequent", F.lit(True)), BROADCAST_ROWS)
     lines = _with_lines(documents).select(*_DOC, "host", F.inline("_lines"))
     return (
         lines.join(frequent, ["host", "hash"], "left")

@@ -55,3 +55,31 @@ def test_line_frequency(spark):
     assert {i for i, r in got.items() if not r.kept} == {100, 101, 102}
     assert got[0].clean_text == own(0, 60) and got[200].clean_text == got[200].text
     assert rules.judge(df.limit(0)).count() == 0
+
+
+def test_many_shared_lines(spark):
+    # Made-up pages of a site with a menu of 20 lines and two lines of their own.
+    menu = [f"Menu entry {k} leads to part {k * k} of this site" for k in range(20)]
+    rows = [(i, "\n".join([*menu, f"title{i} by author{i}", f"own{i} text{i} of{i} page{i}"]), "a") for i in range(100)]
+    # Few pages with one line in common, and very many copies of one text.
+    line = "This line is on every page of the host and longer than all the rest of it"
+    rows += [(200 + i, f"{line}\na{i} b{i} c{i} d{i} e{i} f{i} g{i}", "b") for i in range(15)]
+    rows += [(1000 + i, " ".join(f"copy{k}" for k in range(30)), "b") for i in range(2000)]
+    got = rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in got if r.kept} == {*range(1000, 3000)}
+    assert all(r.clean_text == "\n".join(r.text.split("\n")[20:]) for r in got if r.doc_id < 100)
+
+
+def test_near_copies_keep_their_lines(spark):
+    # Made-up articles: one with a word changed anywhere, one with changes in its last paragraph only.
+    article = [[f"w{k}x{j}" for j in range(12)] for k in range(12)]
+    rows = []
+    for i in range(200):
+        lines = [list(line) for line in article]
+        lines[i % 12][i * 5 % 12] = f"edit{i}"
+        rows.append((i, "\n".join(map(" ".join, lines)), "a"))
+        last = [f"z{j}" for j in range(100)]
+        last[i * 7 % 100] = last[i * 11 % 100] = f"edit{i}"
+        rows.append((1000 + i, "\n".join([*(" ".join(line) for line in article), " ".join(last)]), "b"))
+    got = rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r.kept and r.clean_text == r.text for r in got)

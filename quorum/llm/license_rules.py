@@ -15,6 +15,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+def _gnu_grant(license_name: str, terms: str) -> list[str]:
+    """The grant of a GNU licence, which has a comma or a semicolon before its terms."""
+    grant = f"you can redistribute it and/or modify it under the terms of the GNU {license_name} as published by the Free Software Foundation"
+    return [f"{grant}, {terms}", f"{grant}; {terms}"]
+
+
 # Sentences of common licences and licence notices, by identifier.
 SENTENCES = {
     "apache_notice": ["Licensed under the Apache License, Version 2.0", 'Licensed under the Apache License, Version 2.0 (the "License")'],
@@ -53,12 +60,10 @@ SENTENCES = {
         "This work is licensed under the GNU General Public License, version 3",
         "Licensed under the GNU General Public License, version 3",
     ],
-    "gpl_grant_3": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
-    ],
-    "gpl_grant_2": [
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"
-    ],
+    "gpl_grant_3": _gnu_grant("General Public License", "either version 3 of the License, or (at your option) any later version"),
+    "gpl_grant_2": _gnu_grant("General Public License", "either version 2 of the License, or (at your option) any later version"),
+    "gpl_only_3": _gnu_grant("General Public License", "version 3 of the License"),
+    "gpl_only_2": _gnu_grant("General Public License", "version 2 of the License"),
     "mpl_notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "cc_by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc_by_sa": ["Licensed under CC BY-SA 4.0"],
@@ -78,6 +83,8 @@ RULES = [
     ("MIT", ["mit_notice"]),
     ("GPL-3.0-or-later", ["gpl_grant_3"]),
     ("GPL-2.0-or-later", ["gpl_grant_2"]),
+    ("GPL-3.0-only", ["gpl_only_3"]),
+    ("GPL-2.0-only", ["gpl_only_2"]),
     ("GPL-3.0-only", ["gpl3_notice"]),
     ("MPL-2.0", ["mpl_notice"]),
     ("CC-BY-4.0", ["cc_by"]),
@@ -107,23 +114,34 @@ def find_licenses(
     rules: Sequence[tuple[str, Sequence[str]]] = RULES,
 ) -> DataFrame:
     """``documents`` with ``licenses``, sorted and distinct, and with
-    ``unmatched``, the licence sentences found that complete no rule.
+    ``unmatched``, the licence sentences found that complete no rule. A sentence
+    that breaks off at a mark within it is there as its name and ``#1``.
 
     Both are empty for a null text or one without licence sentences. Every row
     comes back once. Columns with these names are replaced.
     """
     spark = documents.sparkSession
     known = [(name, text) for name, texts in sentences.items() for text in texts]
-    # Known sentences pass through the same cuts as texts; one that is cut goes by its longest part.
+    # Known sentences pass through the same cuts as texts; one that is cut takes all its parts, in order.
     cut = spark.createDataFrame(known, "name string, text string").select("name", _pieces(F.col("text")).alias("pieces"))
-    lookup = {max(r["pieces"], key=len): r["name"] for r in cut.collect()}
+    parts = [(r["name"], [p for p in r["pieces"] if p]) for r in cut.collect()]
+    lookup = {pieces[0]: name for name, pieces in parts if len(pieces) == 1}
+    joined = {}
+    for name, pieces in parts:
+        if len(pieces) > 1:
+            names = [lookup.setdefault(p, f"{name}#{i}") for i, p in enumerate(pieces, 1)]
+            joined[" " + "  ".join(names) + " "] = f" {name} "
     table = F.create_map(*[F.lit(x) for pair in lookup.items() for x in pair])
     # A text needs the first word pair of a known sentence to hold one.
-    openings = sorted({r"[^a-z0-9]+".join(s.split()[:2]) for s in lookup})
+    openings = sorted({r"[^a-z0-9]+".join(s.split()[:2]) for s in {pieces[0] for _, pieces in parts}})
     possible = F.col("text").rlike("(?i)" + "|".join(openings))
     pieces = _pieces(F.regexp_replace("text", _MARGIN, ""))
     found = F.array_compact(F.transform(pieces, lambda s: F.try_element_at(table, s)))
     df = documents.withColumn("_left", F.when(possible, F.concat(F.lit(" "), F.array_join(found, "  "), F.lit(" "))))
+    for sequence in sorted(joined, key=len, reverse=True):
+        df = df.withColumn("_left", F.replace("_left", F.lit(sequence), F.lit(joined[sequence])))
+    # Later parts on their own are everyday words, such as a version number.
+    df = df.withColumn("_left", F.regexp_replace("_left", " [^ ]+#([2-9]|1[0-9]+) ", ""))
     names = []
     for i, (name, sequence) in enumerate(rules):
         rule = F.lit(" " + "  ".join(sequence) + " ")

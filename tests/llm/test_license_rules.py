@@ -34,3 +34,21 @@ def test_layouts_and_odd_texts(spark):
     assert len(got) == 2 * len(rows)
     assert {r.doc_id: (r.licenses, r.unmatched) for r in got} == {k: v[1:] for k, v in rows.items()}
     assert find_licenses(df.limit(0)).count() == 0
+
+
+def test_every_part_of_a_cut_sentence_counts(spark):
+    # Made-up notices that differ after the last semicolon only.
+    grant = (
+        "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General "
+        "Public License as published by\nthe Free Software Foundation; "
+    )
+    later = " of the License, or\n(at your option) any later version."
+    rows = {
+        f"{grant}either version 2{later}": (["GPL-2.0-or-later"], []),
+        f"{grant}either version 3{later}": (["GPL-3.0-or-later"], []),
+        f"{grant}version 2 of the License.": (["GPL-2.0-only"], []),
+        f"{grant}version 9 of the License.": ([], ["gpl_grant_3#1"]),
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.": ([], ["mpl_notice#1"]),
+    }
+    got = find_licenses(spark.createDataFrame([(t,) for t in rows], "text string")).collect()
+    assert {r.text: (r.licenses, r.unmatched) for r in got} == rows

@@ -1,7 +1,7 @@
 """Recognising licences in documents by the sentences they are made of.
 
 A text is cut into sentences, each is normalised and looked up among known
-licence sentences, and the identifiers found, in order, are matched against
+licence sentences, as are the single lines of those that are not known, and the identifiers found, in order, are matched against
 rules. A rule is the sequence of sentences that makes up a licence or a notice
 of it. Rules are tried in order, longest first, and what one has matched is
 not matched again. So a BSD text counts as its own variant and not also as a
@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quorum.llm.text import bind
+
 
 def _gnu_grant(license_name: str, terms: str) -> list[str]:
     """The grant of a GNU licence, which has a comma or a semicolon before its terms."""
@@ -135,8 +137,17 @@ def find_licenses(
     # A text needs the first word pair of a known sentence to hold one.
     openings = sorted({r"[^a-z0-9]+".join(s.split()[:2]) for s in {pieces[0] for _, pieces in parts}})
     possible = F.col("text").rlike("(?i)" + "|".join(openings))
-    pieces = _pieces(F.regexp_replace("text", _MARGIN, ""))
-    found = F.array_compact(F.transform(pieces, lambda s: F.try_element_at(table, s)))
+
+    def look_up(sentence: Column) -> Column:
+        return F.try_element_at(table, _normalised(sentence))
+
+    def names_in(sentence: Column) -> Column:
+        # Lines without a closing mark run together; each may be a notice of its own.
+        lines = F.when(F.contains(sentence, F.lit("\n")), F.transform(F.split(sentence, "\n"), look_up))
+        return bind(look_up(sentence), lambda name: F.when(name.isNotNull(), F.array(name)).otherwise(lines))
+
+    pieces = F.split(F.regexp_replace("text", _MARGIN, ""), _BREAK)
+    found = F.array_compact(F.flatten(F.array_compact(F.transform(pieces, names_in))))
     df = documents.withColumn("_left", F.when(possible, F.concat(F.lit(" "), F.array_join(found, "  "), F.lit(" "))))
     for sequence in sorted(joined, key=len, reverse=True):
         df = df.withColumn("_left", F.replace("_left", F.lit(sequence), F.lit(joined[sequence])))

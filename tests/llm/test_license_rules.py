@@ -52,3 +52,17 @@ def test_every_part_of_a_cut_sentence_counts(spark):
     }
     got = find_licenses(spark.createDataFrame([(t,) for t in rows], "text string")).collect()
     assert {r.text: (r.licenses, r.unmatched) for r in got} == rows
+
+
+def test_lines_without_a_closing_mark(spark):
+    # Made-up file headers.
+    rows = {
+        "Some code\nLicensed under the MIT License\nSee LICENSE for details.": (["MIT"], []),
+        f"Notes\n{SENTENCES['bsd_source'][0]}\nMore": ([], ["bsd_source"]),
+        f"{SENTENCES['bsd_source'][0]}\n": ([], ["bsd_source"]),
+        "# Copyright Somebody\n# Licensed under the Apache License, Version 2.0\n# All rights reserved\nimport os": (
+            ["Apache-2.0", "all-rights-reserved"], [],
+        ),
+    }
+    got = find_licenses(spark.createDataFrame([(t,) for t in rows], "text string")).collect()
+    assert {r.text: (r.licenses, r.unmatched) for r in got} == rows

@@ -24,6 +24,8 @@ def _gnu_grant(license_name: str, terms: str) -> list[str]:
     return [f"{grant}, {terms}", f"{grant}; {terms}"]
 
 
+_EPL = "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+
 # Sentences of common licences and licence notices, by identifier.
 SENTENCES = {
     "apache_notice": ["Licensed under the Apache License, Version 2.0", 'Licensed under the Apache License, Version 2.0 (the "License")'],
@@ -70,6 +72,26 @@ SENTENCES = {
     "cc_by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc_by_sa": ["Licensed under CC BY-SA 4.0"],
     "cc_by_nc": ["Licensed under CC BY-NC 4.0"],
+    "lgpl_grant_2": _gnu_grant("Library General Public License", "either version 2 of the License, or (at your option) any later version"),
+    "lgpl_grant_21": _gnu_grant("Lesser General Public License", "either version 2.1 of the License, or (at your option) any later version"),
+    "lgpl_grant_3": _gnu_grant("Lesser General Public License", "either version 3 of the License, or (at your option) any later version"),
+    "lgpl_only_21": _gnu_grant("Lesser General Public License", "version 2.1 of the License"),
+    "lgpl_only_3": _gnu_grant("Lesser General Public License", "version 3 of the License"),
+    "agpl_grant_3": _gnu_grant("Affero General Public License", "either version 3 of the License, or (at your option) any later version"),
+    "agpl_only_3": _gnu_grant("Affero General Public License", "version 3 of the License"),
+    "epl_1": [
+        f"{_EPL} v1.0 which accompanies this distribution, and is available at {at}://www.eclipse.org/legal/epl-v10.html" for at in ("http", "https")
+    ],
+    "epl_2": [
+        f"{_EPL} {version} which is available at {at}://www.eclipse.org/legal/epl-2.0"
+        for version in ("2.0", "v2.0", "v. 2.0") for at in ("http", "https")
+    ],
+    "cc0": [
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+        "Licensed under CC0 1.0",
+        "CC0 1.0 Universal",
+    ],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
     "reserved": ["All rights reserved"],
 }
 
@@ -92,12 +114,32 @@ RULES = [
     ("CC-BY-4.0", ["cc_by"]),
     ("CC-BY-SA-4.0", ["cc_by_sa"]),
     ("CC-BY-NC-4.0", ["cc_by_nc"]),
+    ("LGPL-2.0-or-later", ["lgpl_grant_2"]),
+    ("LGPL-2.1-or-later", ["lgpl_grant_21"]),
+    ("LGPL-3.0-or-later", ["lgpl_grant_3"]),
+    ("LGPL-2.1-only", ["lgpl_only_21"]),
+    ("LGPL-3.0-only", ["lgpl_only_3"]),
+    ("AGPL-3.0-or-later", ["agpl_grant_3"]),
+    ("AGPL-3.0-only", ["agpl_only_3"]),
+    ("EPL-1.0", ["epl_1"]),
+    ("EPL-2.0", ["epl_2"]),
+    ("CC0-1.0", ["cc0"]),
+    ("Unlicense", ["unlicense"]),
     ("all-rights-reserved", ["reserved"]),
 ]
 
+# Every licence has a tag too, and those of the GNU licences can lack "only".
+for _name in sorted({name for name, _ in RULES if name != "all-rights-reserved"}):
+    _tags = {_name, _name.removesuffix("-only")}
+    SENTENCES[f"tag_{_name}"] = [f"SPDX-License-Identifier: {tag}" for tag in sorted(_tags, reverse=True)]
+    RULES.append((_name, [f"tag_{_name}"]))
+
 # Where sentences end: at a mark before white space, at a blank line, or where
 # a line ends after a mark. A list's numbers and bullets count as ends too.
 _BREAK = r"[.:;!?]+(?:\s+|$)|\n\s*\n|\n(?=\s*(?:\d+\.|[*-])\s)|(?<=\n)\s*(?:\d+\.|[*-])\s+"
+# A licence tag is one sentence, and a plus after its version means "or later".
+_TAG = r"(?i)(SPDX-License-Identifier):[ \t]*"
+_TAG_LATER = r"(?i)(SPDX-License-Identifier:[ \t]*[\w.-]+)\+"
 # Comment marks at the start of a line.
 _MARGIN = r"(?m)^[ \t]*(?://+|#+|\*+|--+)[ \t]?"
 
@@ -106,8 +148,9 @@ def _normalised(sentence: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
 
 
-def _pieces(text: Column) -> Column:
-    return F.transform(F.split(text, _BREAK), _normalised)
+def _sentences(text: Column) -> Column:
+    tagged = F.regexp_replace(F.regexp_replace(text, _TAG_LATER, "$1-or-later"), _TAG, "$1 ")
+    return F.split(tagged, _BREAK)
 
 
 def find_licenses(
@@ -125,7 +168,7 @@ def find_licenses(
     spark = documents.sparkSession
     known = [(name, text) for name, texts in sentences.items() for text in texts]
     # Known sentences pass through the same cuts as texts; one that is cut takes all its parts, in order.
-    cut = spark.createDataFrame(known, "name string, text string").select("name", _pieces(F.col("text")).alias("pieces"))
+    cut = spark.createDataFrame(known, "name string, text string").select("name", F.transform(_sentences(F.col("text")), _normalised).alias("pieces"))
     parts = [(r["name"], [p for p in r["pieces"] if p]) for r in cut.collect()]
     lookup = {pieces[0]: name for name, pieces in parts if len(pieces) == 1}
     joined = {}
@@ -146,7 +189,7 @@ def find_licenses(
         lines = F.when(F.contains(sentence, F.lit("\n")), F.transform(F.split(sentence, "\n"), look_up))
         return bind(look_up(sentence), lambda name: F.when(name.isNotNull(), F.array(name)).otherwise(lines))
 
-    pieces = F.split(F.regexp_replace("text", _MARGIN, ""), _BREAK)
+    pieces = _sentences(F.regexp_replace("text", _MARGIN, ""))
     found = F.array_compact(F.flatten(F.array_compact(F.transform(pieces, names_in))))
     df = documents.withColumn("_left", F.when(possible, F.concat(F.lit(" "), F.array_join(found, "  "), F.lit(" "))))
     for sequence in sorted(joined, key=len, reverse=True):

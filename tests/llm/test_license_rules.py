@@ -66,3 +66,18 @@ def test_lines_without_a_closing_mark(spark):
     }
     got = find_licenses(spark.createDataFrame([(t,) for t in rows], "text string")).collect()
     assert {r.text: (r.licenses, r.unmatched) for r in got} == rows
+
+
+def test_other_licences_and_tags(spark):
+    # Made-up file headers.
+    library = "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version."
+    rows = {
+        library: ["LGPL-2.1-or-later"],
+        "// SPDX-License-Identifier: MIT\nint main": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0 */\nint main": ["GPL-2.0-only"],
+        "# SPDX-License-Identifier: GPL-2.0+\nimport os": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: Unknown-1.0\nMIT": [],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone": ["Unlicense"],
+    }
+    got = find_licenses(spark.createDataFrame([(t,) for t in rows], "text string")).collect()
+    assert {r.text: r.licenses for r in got} == rows

@@ -12,8 +12,10 @@ from quorum.llm import (
     license_rules,
     ngram_join,
     packing,
+    periodic_runs,
     quality_rules,
     shard_table,
+    source_divergence,
     token_files,
     warc_packages,
 )
@@ -90,3 +92,25 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = [f"{i:03d}-of-064" for i in range(64)]
     shard_table.write_shards(_table(spark, tables_dir, "documents"), folder, "doc_id", names)
     return spark.read.parquet(folder).select("doc_id", "source", "n_chars", "shard")
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """Per document how many periodic runs it has, the one that repeats most
+    often, and digests of all runs and of the text without their repeats."""
+    lines = F.expr("transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n'))")
+    found = periodic_runs.collapse_runs(documents).withColumn("_top", periodic_runs.strongest_run())
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "_top.start",
+        "_top.length",
+        "_top.period",
+        F.expr("1000 * _top.length div _top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def vocabulary_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and their typical terms."""
+    return source_divergence.source_divergence(_table(spark, tables_dir, "documents"))

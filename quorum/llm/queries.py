@@ -17,6 +17,7 @@ from quorum.llm import (
     shard_table,
     source_divergence,
     token_files,
+    vector_search,
     warc_packages,
 )
 from quorum.sources.storage import new_run_dir
@@ -114,3 +115,9 @@ def repetition_report(documents: DataFrame) -> DataFrame:
 def vocabulary_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language are apart, and their typical terms."""
     return source_divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))

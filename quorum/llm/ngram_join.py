@@ -8,10 +8,11 @@ long ones by binary search (DivideSkip). That needs an index of the documents
 at hand, so the corpus is first split into blocks that no link crosses:
 
 1. A document's shingles are dealt by hash into more parts than two linked
-   documents of its size can have differences. So linked documents agree in at
-   least one whole part, and that part's hash is a key both have. Documents
-   without a common key, nearly all, need no search.
-2. Documents joined by common keys, directly or through others, are a block.
+   documents of its size can have differences, and each part's hash is a key.
+   Linked documents agree in all parts but those, so a document that has fewer
+   keys in common with others than that leaves cannot be linked to anything.
+   Most documents go here, those that merely share a passage too.
+2. The others that are joined by common keys, directly or through others, are a block.
    Small blocks share a task. A block too large for one task is searched in
    chunks; see ``_search_large``.
 
@@ -28,7 +29,6 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,55 +52,121 @@ def _size_class(size: int) -> tuple[int, int]:
     return low, high
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set, one of which every set linked to it has too."""
+def _classes(size: int, percent: int) -> list[int]:
+    """Upper limits of the size classes of a set of ``size`` shingles and of
+    all larger sets that it can link to."""
+    tops = [_size_class(size)[1]]
+    while 100 * size >= percent * tops[-1]:
+        tops.append(_size_class(tops[-1])[1])
+    return tops
+
+
+def part_keys(shingles: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Per size class the keys of a sorted set, and how many of them any set
+    has in common with it that it links to in that class."""
     n = len(shingles)
-    classes = [_size_class(n)[1]]
-    while 100 * n >= percent * classes[-1]:  # it can link to sets of the next class
-        classes.append(_size_class(classes[-1])[1])
-    out = []
-    for top in classes:
+    for top in _classes(n, percent):
         differences = 2 * (top - 1) * (100 - percent) // (100 + percent)
         parts = np.uint64(differences * 5 // 4 + 1)
         part = ((shingles >> np.uint64(32)) * parts) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        sums = np.add.reduceat(mix(shingles), starts)
-        out.append(mix(sums + mix(part[starts] + np.uint64(top << 20))))
+        keys = mix(np.add.reduceat(mix(shingles), starts) + mix(part[starts] + np.uint64(top << 20)))
         if len(starts) <= differences:
             # Too few parts are filled to promise a common one among such sets;
             # their first shingles in hash order do.
             prefix = shingles[: n - -(-percent * n // 100) + 1]
-            out.append(mix(prefix + np.uint64(top)))
-    return np.concatenate(out)
+            keys = np.concatenate([keys, mix(prefix + np.uint64(top))])
+        yield keys, max(1, len(starts) - differences)
+
+
+def _node(shingles: np.ndarray) -> np.ndarray:
+    """The name of a set, the same for all its copies."""
+    return mix(np.add.reduce(mix(shingles + np.uint64(1)), keepdims=True))
+
+
+def _members(node: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """A name for the set in each of its size classes."""
+    return mix(node ^ np.array(_classes(size, percent), np.uint64)).view(np.int64)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, nodes, keys = [], [], []
+        counts, nodes, members = [], [np.zeros(0, np.uint64)], []
         for s in shingle_sets(batch.column("text"), size):
             counts.append(len(s))
-            nodes.append(int(mix(np.add.reduce(mix(s + np.uint64(1)), keepdims=True))[0]) if len(s) else 0)
-            keys.append(part_keys(s, percent).view(np.int64) if len(s) else np.zeros(0, np.int64))
-        offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
+            nodes.append(_node(s) if len(s) else np.zeros(1, np.uint64))
+            members.append(_members(nodes[-1], len(s), percent) if len(s) else [])
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 batch.column("text_hash"),
                 pa.array(counts, pa.int64()),
-                pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys) if keys else [], pa.int64())),
+                pa.array(np.concatenate(nodes).view(np.int64)),
+                pa.array(members, pa.list_(pa.int64())),
+            ],
+            ["doc_id", "text_hash", "n_shingles", "node", "members"],
+        )
+
+
+def _shared_keys(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """``(key, member, owed)`` rows with each key at most once a batch.
+
+    A key that several members of the batch have counts for them here, and
+    stands for all of them as member 0. What each member still lacks is ``owed``.
+    """
+    for batch in batches:
+        seen, members, keys, owed = set(), [], [], []
+        for s in shingle_sets(batch.column("text"), size):
+            if len(s) and (node := _node(s)).item() not in seen:
+                seen.add(node.item())
+                members.append(_members(node, len(s), percent))
+                for own, needed in part_keys(s, percent):
+                    keys.append(own.view(np.int64))
+                    owed.append(needed)
+        if not keys:
+            continue
+        names, owner = np.concatenate(members), np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+        values, at, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        several = times[at] > 1
+        left = np.array(owed) - np.bincount(owner[several], minlength=len(keys))
+        member = np.zeros(len(values), np.int64)
+        member[at[~several]] = names[owner[~several]]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.concatenate([values, names])),
+                pa.array(np.concatenate([member, names])),
+                pa.concat_arrays([pa.nulls(len(values), pa.int32()), pa.array(left, pa.int32())]),
             ],
-            ["doc_id", "text_hash", "n_shingles", "node", "keys"],
+            ["key", "member", "owed"],
         )
 
 
-def _combine_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linkable(texts: DataFrame, signatures: DataFrame, size: int, percent: int) -> DataFrame:
+    """The nodes that have as many keys in common with others as a link takes."""
+    rows = texts.select("text").mapInArrow(
+        lambda batches: _shared_keys(batches, size, percent), "key long, member long, owed int"
+    )
+    # Copies in other batches count and owe the same again, which keeps the balance.
+    enough = (
+        rows.selectExpr("member", "owed", "min(member) over (partition by key) != max(member) over (partition by key) as shared")
+        .filter("owed is not null or shared")
+        .groupBy("member")
+        .agg(F.sum(F.coalesce(-F.col("owed"), F.lit(1))).alias("left"))
+        .filter("left >= 0")
+        .select("member")
+    )
+    return signatures.select("node", F.explode("members").alias("member")).join(enough, "member").select("node").distinct()
+
+
+def _combine_keys(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """``(key, node)`` rows with each key at most once a batch: the other nodes
     of a key are tied to its first by a key of their own."""
     for batch in batches:
-        nodes, rows = np.unique(np.asarray(batch.column("node")), return_index=True)
-        lists = batch.column("keys").take(pa.array(rows))
-        keys, owner = np.asarray(lists.flatten()), np.repeat(nodes, np.asarray(pc.list_value_length(lists)))
+        if not len(batch):
+            continue
+        lists = [np.concatenate([k for k, _ in part_keys(s, percent)]) for s in shingle_sets(batch.column("text"), size)]
+        keys = np.concatenate(lists).view(np.int64)
+        owner = np.repeat(np.asarray(batch.column("node")), [len(k) for k in lists])
         order = np.lexsort((owner, keys))
         keys, owner = keys[order], owner[order]
         first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
@@ -203,23 +269,33 @@ def near_duplicates(documents: DataFrame, size: int = 3, percent: int = 90, task
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     signatures = texts.mapInArrow(
         lambda batches: _signatures(batches, size, percent),
-        f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_hash long, n_shingles long, node long, keys array<long>",
+        f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_hash long, n_shingles long, node long, members array<long>",
     ).checkpoint(eager=True)
     filled = signatures.filter("n_shingles > 0")
-    keyed = filled.select("node", "keys").mapInArrow(_combine_keys, "key long, node long")
+    # One document stands for each node, picked before copies meet in a join.
+    chosen = (
+        filled.join(_linkable(texts, filled, size, percent), "node")
+        .groupBy("node", "n_shingles")
+        .agg(F.min(F.struct("doc_id", "text_hash")).alias("chosen"))
+        .select("node", "n_shingles", F.col("chosen.doc_id").alias("_id"), F.col("chosen.text_hash").alias("_hash"))
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    # Rows that repeat both id and text are one.
+    linkable = texts.join(chosen, same).select("node", "n_shingles", "text").checkpoint(eager=True)
+    keyed = linkable.select("node", "text").mapInArrow(
+        lambda batches: _combine_keys(batches, size, percent), "key long, node long"
+    )
     first = F.expr("min(node) over (partition by key)")
     blocks = connected_components(
         keyed.select(F.col("node").alias("a"), first.alias("b")).filter("a != b").distinct()
+    ).checkpoint(eager=True)
+    sizes = linkable.select("node", "n_shingles").distinct()
+    weights = blocks.join(sizes, "node").groupBy("component").agg(F.sum("n_shingles").alias("weight"))
+    members = (
+        linkable.join(blocks.join(weights, "component"), "node")
+        .select("component", "node", "weight", "text")
+        .checkpoint(eager=True)
     )
-    # One document stands for each node of a block, picked before copies meet in a join.
-    first_copy = F.min(F.struct("doc_id", "text_hash")).alias("chosen")
-    chosen = filled.groupBy("node", "n_shingles").agg(first_copy).join(blocks, "node")
-    weights = chosen.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
-    members = chosen.join(weights, "component").select(
-        "component", "node", "weight", F.col("chosen.doc_id").alias("_id"), F.col("chosen.text_hash").alias("_hash")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    members = texts.join(members, same).select("component", "node", "weight", "text").checkpoint(eager=True)
     total = weights.filter(F.col("weight") <= task_shingles).agg(F.sum("weight")).first()[0] or 0
 
     def search(rows: DataFrame, *bucket: str) -> DataFrame:

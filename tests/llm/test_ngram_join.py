@@ -70,7 +70,7 @@ def test_other_sizes_and_shares(spark, seed, task_shingles):
 
 
 @pytest.mark.parametrize("percent", [50, 80, 90, 95])
-def test_linked_sets_have_a_common_key(percent):
+def test_linked_sets_have_enough_common_keys(percent):
     rng = np.random.default_rng(percent)
     for n in [*range(1, 40), 100, 333, 1000]:
         for _ in range(30):
@@ -79,7 +79,27 @@ def test_linked_sets_have_a_common_key(percent):
             b = np.union1d(a[rng.permutation(len(a))[gone:]], rng.integers(0, 2**64, new, np.uint64))
             shared = len(np.intersect1d(a, b))
             if len(b) and 100 * shared >= percent * (len(a) + len(b) - shared):
-                assert len(np.intersect1d(ngram_join.part_keys(a, percent), ngram_join.part_keys(b, percent)))
+                keys_a, keys_b = (list(ngram_join.part_keys(s, percent)) for s in (a, b))
+                common = [(len(np.intersect1d(x, y)), max(i, j)) for x, i in keys_a for y, j in keys_b]
+                assert any(found >= needed for found, needed in common)
+
+
+def test_texts_with_one_common_passage_are_no_block(spark):
+    rng = random.Random(7)
+    passages = [[f"p{i}_{j}" for j in range(30)] for i in range(20)]
+    rows = []
+    for i in range(200):  # each shares a tenth of itself with others
+        words = [f"d{i}_{j}" for j in range(600)]
+        for at in (100, 400):
+            words[at : at + 30] = rng.choice(passages)
+        rows.append((i, " ".join(words)))
+    rows += [(200 + i, rows[i][1] + " end") for i in range(3)] + rows[:5]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    signed = texts.withColumn("text_hash", texts.doc_id).mapInArrow(
+        lambda b: ngram_join._signatures(b, 5, 80),
+        "doc_id long, text_hash long, n_shingles long, node long, members array<long>",
+    )
+    assert ngram_join._linkable(texts, signed, 5, 80).count() == 6
 
 
 def test_shingle_counts():

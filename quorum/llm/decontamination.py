@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorum.llm.text import NOT_ALPHANUMERIC, ascii_lower, split_words
+from quorum.llm.text import NOT_ALPHANUMERIC, OtherColumns, ascii_lower, split_words
 
 NGRAM_WORDS = 13
 # A document is contaminated when at least one word in this many is a hit.
@@ -63,8 +63,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = N
 
     Words are runs of digits, lower-cased letters and non-ASCII characters. A
     null or wordless text has no hits. Rows that repeat both id and text are
-    one document and come back once. Hits on items without an id count, but
-    such items are not listed.
+    one document and come back once; an empty table gives an empty result. Hits
+    on items without an id count, but such items are not listed.
     """
     ngrams = benchmark_ngrams(benchmark, size)
     blocks = max(1, math.ceil(ngrams.count() / BROADCAST_ROWS))
@@ -111,19 +111,20 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .filter("contaminated")
         .select(F.col("doc_id").alias("_bad_id"), "text_hash")
     )
-    same = documents["doc_id"].eqNullSafe(F.col("_bad_id")) & (F.xxhash64(documents["text"]) == F.col("text_hash"))
+    same = documents["doc_id"].eqNullSafe(bad["_bad_id"]) & (F.xxhash64(documents["text"]) == bad["text_hash"])
     return documents.join(bad, same, "left_anti")
 
 
 def remove_spans(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` with every hit word, and the separators after it, cut out
     of ``text``; documents without hits stay as they are."""
+    others = OtherColumns(documents, "doc_id", "text")
     hits = (
         find_contamination(documents, benchmark)
         .filter("n_hit > 0")
         .select(F.col("doc_id").alias("_hit_id"), "text_hash", "hits")
     )
-    same = documents["doc_id"].eqNullSafe(F.col("_hit_id")) & (F.xxhash64(documents["text"]) == F.col("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_hit_id")) & (F.xxhash64("text") == F.col("text_hash"))
     # Pieces of a word and the separators after it; the first piece holds what comes before any word.
     pieces = F.split("text", r"(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?=[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])")
     first = F.expr(r"if(text rlike '^[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]', 0, 1)")
@@ -132,9 +133,9 @@ def remove_spans(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             not exists(hits, h -> i - _first >= h.start and i - _first < h.start + h.span)), '')"""
     )
     return (
-        documents.join(hits, same, "left")
+        others.packed.join(hits, same, "left")
         .withColumn("_pieces", F.when(F.col("hits").isNotNull(), pieces))
         .withColumn("_first", first)
         .withColumn("text", F.when(F.col("hits").isNotNull(), cut).otherwise(F.col("text")))
-        .select(*documents.columns)
+        .select(*others.restored())
     )

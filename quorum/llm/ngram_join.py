@@ -370,12 +370,12 @@ def drop_near_duplicates(documents: DataFrame, size: int = 3, percent: int = 90)
         .agg(F.min(F.struct("doc_id", "text_hash")).alias("_row"))
         .select(F.col("_row.doc_id").alias("_id"), F.col("_row.text_hash").alias("_hash"))
     )
-    same = documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_hash"))
+    same = documents["doc_id"].eqNullSafe(chosen["_id"]) & (F.xxhash64(documents["text"]) == chosen["_hash"])
     kept = documents.join(chosen, same, "left_semi")
     repeated = documents.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_id"))
     if repeated.isEmpty():
         return kept
-    again = documents["doc_id"].eqNullSafe(F.col("_id"))
+    again = kept["doc_id"].eqNullSafe(repeated["_id"])
     return kept.join(repeated, again, "left_anti").union(
         kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])
     )

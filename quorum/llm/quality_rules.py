@@ -10,7 +10,9 @@ Copies of one text must not turn its own lines into boilerplate. Exact copies
 count once, in a line's documents and in the host's. For near copies, the lines
 above the limit are counted again, by what else their documents say: lines that
 are an edited form of a line above the limit say nothing new, and documents
-whose remaining lines are nearly the same count once.
+whose remaining lines are nearly the same count once. Copies that each add a new
+line of their own still look like pages with a menu. So that no text vanishes
+with all its copies, the longest document that carries it is marked as spared.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quorum.llm.text import WHITESPACE, bind, broadcast_if_small, split_words
+from quorum.llm.text import WHITESPACE, OtherColumns, bind, broadcast_if_small, split_words
 from quorum.sources.storage import shared_root
 
 REPEAT_WINDOW = 8
@@ -203,51 +205,59 @@ def _by_own_text(lines: DataFrame, candidates: DataFrame) -> DataFrame:
 def boilerplate(documents: DataFrame) -> DataFrame:
     """Per document with boilerplate: ``doc_id``, the hash of its text, the
     hashes of its lines to remove (``removed_lines``) and whether that leaves
-    it ``depleted``.
+    it ``depleted``. Of the depleted documents of a host that have the same least
+    line hash, the longest is ``spared``.
 
     Rows that repeat a document are summed together, which leaves shares as
     they are.
     """
     frequent = broadcast_if_small(frequent_lines(documents).checkpoint(eager=True).withColumn("frequent", F.lit(True)), BROADCAST_ROWS)
     lines = _with_lines(documents).select(*_DOC, "host", F.inline("_lines"))
-    return (
+    held = F.when(F.col("frequent"), F.col("hash"))
+    found = (
         lines.join(frequent, ["host", "hash"], "left")
         .groupBy(*_DOC)
         .agg(
             F.sum("chars").alias("_chars"),
             F.sum(F.when(F.col("frequent"), F.col("chars"))).alias("_removed"),
-            F.collect_set(F.when(F.col("frequent"), F.col("hash"))).alias("removed_lines"),
+            F.collect_set(held).alias("removed_lines"),
+            F.min(F.when(F.col("frequent"), F.struct("hash", "host"))).alias("_least"),
         )
         .filter("_removed > 0")
-        .select(
-            *_DOC, "removed_lines", (100 * F.col("_removed") > MAX_REMOVED_PERCENT * F.col("_chars")).alias("depleted")
-        )
+        .withColumn("depleted", 100 * F.col("_removed") > MAX_REMOVED_PERCENT * F.col("_chars"))
+        .checkpoint(eager=True)
+    )
+    longest = F.max_by(F.struct(*_DOC), F.struct("_chars", F.col("_text_hash"), -F.col("doc_id"))).alias("_kept")
+    spared = found.filter("depleted").groupBy("_least").agg(longest).select("_kept.*").toDF("_id", "_hash")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    return found.join(spared, same, "left").select(
+        *_DOC, "removed_lines", "depleted", F.col("_hash").isNotNull().alias("spared")
     )
 
 
 def judge(documents: DataFrame) -> DataFrame:
     """``documents`` with the columns of ``text_metrics``, ``clean_text`` (the
-    text without boilerplate lines) and ``kept``, false if the base rules fail
-    or boilerplate depletes the document.
+    text without boilerplate lines), ``kept``, false if the base rules fail or
+    boilerplate depletes the document, and ``spared``, true for one document of
+    those that are depleted by the same lines.
 
     Every row comes back once; repeated rows get equal verdicts and an empty
-    table gives an empty result.
+    table gives an empty result. Other columns may have any name; those with the
+    name of a result are replaced.
     """
-    found = boilerplate(documents)
-    judged = text_metrics(documents).withColumn("_text_hash", F.xxhash64("text"))
-    found = found.withColumnsRenamed({"doc_id": "_found_id", "_text_hash": "_found_hash"})
+    others = OtherColumns(documents, "doc_id", "text", "source")
+    found = boilerplate(others.packed).withColumnsRenamed({"doc_id": "_found_id", "_text_hash": "_found_hash"})
+    judged = text_metrics(others.packed).withColumn("_text_hash", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_found_id")) & (F.col("_text_hash") == F.col("_found_hash"))
     clean = F.expr(
         f"""if(removed_lines is null, text, array_join(filter(
             split(text, '\\n'), line -> not array_contains(removed_lines, {_LINE_HASH})), '\n'))"""
     )
-    metrics = [c for c in judged.columns if c not in ("_text_hash", "clean_text", "kept")]
-    return (
-        judged.select(*metrics, "_text_hash")
-        .join(found, same, "left")
-        .select(
-            *metrics,
-            clean.alias("clean_text"),
-            (~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False))).alias("kept"),
-        )
+    metrics = [c for c in judged.columns if c not in (*others.packed.columns, "_text_hash")]
+    return judged.join(found, same, "left").select(
+        *others.restored(*metrics, "clean_text", "kept", "spared"),
+        *metrics,
+        clean.alias("clean_text"),
+        (~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False))).alias("kept"),
+        (~F.col("base_failed") & F.coalesce("spared", F.lit(False))).alias("spared"),
     )

@@ -39,3 +39,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast of ``df`` if it has at most ``max_rows`` rows; beyond
     that the planner joins it by a shuffle."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+class OtherColumns:
+    """The columns of a table that an operator only passes on, kept together in
+    one, so that their names cannot clash with its own."""
+
+    NAME = "_others"
+
+    def __init__(self, df: DataFrame, *used: str):
+        self.columns = df.columns
+        self.used = used
+        others = [F.col(f"`{c}`") for c in df.columns if c not in used]
+        packed = F.struct(*others) if others else F.lit(None).cast("string")
+        self.packed = df.select(*used, packed.alias(self.NAME))
+
+    def restored(self, *replaced: str) -> list[Column]:
+        """The columns of the table in their order, without those ``replaced``."""
+        return [
+            F.col(c) if c in self.used else F.col(self.NAME)[c].alias(c) for c in self.columns if c not in replaced
+        ]

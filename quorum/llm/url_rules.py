@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quorum.llm.text import OtherColumns
 from quorum.operators.ordering import range_partition_checkpoint
 
 DEFAULT_VERDICT = "allow"
@@ -76,13 +77,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``rules`` has ``host``, ``path`` and ``verdict``. Of several rules that fit
     the longest wins; of equally long ones the one with the longer path. Every
-    row comes back once, repeated rows included. Columns of ``pages`` with the
-    names of the results are replaced.
+    row comes back once, repeated rows included; an empty table gives an empty
+    result. Columns of ``pages`` with the names of the results are replaced.
     """
     borders = rule_borders(rules)
     sizes = [r["size"] for r in rules.select(F.length("path").alias("size")).distinct().collect()]
-    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    urls = split_url(pages.select(*kept)).select("host", "path").distinct()
+    others = OtherColumns(pages, "url")
+    urls = split_url(pages.select("url")).select("host", "path").distinct()
     starts = F.array(*[F.lit(n) for n in sizes]).cast("array<int>")
     keyed = urls.withColumn("size", F.explode(starts)).filter("length(path) >= size")
     points = keyed.select(
@@ -110,8 +111,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.max_by("found", F.expr("if(found.rule is null, null, struct(length(found.rule), size))")).alias("found"))
         .withColumnsRenamed({"host": "_host", "path": "_path"})
     )
-    judged = split_url(pages.select(*kept))
+    judged = split_url(others.packed)
     return judged.join(found, (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path")), "left").select(
-        *kept, "host", "path", F.col("found.rule").alias("rule"),
+        *others.restored("host", "path", "rule", "verdict"), "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", F.lit(DEFAULT_VERDICT)).alias("verdict"),
     )

@@ -126,16 +126,17 @@ def _shared_keys(batches: Iterator[pa.RecordBatch], size: int, percent: int) ->
         if not keys:
             continue
         names, owner = np.concatenate(members), np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-        values, at, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        keys = np.concatenate(keys)
+        _, first, at, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
         several = times[at] > 1
-        left = np.array(owed) - np.bincount(owner[several], minlength=len(keys))
-        member = np.zeros(len(values), np.int64)
-        member[at[~several]] = names[owner[~several]]
+        left = np.array(owed) - np.bincount(owner[several], minlength=len(owed))
+        # Rows of one member stay together, which the shuffle compresses.
+        once, common = ~several, first[times > 1]
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(np.concatenate([values, names])),
-                pa.array(np.concatenate([member, names])),
-                pa.concat_arrays([pa.nulls(len(values), pa.int32()), pa.array(left, pa.int32())]),
+                pa.array(np.concatenate([keys[once], keys[common], names])),
+                pa.array(np.concatenate([names[owner[once]], np.zeros(len(common), np.int64), names])),
+                pa.concat_arrays([pa.nulls(int(once.sum()) + len(common), pa.int32()), pa.array(left, pa.int32())]),
             ],
             ["key", "member", "owed"],
         )
@@ -290,12 +291,8 @@ def near_duplicates(documents: DataFrame, size: int = 3, percent: int = 90, task
         keyed.select(F.col("node").alias("a"), first.alias("b")).filter("a != b").distinct()
     ).checkpoint(eager=True)
     sizes = linkable.select("node", "n_shingles").distinct()
-    weights = blocks.join(sizes, "node").groupBy("component").agg(F.sum("n_shingles").alias("weight"))
-    members = (
-        linkable.join(blocks.join(weights, "component"), "node")
-        .select("component", "node", "weight", "text")
-        .checkpoint(eager=True)
-    )
+    weights = blocks.join(sizes, "node").groupBy("component").agg(F.sum("n_shingles").alias("weight")).checkpoint(eager=True)
+    members = linkable.join(blocks.join(weights, "component"), "node").select("component", "node", "weight", "text")
     total = weights.filter(F.col("weight") <= task_shingles).agg(F.sum("weight")).first()[0] or 0
 
     def search(rows: DataFrame, *bucket: str) -> DataFrame:
@@ -306,8 +303,8 @@ def near_duplicates(documents: DataFrame, size: int = 3, percent: int = 90, task
     tasks = 2 * total // task_shingles + 1
     small = members.filter(F.col("weight") <= task_shingles)
     links = search(small.withColumn("bucket", F.pmod(F.xxhash64("component"), F.lit(tasks))), "bucket")
-    large = members.filter(F.col("weight") > task_shingles)
-    if not large.isEmpty():
+    if not weights.filter(F.col("weight") > task_shingles).isEmpty():
+        large = members.filter(F.col("weight") > task_shingles).checkpoint(eager=True)
         links = links.union(_search_large(large, search, task_shingles))
     groups = connected_components(links)
     named = signatures.join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))

@@ -39,8 +39,12 @@ SENTENCES = {
     "mit_grant": [
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions'
     ],
+    "mit_0_grant": [
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so'
+    ],
     "mit_keep": [
-        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"
+        f"The above copyright notice and this permission notice {also}shall be included in all copies or substantial portions of the Software"
+        for also in ("", "(including the next paragraph) ")
     ],
     "mit_as_is": [
         'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT'
@@ -101,7 +105,7 @@ RULES = [
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_names"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
     ("MIT", ["mit_grant", "mit_keep", "mit_as_is"]),
-    ("MIT-0", ["mit_grant", "mit_as_is"]),
+    ("MIT-0", ["mit_0_grant", "mit_as_is"]),
     ("ISC", ["isc_grant"]),
     ("Apache-2.0", ["apache_notice"]),
     ("MIT", ["mit_notice"]),
@@ -144,8 +148,14 @@ _TAG_LATER = r"(?i)(SPDX-License-Identifier:[ \t]*[\w.-]+)\+"
 _MARGIN = r"(?m)^[ \t]*(?://+|#+|\*+|--+)[ \t]?"
 
 
+# A BSD licence names its holder in a sentence of its own.
+_HOLDER = r"^((?:\d )?neither the )names? of .{1,200}? nor the names of (its|their|any) contributors may"
+_ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors may"
+
+
 def _normalised(sentence: Column) -> Column:
-    return F.btrim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    words = F.btrim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    return F.regexp_replace(words, _HOLDER, _ANY_HOLDER)
 
 
 def _sentences(text: Column) -> Column:

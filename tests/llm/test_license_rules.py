@@ -81,3 +81,19 @@ def test_other_licences_and_tags(spark):
     }
     got = find_licenses(spark.createDataFrame([(t,) for t in rows], "text string")).collect()
     assert {r.text: r.licenses for r in got} == rows
+
+
+def test_variants_of_one_licence(spark):
+    # Made-up holders; the sentences are those of the licences.
+    names = SENTENCES["bsd_names"][0]
+    university = names.replace("the copyright holder", "the University of Somewhere, Inc")
+    mit_0 = text_of(["mit_0_grant", "mit_as_is"])
+    x11 = text_of(["mit_grant"]).rstrip(".") + ":\n\n" + SENTENCES["mit_keep"][1] + ".\n\n" + text_of(["mit_as_is"])
+    rows = {
+        text_of(["bsd_grant", "bsd_source", "bsd_binary"]) + "\n\n3. " + university + ".": (["BSD-3-Clause"], []),
+        mit_0: (["MIT-0"], []),
+        x11: (["MIT"], []),
+        text_of(["mit_grant"]) + " Another sentence here. " + text_of(["mit_as_is"]): ([], ["mit_grant", "mit_as_is"]),
+    }
+    got = find_licenses(spark.createDataFrame([(t,) for t in rows], "text string")).collect()
+    assert {r.text: (r.licenses, r.unmatched) for r in got} == rows

@@ -4,7 +4,9 @@ A tokenizer never forms a token across a space that stands between two
 non-blank characters: the space opens a new piece or is dropped. So a text is
 cut there and each distinct piece is encoded once per worker. Plain pieces are
 cut further, into letters, punctuation and line breaks, as every byte-level
-tokenizer does, and their ids come from the tokenizer's model alone.
+tokenizer does, and their ids come from the tokenizer's model alone. A text that
+spells out one of the tokenizer's special tokens is encoded whole, as such a
+token can hold or drop spaces around it.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ class _Uncut(Exception):
 
 
 class TokenIds(dict):
-    """Encodes texts as little-endian 32-bit ids, without special tokens.
+    """Encodes texts as little-endian 32-bit ids, as the tokenizer does without
+    adding special tokens.
 
     The mapping itself is the cache, from a piece to the ids of the piece with
     its leading space.
@@ -38,7 +41,8 @@ class TokenIds(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        special = sorted(map(re.escape, {t.content for t in tokenizer.get_added_tokens_decoder().values()}))
+        self._special = re.compile("|".join(special) or "(?!)").search
         self._tokenize = tokenizer.model.tokenize
         self._bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
         normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
@@ -78,6 +82,8 @@ class TokenIds(dict):
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for a null or empty one."""
+        if text and self._special(text):
+            return self._ids(text)
         first, *rest = (text or "").split(" ")
         try:
             if rest and (not first or first[-1].isspace()):

@@ -21,7 +21,6 @@ TEXTS = [
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     whole = Tokenizer.from_file(os.path.join(FOLDER, request.param))
-    whole.encode_special_tokens = True
     return token_ids.TokenIds(os.path.join(FOLDER, request.param)), whole
 
 
@@ -40,7 +39,6 @@ def documents(spark):
 
 def ids_of(name, end):
     whole = Tokenizer.from_file(os.path.join(FOLDER, name))
-    whole.encode_special_tokens = True
     return {i * 7 % 23: [*whole.encode(t or "", add_special_tokens=False).ids, end] for i, t in enumerate(TEXTS)} | {
         None: [*whole.encode("no id", add_special_tokens=False).ids, end]
     }

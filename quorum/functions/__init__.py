@@ -4,7 +4,7 @@ Everything here returns a ``pyspark.sql.Column`` built from built-in functions,
 so it runs inside whole-stage code generation on the JVM.
 """
 
-from quorum.functions.cleaning import clean_party
+from quorum.functions.cleaning import clean_party, utc_date
 from quorum.functions.noise import standard_normal, uniform
 from quorum.functions.vectors import (
     array_literal,
@@ -22,5 +22,6 @@ __all__ = [
     "l2_norm",
     "standard_normal",
     "uniform",
+    "utc_date",
     "vector_step",
 ]

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quorum.functions import utc_date
+
 from quorum.operators.ordering import running_sum
 
 
@@ -96,3 +98,39 @@ def last_values(running: DataFrame, starts: DataFrame) -> DataFrame:
 def add_columns(events: DataFrame, left: str = "seq", right: str = "delta", out: str = "total") -> DataFrame:
     """Row-wise sum of two integer columns, for every row (copies included)."""
     return events.select("event_id", (F.col(left) + F.col(right)).cast("bigint").alias(out))
+
+
+def daily_close(events: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per counter and UTC day with events: their number and ``change``, the
+    ``closing`` value of the day, the value ``known`` by its end, and by how
+    much events that arrived later ``restated`` it.
+
+    An event is part of the closing value from the day it happened on, and is
+    known from the later of that day and the day it arrived. Both are summed
+    per day first, so a counter's running totals go over days, not events, and
+    the events of a hot counter are summed by all tasks.
+    """
+    distinct = events.select("event_id", "counter_id", "delta", "event_time", "arrival_time").distinct()
+    happened = utc_date("event_time")
+    delta = F.coalesce("delta", F.lit(0))
+    dated = distinct.select("counter_id", delta.alias("delta"), happened.alias("day"), utc_date("arrival_time").alias("arrived"))
+    moves = dated.select(
+        "counter_id",
+        F.expr(
+            """inline(array(
+                struct(day, 1L as events, delta as change, 0L as known),
+                struct(greatest(day, arrived) as day, 0L as events, 0L as change, delta as known)))"""
+        ),
+    )
+    days = moves.groupBy("counter_id", "day").agg(*[F.sum(c).alias(c) for c in ("events", "change", "known")])
+    so_far = "sum({}) over (partition by counter_id order by day)"
+    running = days.withColumns({"closing": F.expr(so_far.format("change")), "known": F.expr(so_far.format("known"))})
+    start = F.coalesce("initial", F.lit(0))
+    return (
+        running.filter("events > 0")
+        .join(starts.select("counter_id", "initial"), "counter_id", "left")
+        .select(
+            "counter_id", "day", "events", "change", (start + F.col("closing")).alias("closing"),
+            (start + F.col("known")).alias("known"), (F.col("closing") - F.col("known")).alias("restated"),
+        )
+    )

@@ -138,6 +138,107 @@ class PartyStats:
     xty: np.ndarray
 
 
+def party_moments(valid: DataFrame, label: str | None = None) -> DataFrame:
+    """``(party_id, feature_dim, i, j, value, n)``: the elements of each
+    party's ``XᵀX`` and, at ``j = feature_dim``, of its ``Xᵀy``.
+
+    Each task multiplies its samples as NumPy blocks and sends one partial
+    matrix per party, which Spark adds up element by element.
+    """
+
+    def partial_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[str, list] = {}
+        for frame in frames:
+            for at in range(0, len(frame), _ROWS_AT_ONCE):
+                for party, part in frame.iloc[at : at + _ROWS_AT_ONCE].groupby("party_id"):
+                    x = np.stack(part["features"].to_list())
+                    total = sums.setdefault(party, [0, np.zeros((x.shape[1], x.shape[1] + 1))])
+                    total[0] += len(x)
+                    total[1] += x.T @ np.column_stack([x, part["y"]])
+        for party, (n, total) in sums.items():
+            d = len(total)
+            yield pd.DataFrame({"party_id": party, "feature_dim": d, "i": np.arange(d), "n": n, "row": list(total)})
+
+    y = F.lit(0.0) if label is None else F.col(label)
+    parts = valid.select("party_id", "features", y.alias("y")).mapInPandas(
+        partial_sums, "party_id string, feature_dim int, i int, n bigint, row array<double>"
+    )
+    return (
+        parts.select("party_id", "feature_dim", "i", "n", F.posexplode("row").alias("j", "value"))
+        .groupBy("party_id", "feature_dim", "i", "j")
+        .agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
+    )
+
+
+def solve_least_squares(gram: np.ndarray, target: np.ndarray, n: int) -> np.ndarray | None:
+    """The weights that ``XᵀX`` and ``Xᵀy`` of ``n`` samples determine, or
+    None if there are not more samples than weights or not one solution only."""
+    scale = np.sqrt(np.diag(gram))
+    if n <= len(gram) or not (scale > 0).all():
+        return None
+    # With every feature scaled to length 1, the least eigenvalue shows dependent ones.
+    scaled = gram / np.outer(scale, scale)
+    if np.linalg.eigvalsh(scaled)[0] <= 1e-12 * len(gram):
+        return None
+    return np.linalg.solve(scaled, target / scale) / scale
+
+
+def holdout_weights(labeled: DataFrame) -> DataFrame:
+    """Per party ``samples`` and ``other_samples``, the least-squares weights
+    fitted on the samples of all other parties with the same ``feature_dim``
+    (``weights_others``) and on those of all of them (``weights_all``); null
+    where the samples do not determine them.
+
+    The samples are read once: a party is left out by taking its sums from
+    those of its group.
+    """
+    moments = party_moments(labeled, "label")
+    together = "sum({}) over (partition by feature_dim, i, j)"
+    both = moments.withColumns({"group_value": F.expr(together.format("value")), "group_n": F.expr(together.format("n"))})
+    rows = both.groupBy("party_id", "feature_dim").agg(
+        F.max("n").alias("samples"),
+        F.max("group_n").alias("group_n"),
+        F.sort_array(F.collect_list(F.struct("i", "j", "value", "group_value"))).alias("_m"),
+    )
+
+    def solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            out = []
+            for r in frame.itertuples():
+                own, group = (np.array(m).reshape(r.feature_dim, -1) for m in (r.own, r.together))
+                others = group - own
+                left = r.group_n - r.samples
+                fits = [solve_least_squares(m[:, :-1], m[:, -1], n) for m, n in ((others, left), (group, r.group_n))]
+                out.append((r.party_id, r.feature_dim, r.samples, left, *fits))
+            yield pd.DataFrame(out, columns=names)
+
+    names = ["party_id", "feature_dim", "samples", "other_samples", "weights_others", "weights_all"]
+    return rows.select(
+        "party_id", "feature_dim", "samples", "group_n", F.col("_m.value").alias("own"), F.col("_m.group_value").alias("together")
+    ).mapInPandas(
+        solve,
+        "party_id string, feature_dim int, samples bigint, other_samples bigint, "
+        "weights_others array<double>, weights_all array<double>",
+    )
+
+
+def holdout_errors(labeled: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per party the mean of ``(x·w − label)²`` over its own samples under both
+    of its weights; null where there are none."""
+
+    def squared_error(w: str) -> Column:
+        return F.expr(f"pow(aggregate(zip_with(features, {w}, (x, w) -> x * w), 0D, (a, v) -> a + v) - label, 2)")
+
+    errors = labeled.select("party_id", "features", "label").join(F.broadcast(weights), "party_id")
+    return errors.groupBy("party_id", "feature_dim", "samples", "other_samples").agg(
+        F.avg(squared_error("weights_others")).alias("mse_others"), F.avg(squared_error("weights_all")).alias("mse_all")
+    )
+
+
+# Vectors of more elements are multiplied by the tasks in blocks.
+_MAX_COLUMN_DIM = 32
+
+
 def party_statistics(valid: DataFrame, dim: int, label: str | None = None) -> list[PartyStats]:
     """One aggregation pass: ``N``, the upper triangle of ``XᵀX`` and ``Xᵀy``
     per party, for vectors of up to ``dim`` elements.
@@ -146,6 +247,14 @@ def party_statistics(valid: DataFrame, dim: int, label: str | None = None) -> li
     each party's matrices are cut to its own length. Only
     ``parties × O(dim²)`` numbers reach the driver.
     """
+    if dim > _MAX_COLUMN_DIM:
+        stats = []
+        for (party, d), m in party_moments(valid, label).toPandas().groupby(["party_id", "feature_dim"]):
+            matrix = np.zeros((d, d + 1))
+            matrix[m["i"], m["j"]] = m["value"]
+            stats.append(PartyStats(party, int(m["n"].iloc[0]), matrix[:, :-1], matrix[:, -1]))
+        return stats
+
     x = F.col("features")
 
     def el(i: int) -> Column:

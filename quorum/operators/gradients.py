@@ -208,3 +208,72 @@ def combine_weighted(reports: DataFrame) -> list[float]:
     if any(r["n"] == 0 for r in rows):
         raise ValueError("total sample weight is zero")
     return [r["wsum"] / r["n"] for r in rows]
+
+
+def participation(reports: DataFrame) -> DataFrame:
+    """Per job and party with any report: its ``joined_rounds``,
+    ``missed_rounds`` and ``late_reports``, its ``sample_share``, and the
+    ``agreement`` of its gradients with the others'.
+
+    A report is usable if its gradient has no null and its sample count is
+    positive. It is late if a usable report of a later round came before it.
+    Agreement is the mean cosine between a report and the weighted mean of the
+    other parties' reports of its round. That mean comes from running sums over
+    the parties before and after it, so reports are never compared in pairs.
+    """
+    good = "gradient is not null and not exists(gradient, g -> g is null) and num_samples > 0"
+    distinct = distinct_reports(reports).withColumn("usable", F.coalesce(F.expr(good), F.lit(False)))
+    usable = distinct.filter("usable")
+    rounds = usable.groupBy(*ROUND).agg(F.min("submitted_at").alias("first_at"), F.sum("num_samples").alias("round_samples"))
+    later = Window.partitionBy("job_id").orderBy(F.desc("round")).rowsBetween(Window.unboundedPreceding, -1)
+    job = Window.partitionBy("job_id")
+    rounds = rounds.withColumns(
+        {
+            "later_at": F.min("first_at").over(later),
+            "job_rounds": F.count(F.lit(1)).over(job),
+            "job_samples": F.sum("round_samples").over(job),
+        }
+    )
+    counted = (
+        distinct.join(rounds, ROUND, "left")
+        .groupBy("job_id", "party_id")
+        .agg(
+            F.count_distinct(F.when(F.col("usable"), F.col("round"))).alias("joined_rounds"),
+            F.count(F.when(F.col("usable") & (F.col("submitted_at") > F.col("later_at")), 1)).alias("late_reports"),
+            F.sum(F.when(F.col("usable"), F.col("num_samples"))).alias("samples"),
+        )
+    )
+    jobs = rounds.select("job_id", "job_rounds", "job_samples").distinct()
+    total = F.coalesce("job_rounds", F.lit(0))
+    return (
+        counted.join(jobs, "job_id", "left")
+        .join(_agreement(usable), ["job_id", "party_id"], "left")
+        .select(
+            "job_id", "party_id", "joined_rounds", (total - F.col("joined_rounds")).alias("missed_rounds"), "late_reports",
+            (F.when(F.col("job_samples") > 0, F.coalesce("samples", F.lit(0))) / F.col("job_samples")).alias("sample_share"),
+            "agreement",
+        )
+    )
+
+
+def _agreement(usable: DataFrame) -> DataFrame:
+    """``(job_id, party_id, agreement)`` for parties with a report that can be
+    compared with the others of its round."""
+    place = [*ROUND, "position"]
+    elements = _elements(usable, "report_id", "party_id", "num_samples")
+    own = elements.groupBy(*place, "party_id").agg(F.sum(F.col("num_samples") * F.col("g")).alias("own"))
+    # The sums of the parties before and after one leave no rounding error of its own behind.
+    sides = [
+        F.coalesce(F.sum("own").over(Window.partitionBy(*place).orderBy(o).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+        for o in (F.asc("party_id"), F.desc("party_id"))
+    ]
+    others = own.select(*place, "party_id", (sides[0] + sides[1]).alias("others"))
+    squares = [F.sqrt(F.sum(F.col(c) * F.col(c))) for c in ("g", "others")]
+    cosine = F.sum(F.col("g") * F.col("others")) / F.nullif(squares[0] * squares[1], F.lit(0.0))
+    return (
+        elements.join(others, [*place, "party_id"])
+        .groupBy("job_id", "party_id", "report_id")
+        .agg(cosine.alias("cosine"))
+        .groupBy("job_id", "party_id")
+        .agg(F.avg("cosine").alias("agreement"))
+    )

@@ -105,3 +105,20 @@ def predict_index_weights(samples: DataFrame) -> DataFrame:
     return distinct_samples(samples.select("sample_id", "party_id", "features")).select(
         "sample_id", "party_id", index_weighted_sum("features").alias("prediction")
     )
+
+
+def run_participants(runs: DataFrame, registry: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per training run and party whose ``feature_dim`` is the run's ``dim``:
+    settings of both, the party's valid ``samples`` and its ``share`` of the
+    run's, null if the run has none."""
+    counts = valid_samples(samples, registry).groupBy("party_id").agg(F.count(F.lit(1)).alias("samples"))
+    parties = registry.join(small_side(counts), "party_id", "left").na.fill(0, ["samples"])
+    totals = parties.groupBy(F.col("feature_dim").alias("dim")).agg(F.sum("samples").alias("total"))
+    return (
+        parties.join(small_side(runs), parties["feature_dim"] == runs["dim"])
+        .join(small_side(totals), "dim")
+        .select(
+            "run_id", "party_id", "num_rounds", "threshold", "initial_weights", "joined_at", "tags", "settings", "samples",
+            F.when(F.col("total") > 0, F.col("samples") / F.col("total")).alias("share"),
+        )
+    )

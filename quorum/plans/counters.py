@@ -87,3 +87,25 @@ SELECT e.event_id, e.counter_id,
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS value
 FROM e LEFT JOIN counter_starts st ON e.counter_id = st.counter_id
 """
+
+
+COUNTER_DAILY_CLOSE_SQL = """
+WITH e AS (
+    SELECT DISTINCT event_id, counter_id, coalesce(delta, 0) AS delta, event_time::DATE AS day,
+           greatest(event_time::DATE, arrival_time::DATE) AS known_day FROM counter_events),
+days AS (SELECT counter_id, day, count(*) AS events, sum(delta) AS change FROM e GROUP BY ALL),
+closed AS (
+    SELECT d.counter_id, d.day, d.events, d.change, sum(e.delta) AS total,
+           coalesce(sum(e.delta) FILTER (e.known_day <= d.day), 0) AS known
+    FROM days d JOIN e ON e.counter_id = d.counter_id AND e.day <= d.day GROUP BY ALL)
+SELECT c.counter_id, c.day, c.events::BIGINT AS events, c.change::BIGINT AS change,
+       (coalesce(s.initial, 0) + c.total)::BIGINT AS closing, (coalesce(s.initial, 0) + c.known)::BIGINT AS known,
+       (c.total - c.known)::BIGINT AS restated
+FROM closed c LEFT JOIN counter_starts s USING (counter_id)
+"""
+
+
+def counter_daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every counter's value at the end of each day with events, and how much
+    of it was not known yet."""
+    return counters.daily_close(_events(spark, tables_dir), read_table(spark, tables_dir, "counter_starts"))

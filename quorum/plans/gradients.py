@@ -147,3 +147,8 @@ def report_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.filter(F.col("reason").isNotNull()).select(
         "report_id", "job_id", "round", "party_id", "copies", "reason"
     )
+
+
+def training_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each party took part in every training job."""
+    return gradients.participation(read_table(spark, tables_dir, "gradient_reports"))

@@ -344,6 +344,19 @@ def train_wide(
     return spark.read.parquet(f"{path}/round={rounds}")
 
 
+def party_holdout_eval(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well a model fitted without a party predicts that party's labels,
+    beside one fitted with it; the weights are written as a table."""
+    out = JobOutputs(out_dir or new_run_dir(spark, "party_holdout"))
+    labeled = samples.valid_samples(
+        read_table(spark, tables_dir, "party_samples"), read_table(spark, tables_dir, "party_registry"), require_label=True
+    )
+    _write(labeled.select("party_id", "features", "label"), out.add("labeled_samples"))
+    labeled = spark.read.parquet(out.tables["labeled_samples"])
+    _write(federated.holdout_weights(labeled), out.add("weights"))
+    return federated.holdout_errors(labeled, spark.read.parquet(out.tables["weights"]))
+
+
 def federated_train_labeled(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the labels and write the weights as a model table."""
     out = JobOutputs(out_dir or new_run_dir(spark, "labeled_model"))

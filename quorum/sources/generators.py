@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType, MapType, StructType
 
 
 def range_rows(spark: SparkSession, n: int, id_type: DataType = LongType()) -> DataFrame:
@@ -114,6 +114,37 @@ def from_pandas(spark: SparkSession, frame: pd.DataFrame, schema: StructType | s
     return spark.createDataFrame(frame, schema)
 
 
-def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
-    """An Arrow table as a table."""
-    return spark.createDataFrame(table)
+def from_typed_pandas(spark: SparkSession, frame: pd.DataFrame, schema: StructType) -> DataFrame:
+    """A pandas frame as a table of ``schema``, without what pandas has made of
+    missing values: not-a-number marks are null again, and whole numbers that
+    became floats are whole.
+
+    Raises ValueError for a number that is not whole, or too large for a float
+    to have kept exactly, in a column of whole numbers.
+    """
+    columns = [[_plain(v, field.dataType, field.name) for v in frame[field.name]] for field in schema.fields]
+    return spark.createDataFrame(list(zip(*columns)), schema)
+
+
+def _plain(value, kind: DataType, name: str):
+    """A value of a frame as the Python value of a Spark type."""
+    if isinstance(value, np.ndarray | list | tuple) and isinstance(kind, ArrayType):
+        return [_plain(v, kind.elementType, name) for v in value]
+    if isinstance(value, dict | list) and isinstance(kind, MapType):
+        return {k: _plain(v, kind.valueType, name) for k, v in dict(value).items()}
+    if isinstance(value, dict) and isinstance(kind, StructType):
+        return tuple(_plain(value.get(f.name), f.dataType, f"{name}.{f.name}") for f in kind.fields)
+    if pd.isna(value):
+        return None
+    if isinstance(kind, IntegralType):
+        if isinstance(value, float | np.floating) and (abs(value) > 2**53 or value != int(value)):
+            raise ValueError(f"{name} has {value!r}, which is no exact whole number")
+        return int(value)
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    return value.item() if isinstance(value, np.generic) else value
+
+
+def from_arrow(spark: SparkSession, table: pa.Table, schema: StructType | None = None) -> DataFrame:
+    """An Arrow table as a table, of ``schema`` if one is given."""
+    return spark.createDataFrame(table, schema)

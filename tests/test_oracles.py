@@ -11,6 +11,7 @@ CASES = [
     (counters.counter_values, counters.COUNTER_VALUES_SQL),
     (counters.row_add, counters.ROW_ADD_SQL),
     (counters.running_counters, counters.COUNTER_RUNNING_SQL),
+    (counters.counter_daily_close, counters.COUNTER_DAILY_CLOSE_SQL),
     (jobs.counter_job, counters.COUNTER_RUNNING_SQL),
     (gradients.weighted_gradient_mean, gradients.WEIGHTED_GRADIENT_MEAN_SQL),
     (gradients.simple_gradient_mean, gradients.SIMPLE_GRADIENT_MEAN_SQL),

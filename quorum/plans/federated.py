@@ -192,7 +192,8 @@ def _run_configs(spark: SparkSession, tables_dir: str) -> list:
 
 
 def train_all_runs(spark: SparkSession, tables_dir: str) -> list[tuple[object, federated.TrainResult]]:
-    """Every configured run, from one statistics pass over the samples."""
+    """Every configured run, from one statistics pass over the samples. A run
+    of a length that no valid sample has is left out."""
     runs = _run_configs(spark, tables_dir)
     if not runs:
         return []
@@ -203,6 +204,8 @@ def train_all_runs(spark: SparkSession, tables_dir: str) -> list[tuple[object, f
     for r in runs:
         dim = int(r["dim"])
         stats = [s for s in by_party.values() if s.xtx.shape[0] == dim]
+        if not stats:
+            continue
         start = r["initial_weights"] if r["initial_weights"] is not None else np.zeros(dim)
         res = federated.train(
             stats,

@@ -282,7 +282,8 @@ def latest_score_snapshot(spark: SparkSession, tables_dir: str, snapshot_dir: st
 # ------------------------------------------------------------ configured training runs
 def run_training_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> JobOutputs:
     """Train every configured run; write per-run sample quarantines, the
-    weights after every kept round, and the final weights."""
+    weights after every kept round, the final weights, and the runs that have no
+    sample to train on."""
     out = JobOutputs(out_dir or new_run_dir(spark, "training_runs"))
     runs = read_table(spark, tables_dir, "training_runs").select("run_id", "dim")
     classified = samples.classify_samples(
@@ -302,6 +303,7 @@ def run_training_runs(spark: SparkSession, tables_dir: str, out_dir: str | None
     _write_all(
         [
             (misfits, out.add("quarantine")),
+            (runs.filter(~F.col("run_id").isin([r["run_id"] for r, _ in trained])), out.add("untrained_runs")),
             (
                 spark.createDataFrame(
                     history, "run_id bigint, round int, weights array<double>, weight_norm double, delta_norm double"

@@ -7,6 +7,7 @@ Paths may be folders, globs or object-store / HDFS URIs.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,15 +72,32 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def scan_binary_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """``read_binary_files`` without the files that hold nothing."""
+    return _binary_rows(_binary_source(spark, root, glob), root)
+
+
+def _binary_source(spark: SparkSession, root: str, glob: str | None) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return (reader.option("pathGlobFilter", glob) if glob else reader).load(root)
+
+
+def _binary_rows(source: DataFrame, root: str) -> DataFrame:
+    return source.select(_relative(F.col("path"), root).alias("path"), F.col("length").cast("bigint"), "content")
+
+
 def read_binary_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """One row per file under ``root``: relative ``path``, ``length`` in bytes
-    and the exact ``content``. Spark's file scans skip zero-byte files, so
-    those have no row."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root)
-    return df.select(_relative(F.col("path"), root).alias("path"), F.col("length").cast("bigint"), "content")
+    and the exact ``content``.
+
+    Spark lists files of zero bytes but does not scan them, so their rows come
+    from the list.
+    """
+    source = _binary_source(spark, root, glob)
+    rows = _binary_rows(source, root)
+    listed = spark.createDataFrame([(unquote(f),) for f in source.inputFiles()], "path string")
+    empty = listed.select(_relative(F.col("path"), root).alias("path")).join(rows.select("path"), "path", "left_anti")
+    return rows.union(empty.select("path", F.lit(0).cast("bigint"), F.lit(b"")))
 
 
 def read_images(spark: SparkSession, root: str) -> DataFrame:

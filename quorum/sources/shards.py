@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from quorum.sources.files import read_binary_files
+from quorum.sources.files import scan_binary_files
 
 TFRECORD_SCHEMA = "path string, record_index bigint, record binary"
 EXAMPLE_FEATURE = "struct<bytes_list: array<binary>, float_list: array<float>, int64_list: array<bigint>>"
@@ -138,7 +138,7 @@ def read_tfrecords(spark: SparkSession, root: str, glob: str = "*.tfrecord*") ->
                 recs = split_tfrecords(bytes(content))
                 yield pd.DataFrame({"path": path, "record_index": range(len(recs)), "record": recs})
 
-    return read_binary_files(spark, root, glob).select("path", "content").mapInPandas(run, TFRECORD_SCHEMA)
+    return scan_binary_files(spark, root, glob).select("path", "content").mapInPandas(run, TFRECORD_SCHEMA)
 
 
 def read_tf_examples(spark: SparkSession, root: str, glob: str = "*.tfrecord*") -> DataFrame:
@@ -185,4 +185,4 @@ def read_webdataset(spark: SparkSession, root: str, glob: str = "*.tar") -> Data
                         members[-1][ext] = tar.extractfile(m).read()
                 yield pd.DataFrame({"path": path, "key": keys, "members": members})
 
-    return read_binary_files(spark, root, glob).select("path", "content").mapInPandas(run, WEBDATASET_SCHEMA)
+    return scan_binary_files(spark, root, glob).select("path", "content").mapInPandas(run, WEBDATASET_SCHEMA)

@@ -149,3 +149,16 @@ def test_participants_add_up(spark, medium):
     assert {(r.run_id, r.party_id): r.samples for r in got} == expected and len(got) == len(expected)
     for run in {r.run_id for r in got}:
         assert sum(r.share for r in got if r.run_id == run) == pytest.approx(1)
+
+
+def test_a_run_without_samples_stops_no_other(spark, small, tmp_path):
+    d = tmp_path / "tables"
+    for name in ("party_registry", "party_samples"):
+        read_table(spark, small, name).write.parquet(f"{d}/{name}.parquet")
+    runs = read_table(spark, small, "training_runs")
+    lone = spark.createDataFrame([(999, 77, 2, 0.1, None, None, None, 0.0)], runs.schema)
+    runs.union(lone).write.parquet(f"{d}/training_runs.parquet")
+    out = jobs.run_training_runs(spark, str(d), str(tmp_path / "out"))
+    trained = {r.run_id for r in spark.read.parquet(out.tables["final_weights"]).collect()}
+    assert trained == {r.run_id for r in runs.collect()}
+    assert [tuple(r) for r in spark.read.parquet(out.tables["untrained_runs"]).collect()] == [(999, 77)]

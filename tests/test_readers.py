@@ -65,10 +65,8 @@ def test_text_lines(spark, tmp_path):
         joined = "\n".join(line for _, line in sorted(lines))
         assert joined == bodies[rel].replace("\r", "").removesuffix("\n")
     binary = {r["path"]: r for r in files.read_binary_files(spark, str(tmp_path / "t")).collect()}
-    assert set(binary) == {rel for rel, body in bodies.items() if body}
+    assert set(binary) == set(bodies)
     for rel, body in bodies.items():
-        if not body:
-            continue
         assert bytes(binary[rel]["content"]).decode("utf-8") == body
         assert binary[rel]["length"] == len(body.encode("utf-8"))
 
@@ -163,3 +161,12 @@ def test_generated_tables(spark):
 
     row = generators.from_items(spark, reg, TABLE_SCHEMAS["party_registry"]).first().asDict(recursive=True)
     assert row == reg[0]
+
+
+def test_empty_files_have_rows(spark, tmp_path):
+    (tmp_path / "in out" / "a").mkdir(parents=True)
+    for name, data in {"a/empty ü.bin": b"", "a/full %20.bin": b"\0\r\n", "none.txt": b""}.items():
+        (tmp_path / "in out" / name).write_bytes(data)
+    got = {r.path: (r.length, bytes(r.content)) for r in files.read_binary_files(spark, str(tmp_path / "in out")).collect()}
+    assert got == {"a/empty ü.bin": (0, b""), "a/full %20.bin": (3, b"\0\r\n"), "none.txt": (0, b"")}
+    assert files.read_binary_files(spark, str(tmp_path / "in out"), "*.txt").count() == 1

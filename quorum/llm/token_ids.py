@@ -41,8 +41,7 @@ class TokenIds(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = tokenizer = Tokenizer.from_file(path)
-        special = sorted(map(re.escape, {t.content for t in tokenizer.get_added_tokens_decoder().values()}))
-        self._special = re.compile("|".join(special) or "(?!)").search
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._tokenize = tokenizer.model.tokenize
         self._bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
         normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
@@ -82,7 +81,7 @@ class TokenIds(dict):
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for a null or empty one."""
-        if text and self._special(text):
+        if text and any(token in text for token in self._special):
             return self._ids(text)
         first, *rest = (text or "").split(" ")
         try:

@@ -264,12 +264,12 @@ def merge_into_snapshot(spark: SparkSession, snapshot_dir: str, records: DataFra
     half-way is done again in full, and records merged twice count once.
     """
     table = VersionedTable(spark, f"{snapshot_dir}/snapshot", SNAPSHOT_SCHEMA)
-    version = table.last_commit()[0] + 1
+    version = table.last_version() + 1
     seen_schema = "party string, name string, record_id bigint, version bigint"
     seen = read_written(spark, f"{snapshot_dir}/seen", seen_schema).filter(F.col("version") < version)
     merged, new_ids = snapshots.merge_records(table.latest(), seen.drop("version"), records)
     _write(new_ids, f"{snapshot_dir}/seen/version={version}")
-    table.replace(merged, version)
+    table.replace(merged, snapshots.KEY, version)
     return table.latest()
 
 

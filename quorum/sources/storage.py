@@ -7,9 +7,11 @@ fresh folder of its own.
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
 
+import pyarrow.fs as pafs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,12 +35,27 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def file_system(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path or URI, for use inside tasks, and the path within it."""
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    if "://" not in path:
+        return pafs.LocalFileSystem(), path
+    return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
+def open_to_read(path: str) -> io.BufferedReader:
+    """A file that a task can read from any position."""
+    fs, name = file_system(path)
+    return io.BufferedReader(fs.open_input_file(name), 1 << 20)
+
+
+def read_written(spark: SparkSession, path: str, schema: str, **options: bool) -> DataFrame:
     """The Parquet files that jobs have written to ``path``; no rows if the
     path does not exist yet. Any other failure is raised: taking an unreadable
     table for an empty one would overwrite or repeat what it holds."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**options).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -27,10 +27,13 @@ def distinct_event_stream(spark: SparkSession, source: str, max_files_per_trigge
     return events.dropDuplicates(["event_id"])
 
 
-def _updated_totals(new: DataFrame, totals: DataFrame, starts: DataFrame) -> DataFrame:
-    """Totals of the counters with ``new`` events: what is stored, or else the
-    start value, plus their deltas."""
-    sums = new.groupBy("counter_id").agg(F.sum("delta").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+def _sums(events: DataFrame) -> DataFrame:
+    return events.groupBy("counter_id").agg(F.sum("delta").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+
+
+def _updated_totals(sums: DataFrame, totals: DataFrame, starts: DataFrame) -> DataFrame:
+    """Totals of the counters in ``sums``: what is stored, or else the start
+    value, plus the sums of their new deltas."""
     stored = totals.select("counter_id", F.col("value").alias("_value"), F.col("events").alias("_events"))
     first = starts.select("counter_id", F.col("initial").alias("_initial"))
     value = F.coalesce("_value", "_initial", F.lit(0)) + F.coalesce("_sum", F.lit(0))
@@ -48,7 +51,7 @@ def start_counter_totals(
     table = VersionedTable(spark, f"{state_dir}/totals", TOTALS_SCHEMA)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        table.upsert(_updated_totals(batch, table.latest(), starts), ["counter_id"], epoch)
+        table.upsert(_sums(batch), ["counter_id"], epoch, lambda sums, stored: _updated_totals(sums, stored, starts))
 
     events = distinct_event_stream(spark, source, max_files_per_trigger)
     return publish_batches(events, f"{state_dir}/checkpoint", publish)
@@ -73,19 +76,21 @@ def start_running_counters(
     table = VersionedTable(spark, f"{state_dir}/totals", TOTALS_SCHEMA)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        if epoch <= table.last_commit()[0]:
-            return
-        new, totals = batch.persist(), table.latest()
-        stored = totals.select("counter_id", F.col("value").alias("_value"))
-        before = starts.join(stored, "counter_id", "full_outer").select(
-            "counter_id", F.coalesce("_value", "initial").alias("initial")
-        )
-        order = ["arrival_time", "seq", "event_id"]
-        values = running_sum(new, "counter_id", order, "delta", "value", start=before)
-        values.select("event_id", "counter_id", "value").write.mode("overwrite").parquet(
-            f"{state_dir}/running/epoch={epoch}"
-        )
-        table.upsert(_updated_totals(new, totals, starts), ["counter_id"], epoch)
+        new = batch.persist()
+
+        def merge(sums: DataFrame, totals: DataFrame) -> DataFrame:
+            stored = totals.select("counter_id", F.col("value").alias("_value"))
+            before = starts.join(stored, "counter_id", "full_outer").select(
+                "counter_id", F.coalesce("_value", "initial").alias("initial")
+            )
+            order = ["arrival_time", "seq", "event_id"]
+            values = running_sum(new, "counter_id", order, "delta", "value", start=before)
+            values.select("event_id", "counter_id", "value").write.mode("overwrite").parquet(
+                f"{state_dir}/running/epoch={epoch}"
+            )
+            return _updated_totals(sums, totals, starts)
+
+        table.upsert(_sums(new), ["counter_id"], epoch, merge)
         new.unpersist()
 
     events = distinct_event_stream(spark, source, max_files_per_trigger)
@@ -94,7 +99,7 @@ def start_running_counters(
 
 def last_running_epoch(spark: SparkSession, state_dir: str) -> int:
     """The last batch whose values are published; -1 before any."""
-    return VersionedTable(spark, f"{state_dir}/totals", TOTALS_SCHEMA).last_commit()[0]
+    return VersionedTable(spark, f"{state_dir}/totals", TOTALS_SCHEMA).last_version()
 
 
 def running_counters(spark: SparkSession, state_dir: str) -> DataFrame:

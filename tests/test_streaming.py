@@ -139,13 +139,56 @@ def test_batch_ingest_twice_adds_nothing(spark, data, tmp_path):
     assert ingest.committed(spark, target, "quarantine").count() > 0
 
 
-def test_upserts_keep_two_copies(spark, data, tmp_path):
-    source, land_rest = staged(tmp_path, data, "score_records", "record_id", parts=5)
-    land_rest()
-    state = str(tmp_path / "state")
-    run_to_completion(sscores.start_score_stats(spark, source, state, max_files_per_trigger=1))
-    assert sorted(os.listdir(f"{state}/stats")) == ["commits", "copy-0", "copy-1", "updates"]
-    assert_same_rows(spark_rows(sscores.score_stats(spark, state)), spark_rows(scores.party_score_stats(spark, data)))
+def data_files(table):
+    return {f for f in table.latest().inputFiles()}
+
+
+def test_upserts_rewrite_only_the_buckets_they_touch(spark, tmp_path):
+    schema = "k string, v bigint"
+    table = VersionedTable(spark, str(tmp_path / "t"), schema)
+    table.upsert(spark.range(200).selectExpr("cast(id as string) k", "id v"), ["k"], 0)
+    before, reader = data_files(table), table.latest()
+    table.upsert(spark.createDataFrame([("7", -7), (None, 1)], schema), ["k"], 1)
+    assert len(before) == 8
+    assert 6 <= len(before & data_files(table)) < 8
+    table.upsert(spark.createDataFrame([(None, 2)], schema), ["k"], 2)
+    table.upsert(spark.createDataFrame([("7", 0)], schema), ["k"], 2)  # committed before: ignored
+    want = {str(i): i for i in range(200)} | {"7": -7, None: 2}
+    assert {r.k: r.v for r in table.latest().collect()} == want
+    assert table.latest().count() == 201
+    # A query that began two commits ago still finds its files.
+    assert {r.k: r.v for r in reader.collect()} == {str(i): i for i in range(200)}
+
+
+def test_replaced_files_go_and_full_buckets_split(spark, tmp_path):
+    schema = "k bigint, v bigint"
+    table = VersionedTable(spark, str(tmp_path / "t"), schema, rows_per_bucket=10, keep_seconds=0)
+    for version in range(4):
+        table.upsert(spark.range(60 * version, 60 * version + 90).selectExpr("id k", f"{version} v"), ["k"], version)
+        assert len(os.listdir(tmp_path / "t" / "commits")) <= 2
+    want = {k: min(k // 60, 3) for k in range(270)}
+    assert {r.k: r.v for r in table.latest().collect()} == want
+    assert len(data_files(table)) == 32
+    stored = {str(p) for p in (tmp_path / "t" / "data").rglob("*.parquet")}
+    assert stored == {f.removeprefix("file://") for f in data_files(table)}
+
+
+def test_a_stopped_upsert_changes_nothing(spark, tmp_path):
+    schema = "k string, v bigint"
+    table = VersionedTable(spark, str(tmp_path / "t"), schema)
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], schema), ["k"], 0)
+
+    def stop(changes, stored):
+        return changes.withColumn("v", F.raise_error(F.lit("stopped for this test")).cast("bigint"))
+
+    with pytest.raises(Exception, match="stopped for this test"):
+        table.upsert(spark.createDataFrame([("a", 9)], schema), ["k"], 1, stop)
+    again = VersionedTable(spark, str(tmp_path / "t"), schema)
+    assert sorted(map(tuple, again.latest().collect())) == [("a", 1), ("b", 2)]
+    again.upsert(spark.createDataFrame([("a", 9)], schema), ["k"], 1)
+    assert sorted(map(tuple, again.latest().collect())) == [("a", 9), ("b", 2)]
+    with pytest.raises(ValueError, match="keyed by"):
+        again.upsert(spark.createDataFrame([("a", 9)], schema), ["v"], 2)
 
 
 def test_an_event_weeks_late_still_counts(spark, tmp_path):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quorum.functions import clean_party
 from quorum.operators import landing, scores
 from quorum.sources import generators, read_table, stored_schema
+from quorum.sources.shards import recover_tf_examples
 
 
 def _type_of(spark: SparkSession, tables_dir: str, table: str, column: str):
@@ -93,3 +94,19 @@ def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     delivery): path, line number, raw text and the reason it was rejected."""
     parsed = landing.parse_landing_files(read_table(spark, tables_dir, "landing_files"))
     return landing.bad_rows(parsed)
+
+
+def recover_samples(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
+    """The intact training samples of TFRecord files that were damaged on the way.
+    Damaged records go to ``quarantine`` with their byte position in the file."""
+    features = recover_tf_examples(spark, root, quarantine).select("features")
+
+    def first(name: str, kind: str) -> F.Column:
+        return F.get(F.col("features")[name][kind], F.lit(0))
+
+    return features.select(
+        first("sample_id", "int64_list").alias("sample_id"),
+        F.decode(first("party_id", "bytes_list"), "UTF-8").alias("party_id"),
+        F.col("features")["features"]["float_list"].alias("features"),
+        first("label", "float_list").alias("label"),
+    )

@@ -72,16 +72,18 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def scan_binary_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """``read_binary_files`` without the files that hold nothing."""
-    return _binary_rows(_binary_source(spark, root, glob), root)
-
-
 def _binary_source(spark: SparkSession, root: str, glob: str | None) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return (reader.option("pathGlobFilter", glob) if glob else reader).load(root)
 
 
+def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """The files under ``root`` that hold anything, unread: ``path`` relative to
+    it, the full name as ``file``, and ``length`` in bytes."""
+    source = _binary_source(spark, root, glob)
+    return source.select(_relative(F.col("path"), root).alias("path"), F.col("path").alias("file"), "length")
+
+
 def _binary_rows(source: DataFrame, root: str) -> DataFrame:
     return source.select(_relative(F.col("path"), root).alias("path"), F.col("length").cast("bigint"), "content")
 

@@ -1,47 +1,122 @@
 """Ingesting sharded record files: TFRecord files and WebDataset tar shards.
 
-Shards are listed and loaded by the ``binaryFile`` source, one file per row,
-and split into records in Python workers (``mapInPandas``), so the work
-spreads over shards. A shard is read whole, so it must fit in a task's
-memory (``binaryFile`` caps files at 2 GB).
+One task per shard walks its record headers and cuts it, between records, into
+ranges of about ``RANGE_BYTES``. The ranges are then dealt to all tasks, which
+read only their bytes. So a single large shard is read by many tasks, and none
+holds more than a range and one record. Tasks open the files with pyarrow.
 """
 
 from __future__ import annotations
 
-import io
 import posixpath
 import struct
 import tarfile
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quorum.sources.files import scan_binary_files
+from quorum.sources.checksums import masked_crc32c
+from quorum.sources.files import list_files
+from quorum.sources.storage import open_to_read
 
+RANGE_BYTES = 16 << 20
 TFRECORD_SCHEMA = "path string, record_index bigint, record binary"
+SCANNED_SCHEMA = f"{TFRECORD_SCHEMA}, position bigint, damage string"
 EXAMPLE_FEATURE = "struct<bytes_list: array<binary>, float_list: array<float>, int64_list: array<bigint>>"
 EXAMPLE_SCHEMA = f"path string, record_index bigint, features map<string, {EXAMPLE_FEATURE}>"
 WEBDATASET_SCHEMA = "path string, key string, members map<string, binary>"
 
 
+def _dealt(spark: SparkSession, ranges: DataFrame) -> DataFrame:
+    """``ranges`` spread over the session's shuffle partitions, whatever their few bytes."""
+    return ranges.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 # ---------------------------------------------------------------- TFRecord
-def split_tfrecords(data: bytes) -> list[bytes]:
-    """Records of one TFRecord file: each is a little-endian uint64 length,
-    a 4-byte CRC of the length, the payload and a 4-byte CRC of the payload.
-    (CRCs are not verified.)"""
-    out, pos, n = [], 0, len(data)
-    while pos < n:
-        if pos + 12 > n:
-            raise ValueError("truncated TFRecord header")
+@lru_cache(maxsize=1 << 16)
+def _length_checksum(length: bytes) -> int:
+    return int(masked_crc32c([length])[0])
+
+
+def _tfrecord_ranges(path: str, size: int, range_bytes: int) -> Iterator[tuple[int, int, int, str | None]]:
+    """``(start, end, index of the first record, damage)`` of each range. What follows
+    a damaged length can't be told apart, so it is one damaged range."""
+    start = pos = first = index = 0
+    with open_to_read(path) as file:
+        while pos < size:
+            file.seek(pos)
+            header = file.read(12)
+            damage, end = None, size
+            if len(header) < 12:
+                damage = "truncated"
+            elif _length_checksum(header[:8]) != struct.unpack("<I", header[8:])[0]:
+                damage = "length"
+            else:
+                end = pos + 16 + struct.unpack("<Q", header[:8])[0]
+                if end > size:
+                    damage, end = "truncated", size
+            if pos > start and (damage or end - start > range_bytes):
+                yield start, pos, first, None
+                start, first = pos, index
+            if damage:
+                yield pos, size, index, damage
+                return
+            pos, index = end, index + 1
+    if pos > start:
+        yield start, pos, first, None
+
+
+def _tfrecords_between(file: str, start: int, end: int) -> tuple[list[int], list[bytes], list[str | None]]:
+    """Positions, payloads and damage of the records in a range of whole records."""
+    with open_to_read(file) as f:
+        f.seek(start)
+        data = f.read(end - start)
+    positions, records, checksums, pos = [], [], [], 0
+    while pos < len(data):
         (length,) = struct.unpack_from("<Q", data, pos)
-        start = pos + 12
-        end = start + length
-        if end + 4 > n:
-            raise ValueError("truncated TFRecord payload")
-        out.append(data[start:end])
-        pos = end + 4
-    return out
+        positions.append(start + pos)
+        records.append(data[pos + 12 : pos + 12 + length])
+        checksums.append(struct.unpack_from("<I", data, pos + 12 + length)[0])
+        pos += 16 + length
+    return positions, records, [None if a == b else "payload" for a, b in zip(checksums, masked_crc32c(records))]
+
+
+def scan_tfrecords(
+    spark: SparkSession, root: str, glob: str = "*.tfrecord*", range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """One row per record of every TFRecord file, damaged ones too: file, index and
+    byte position in it, payload, and ``damage``.
+
+    A record is a little-endian uint64 length, its checksum, the payload and its
+    checksum. ``damage`` is null if both checksums hold, ``payload`` if the second
+    does not, ``length`` if the first does not, and ``truncated`` if the file ends
+    within the record. The last two end the file: their row has a null payload.
+    """
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for path, file, size in zip(f["path"], f["file"], f["length"]):
+                for found in _tfrecord_ranges(file, size, range_bytes):
+                    yield pd.DataFrame([(path, file, *found)], columns=["path", "file", "start", "end", "first", "damage"])
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for r in f.itertuples(index=False):
+                positions, records, damage = [r.start], [None], [r.damage]
+                if r.damage is None:
+                    positions, records, damage = _tfrecords_between(r.file, r.start, r.end)
+                index = range(r.first, r.first + len(records))
+                yield pd.DataFrame(
+                    {"path": r.path, "record_index": index, "record": records, "position": positions, "damage": damage}
+                )
+
+    ranges = list_files(spark, root, glob).mapInPandas(
+        cut, "path string, file string, start bigint, end bigint, first bigint, damage string"
+    )
+    return _dealt(spark, ranges).mapInPandas(read, SCANNED_SCHEMA)
 
 
 def _varint(buf: bytes, pos: int) -> tuple[int, int]:
@@ -130,31 +205,34 @@ def decode_example(record: bytes) -> dict[str, dict[str, list]]:
 
 def read_tfrecords(spark: SparkSession, root: str, glob: str = "*.tfrecord*") -> DataFrame:
     """One row per record of every TFRecord shard: shard path, position in
-    the shard and the raw payload."""
+    the shard and the raw payload. A damaged record is an error."""
+    message = F.concat(F.lit("damaged record ("), "damage", F.lit(") at byte "), "position", F.lit(" of "), "path")
+    checked = F.when(F.col("damage").isNull(), F.col("record")).otherwise(F.raise_error(message).cast("binary"))
+    return scan_tfrecords(spark, root, glob).select("path", "record_index", checked.alias("record"))
+
+
+def decode_examples(records: DataFrame) -> DataFrame:
+    """Records with each payload decoded as a ``tf.train.Example``."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            for path, content in zip(f["path"], f["content"]):
-                recs = split_tfrecords(bytes(content))
-                yield pd.DataFrame({"path": path, "record_index": range(len(recs)), "record": recs})
+            features = [decode_example(bytes(r)) for r in f["record"]]
+            yield pd.DataFrame({"path": f["path"], "record_index": f["record_index"], "features": features})
 
-    return scan_binary_files(spark, root, glob).select("path", "content").mapInPandas(run, TFRECORD_SCHEMA)
+    return records.select("path", "record_index", "record").mapInPandas(run, EXAMPLE_SCHEMA)
 
 
 def read_tf_examples(spark: SparkSession, root: str, glob: str = "*.tfrecord*") -> DataFrame:
     """Like ``read_tfrecords``, with each payload decoded as a ``tf.train.Example``."""
+    return decode_examples(read_tfrecords(spark, root, glob))
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            yield pd.DataFrame(
-                {
-                    "path": f["path"],
-                    "record_index": f["record_index"],
-                    "features": [decode_example(bytes(r)) for r in f["record"]],
-                }
-            )
 
-    return read_tfrecords(spark, root, glob).mapInPandas(run, EXAMPLE_SCHEMA)
+def recover_tf_examples(spark: SparkSession, root: str, quarantine: str, glob: str = "*.tfrecord*") -> DataFrame:
+    """The intact examples of files that may hold damaged records. The damaged ones
+    are written to ``quarantine`` with their byte position and what is wrong."""
+    records = scan_tfrecords(spark, root, glob)
+    records.filter(F.col("damage").isNotNull()).write.parquet(quarantine)
+    return decode_examples(records.filter(F.col("damage").isNull()))
 
 
 # ---------------------------------------------------------------- WebDataset
@@ -165,24 +243,62 @@ def split_key(member_name: str) -> tuple[str, str]:
     return posixpath.join(d, key) if d else key, ext
 
 
-def read_webdataset(spark: SparkSession, root: str, glob: str = "*.tar") -> DataFrame:
+def _tar_ranges(file: str, range_bytes: int) -> Iterator[list[tuple[str, str, int, int]]]:
+    """The members of a tar file as ``(key, extension, offset, size)``, in lists
+    of whole samples. A compressed file can't be entered midway: it is one list."""
+    found: list[tuple[str, str, int, int]] = []
+    with open_to_read(file) as f, tarfile.open(fileobj=f, mode="r:*") as tar:
+        while (member := tar.next()) is not None:
+            tar.members.clear()
+            if not member.isfile():
+                continue
+            key, ext = split_key(member.name)
+            if found and found[-1][0] != key and tar.fileobj is f and member.offset_data - found[0][2] > range_bytes:
+                yield found
+                found = []
+            found.append((key, ext, member.offset_data, member.size))
+    if found:
+        yield found
+
+
+def _tar_samples(file: str, members: list[dict]) -> Iterator[tuple[str, dict[str, bytes]]]:
+    """Each sample's key and members; members of a sample are consecutive."""
+    key, sample = None, {}
+    with open_to_read(file) as f, tarfile.open(fileobj=f, mode="r:*") as tar:
+        for m in members:
+            if sample and m["key"] != key:
+                yield key, sample
+                sample = {}
+            tar.fileobj.seek(m["offset"])
+            key, sample[m["ext"]] = m["key"], tar.fileobj.read(m["size"])
+    if sample:
+        yield key, sample
+
+
+def read_webdataset(spark: SparkSession, root: str, glob: str = "*.tar", range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per sample of every tar shard: shard path, sample key, and its
     members by extension. Members of a sample are consecutive in the shard."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            for path, content in zip(f["path"], f["content"]):
-                keys: list[str] = []
-                members: list[dict[str, bytes]] = []
-                with tarfile.open(fileobj=io.BytesIO(bytes(content)), mode="r:*") as tar:
-                    for m in tar:
-                        if not m.isfile():
-                            continue
-                        key, ext = split_key(m.name)
-                        if not keys or keys[-1] != key:
-                            keys.append(key)
-                            members.append({})
-                        members[-1][ext] = tar.extractfile(m).read()
-                yield pd.DataFrame({"path": path, "key": keys, "members": members})
-
-    return scan_binary_files(spark, root, glob).select("path", "content").mapInPandas(run, WEBDATASET_SCHEMA)
+            for path, file in zip(f["path"], f["file"]):
+                for found in _tar_ranges(file, range_bytes):
+                    members = [dict(zip(("key", "ext", "offset", "size"), m)) for m in found]
+                    yield pd.DataFrame({"path": [path], "file": [file], "members": [members]})
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for path, file, members in zip(f["path"], f["file"], f["members"]):
+                keys, samples, held = [], [], 0
+                for key, sample in _tar_samples(file, members):
+                    keys.append(key)
+                    samples.append(sample)
+                    held += sum(map(len, sample.values()))
+                    if held > range_bytes:
+                        yield pd.DataFrame({"path": path, "key": keys, "members": samples})
+                        keys, samples, held = [], [], 0
+                yield pd.DataFrame({"path": path, "key": keys, "members": samples})
+
+    member = "struct<key: string, ext: string, offset: bigint, size: bigint>"
+    ranges = list_files(spark, root, glob).mapInPandas(cut, f"path string, file string, members array<{member}>")
+    return _dealt(spark, ranges).mapInPandas(read, WEBDATASET_SCHEMA)

@@ -8,8 +8,11 @@ import tarfile
 import zlib
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from quorum.sources import files, generators, shards
+from quorum.sources.checksums import BLOCK, crc32c, masked_crc32c
 from quorum.sources.schemas import SCORE_SCHEMA
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -84,6 +87,74 @@ def _ld(num, payload):
     return _varint((num << 3) | 2) + _varint(len(payload)) + payload
 
 
+def tfrecord_frame(record):
+    length = struct.pack("<Q", len(record))
+    ends = [struct.pack("<I", crc) for crc in masked_crc32c([length, record])]
+    return length + ends[0] + record + ends[1]
+
+
+def test_checksums_match_a_bitwise_version():
+    def bitwise(data):
+        register = 0xFFFFFFFF
+        for byte in data:
+            register ^= byte
+            for _ in range(8):
+                register = register >> 1 ^ (0x82F63B78 if register & 1 else 0)
+        return register ^ 0xFFFFFFFF
+
+    assert crc32c([b"123456789"])[0] == 0xE3069283  # the published check value
+    data = np.random.default_rng(5).integers(0, 256, BLOCK + 99, dtype=np.uint8).tobytes()
+    values = [data[:n] for n in [*range(20), 1000, BLOCK - 4, BLOCK - 3, BLOCK + 99]]
+    assert crc32c(values).tolist() == [bitwise(v) for v in values]
+
+
+def test_one_large_tfrecord_file_is_read_by_many_tasks(spark, tmp_path):
+    records = [bytes([i % 256]) * (i * 7 % 400) for i in range(3000)]
+    (tmp_path / "large.tfrecord").write_bytes(b"".join(map(tfrecord_frame, records)))
+    got = shards.scan_tfrecords(spark, str(tmp_path), range_bytes=10_000).withColumn("task", F.spark_partition_id()).collect()
+    assert [bytes(r.record) for r in sorted(got, key=lambda r: r.record_index)] == records
+    assert len({r.task for r in got}) > 1
+    assert {r.damage for r in got} == {None}
+
+
+def test_damaged_tfrecords_are_found_and_cost_no_others(spark, tmp_path):
+    # Bytes are altered on purpose: one in a payload, one in a length; one file ends early.
+    frames = [tfrecord_frame(b"record %d" % i) for i in range(6)]
+    size = len(frames[0])
+    data = {"payload": bytearray(b"".join(frames)), "length": bytearray(b"".join(frames)), "short": b"".join(frames)[:-3]}
+    data["payload"][2 * size + 14] ^= 1
+    data["length"][4 * size] ^= 1
+    for name, content in data.items():
+        (tmp_path / f"{name}.tfrecord").write_bytes(content)
+    rows = shards.scan_tfrecords(spark, str(tmp_path), range_bytes=50).collect()
+    damaged = {r.path: (r.record_index, r.position, r.damage) for r in rows if r.damage}
+    assert damaged == {"payload.tfrecord": (2, 2 * size, "payload"), "length.tfrecord": (4, 4 * size, "length"),
+                       "short.tfrecord": (5, 5 * size, "truncated")}
+    intact = sorted((r.path, r.record_index) for r in rows if not r.damage)
+    assert intact == sorted([("payload.tfrecord", i) for i in (0, 1, 3, 4, 5)] + [("length.tfrecord", i) for i in range(4)]
+                            + [("short.tfrecord", i) for i in range(5)])
+    with pytest.raises(Exception, match=f"damaged record .payload. at byte {2 * size} of payload"):
+        shards.read_tfrecords(spark, str(tmp_path), "payload*").collect()
+
+
+@pytest.mark.parametrize("mode", ["w", "w:gz"])
+def test_one_large_tar_is_read_by_many_tasks(spark, tmp_path, mode):
+    want = {}
+    with tarfile.open(tmp_path / "large.tar", mode=mode) as tar:
+        for i in range(400):
+            for ext in ("txt", "json", "none")[: 1 + i % 3]:
+                data = b"" if ext == "none" else f"{ext} {i} ".encode() * (i % 90)
+                info = tarfile.TarInfo(f"{'long/' * 30 if i % 50 == 0 else ''}s{i}.{ext}")
+                info.size = len(data)
+                tar.addfile(info, io.BytesIO(data))
+                want.setdefault(info.name.rpartition(".")[0], {})[ext] = data
+    read = shards.read_webdataset(spark, str(tmp_path), range_bytes=20_000)
+    rows = read.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 400
+    assert {r.key: {k: bytes(v) for k, v in r.members.items()} for r in rows} == want
+    assert (len({r.task for r in rows}) > 1) == (mode == "w")
+
+
 def test_tfrecord_examples(spark, tmp_path):
     # A hand-built tf.train.Example with a bytes, a packed float and an int64 feature.
     floats = _ld(2, _ld(1, struct.pack("<2f", 1.5, -2.0)))
@@ -91,7 +162,7 @@ def test_tfrecord_examples(spark, tmp_path):
     text = _ld(1, _ld(1, b"hello"))
     entries = b"".join(_ld(1, _ld(1, k.encode()) + _ld(2, v)) for k, v in [("f", floats), ("i", ints), ("s", text)])
     record = _ld(1, entries)
-    frame = struct.pack("<Q", len(record)) + b"\0" * 4 + record + b"\0" * 4
+    frame = tfrecord_frame(record)
     (tmp_path / "shards").mkdir()
     (tmp_path / "shards" / "a.tfrecord").write_bytes(frame * 3)
     (tmp_path / "shards" / "b.tfrecord").write_bytes(frame)

@@ -13,26 +13,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quorum.sources.lines import RANGE_BYTES, read_records
 from quorum.sources.schemas import SCORE_SCHEMA
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType = SCORE_SCHEMA) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType = SCORE_SCHEMA, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """CSV files with a header; quoted fields may hold commas, doubled quotes,
-    surrounding spaces and line breaks; an empty unquoted field is null."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
+    surrounding spaces and line breaks; an empty unquoted field is null.
+
+    A large file is read by many tasks. Fields that hold a double quote must be
+    quoted, or the records after them can't be told apart.
+    """
+    options = {
+        "escape": '"',
         # An unquoted empty field gets this marker and reads as null, while a
         # quoted empty field stays an empty string.
-        .option("nullValue", "\u0000")
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("timestampFormat", ISO_MICROS)
-        .csv(path)
-    )
+        "nullValue": "\u0000",
+        "mode": "FAILFAST",
+        "timestampFormat": ISO_MICROS,
+    }
+    records = read_records(spark, list_files(spark, path), quoted=True, range_bytes=range_bytes)
+    rows = records.filter(F.col("line_no").isNull() & (F.col("line") != ""))
+    return rows.select(F.from_csv("line", schema.toDDL(), options).alias("row")).select("row.*")
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType = SCORE_SCHEMA) -> DataFrame:
@@ -51,25 +57,16 @@ def _relative(file_path: F.Column, root: str) -> F.Column:
     return F.regexp_replace(file_path, "^.*?" + re.escape(root_path) + "/", "")
 
 
-def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per line of every file under ``root``: ``path`` (relative),
     ``line_no`` (1-based) and ``line``.
 
     Lines end at LF and a CR right before the LF is dropped; the terminator
     after the last line does not start an empty line; blank lines are kept;
-    a byte-order mark stays in line 1. Each file is read whole, so this
-    scales with the number of files.
+    a byte-order mark stays in line 1. A large file is read by many tasks.
     """
-    df = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
-    files = df.select(_relative(df["_metadata.file_path"], root).alias("path"), F.col("value").alias("body"))
-    body = F.regexp_replace("body", "\n\\z", "")
-    exploded = files.select(
-        "path",
-        F.when(F.col("body") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1)).alias("_l"),
-    ).select("path", F.posexplode("_l").alias("_pos", "line"))
-    return exploded.select(
-        "path", (F.col("_pos") + 1).cast("int").alias("line_no"), F.regexp_replace("line", "\r\\z", "").alias("line")
-    )
+    rows = read_records(spark, list_files(spark, root), range_bytes=range_bytes)
+    return rows.select("path", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def _binary_source(spark: SparkSession, root: str, glob: str | None) -> DataFrame:

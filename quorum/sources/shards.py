@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quorum.sources.checksums import masked_crc32c
 from quorum.sources.files import list_files
-from quorum.sources.storage import open_to_read
+from quorum.sources.storage import open_to_read, spread
 
 RANGE_BYTES = 16 << 20
 TFRECORD_SCHEMA = "path string, record_index bigint, record binary"
@@ -30,11 +30,6 @@ EXAMPLE_SCHEMA = f"path string, record_index bigint, features map<string, {EXAMP
 WEBDATASET_SCHEMA = "path string, key string, members map<string, binary>"
 
 
-def _dealt(spark: SparkSession, ranges: DataFrame) -> DataFrame:
-    """``ranges`` spread over the session's shuffle partitions, whatever their few bytes."""
-    return ranges.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 # ---------------------------------------------------------------- TFRecord
 @lru_cache(maxsize=1 << 16)
 def _length_checksum(length: bytes) -> int:
@@ -116,7 +111,7 @@ def scan_tfrecords(
     ranges = list_files(spark, root, glob).mapInPandas(
         cut, "path string, file string, start bigint, end bigint, first bigint, damage string"
     )
-    return _dealt(spark, ranges).mapInPandas(read, SCANNED_SCHEMA)
+    return spread(ranges).mapInPandas(read, SCANNED_SCHEMA)
 
 
 def _varint(buf: bytes, pos: int) -> tuple[int, int]:
@@ -301,4 +296,4 @@ def read_webdataset(spark: SparkSession, root: str, glob: str = "*.tar", range_b
 
     member = "struct<key: string, ext: string, offset: bigint, size: bigint>"
     ranges = list_files(spark, root, glob).mapInPandas(cut, f"path string, file string, members array<{member}>")
-    return _dealt(spark, ranges).mapInPandas(read, WEBDATASET_SCHEMA)
+    return spread(ranges).mapInPandas(read, WEBDATASET_SCHEMA)

@@ -45,9 +45,17 @@ def file_system(path: str) -> tuple[pafs.FileSystem, str]:
 
 
 def open_to_read(path: str) -> io.BufferedReader:
-    """A file that a task can read from any position."""
+    """A file that a task can read from any position; a compressed one, by its
+    ending, is unpacked and can only be read from its start."""
     fs, name = file_system(path)
-    return io.BufferedReader(fs.open_input_file(name), 1 << 20)
+    packed = name.endswith((".gz", ".bz2", ".lz4", ".zst"))
+    return io.BufferedReader(fs.open_input_stream(name) if packed else fs.open_input_file(name), 1 << 20)
+
+
+def spread(ranges: DataFrame) -> DataFrame:
+    """Rows that each stand for much work, over all shuffle partitions of the
+    session; by their few bytes alone they would be put in one."""
+    return ranges.repartition(int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def read_written(spark: SparkSession, path: str, schema: str, **options: bool) -> DataFrame:

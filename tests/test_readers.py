@@ -2,6 +2,7 @@
 shards and images, using small made-up rows with awkward values."""
 
 import datetime as dt
+import gzip
 import io
 import struct
 import tarfile
@@ -44,6 +45,36 @@ def test_csv_round_trip(spark, tmp_path):
     assert_same_rows(spark_rows(files.read_csv(spark, out + "/*.csv")), spark_rows(df))
 
 
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up names with quotes, commas and line breaks, some longer than a range.
+    names = ['a "b", c', "x\ny\n\nz", "", None, '"', '\n"\n' * 200, "plain", "é\n" * 90]
+    rows = [(i, f"P{i % 7}", names[i % len(names)], i % 101, T) for i in range(1500)]
+    quoted = {None: ""}
+    text = "".join(
+        f'{i},{p},{quoted.get(n, chr(34) + (n or "").replace(chr(34), chr(34) * 2) + chr(34))},{s},{t.isoformat()}Z\n'
+        for i, p, n, s, t in rows)
+    data = ("record_id,party,name,score,recorded_at\n" + text).encode()
+    (tmp_path / "large.csv").write_bytes(data)
+    want = spark_rows(spark.createDataFrame(rows, SCORE_SCHEMA))
+    for size in (97, 1000, 50_000):
+        got = files.read_csv(spark, str(tmp_path / "large.csv"), range_bytes=size)
+        assert_same_rows(spark_rows(got), want)
+    assert got.select(F.spark_partition_id()).distinct().count() > 1
+    (tmp_path / "packed").mkdir()
+    (tmp_path / "packed" / "large.csv.gz").write_bytes(gzip.compress(data))
+    assert_same_rows(spark_rows(files.read_csv(spark, str(tmp_path / "packed"), range_bytes=1000)), want)
+
+
+@pytest.mark.parametrize("size", [1, 7, 64, 5000])
+def test_line_numbers_hold_across_ranges(spark, tmp_path, size):
+    lines = ["", "a", "", "b" * 150, "c\rd", "é", ""] * (3 if size == 1 else 30)
+    (tmp_path / "large.txt").write_text("\r\n".join(lines) + "\r\n", newline="")
+    (tmp_path / "open.txt").write_text("\n\n" + "x" * 99, newline="")
+    got = sorted(map(tuple, files.read_text_lines(spark, str(tmp_path), range_bytes=size).collect()))
+    want = [("large.txt", i, line) for i, line in enumerate(lines, 1)]
+    assert got == want + [("open.txt", 1, ""), ("open.txt", 2, ""), ("open.txt", 3, "x" * 99)]
+
+
 def test_json_round_trip(spark, tmp_path):
     df = _scores(spark)
     out = str(tmp_path / "json")

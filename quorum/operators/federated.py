@@ -183,6 +183,57 @@ def solve_least_squares(gram: np.ndarray, target: np.ndarray, n: int) -> np.ndar
     return np.linalg.solve(scaled, target / scale) / scale
 
 
+def fitted_weights(moments: DataFrame) -> DataFrame:
+    """``(feature_dim, position, weight, samples)``: the least-squares weights of
+    every ``feature_dim`` from the sums over its samples (``i, j, value, n`` as in
+    ``party_moments``); null where the samples do not determine them."""
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        d, n = int(rows["feature_dim"].iloc[0]), int(rows["n"].iloc[0])
+        m = np.zeros((d, d + 1))
+        m[rows["i"], rows["j"]] = rows["value"]
+        w = solve_least_squares(m[:, :-1], m[:, -1], n)
+        weights = np.full(d, np.nan) if w is None else w
+        return pd.DataFrame({"feature_dim": d, "position": np.arange(d), "weight": weights, "samples": n})
+
+    solved = moments.groupBy("feature_dim").applyInPandas(
+        solve, "feature_dim int, position int, weight double, samples bigint"
+    )
+    return solved.withColumn("weight", F.nanvl("weight", F.lit(None).cast("double")))
+
+
+def averaging_models(labeled: DataFrame) -> DataFrame:
+    """Per ``feature_dim`` the weights that training ends at if party gradients are
+    averaged by sample count (``weight_weighted``) and plainly (``weight_plain``).
+
+    The first fit counts every sample alike, the second every party: its sums are
+    divided by its number of samples.
+    """
+    moments = party_moments(labeled, "label")
+    key = ["feature_dim", "i", "j"]
+    by_samples = moments.groupBy(*key).agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
+    by_party = moments.groupBy(*key).agg(F.sum(F.col("value") / F.col("n")).alias("value"), F.sum("n").alias("n"))
+    weighted = fitted_weights(by_samples).withColumnRenamed("weight", "weight_weighted")
+    plain = fitted_weights(by_party).select("feature_dim", "position", F.col("weight").alias("weight_plain"))
+    return weighted.join(plain, ["feature_dim", "position"])
+
+
+def averaging_errors(labeled: DataFrame, models: DataFrame) -> DataFrame:
+    """Per party the mean of ``(x·w − label)²`` over its samples under both models."""
+    names = {"mse_weighted": "weight_weighted", "mse_plain": "weight_plain"}
+    arrays = models.groupBy("feature_dim").agg(F.sort_array(F.collect_list(F.struct("position", *names.values()))).alias("_m"))
+
+    def error(weight: str) -> Column:
+        products = F.zip_with("features", F.col("_m")[weight], lambda x, w: x * w)
+        return F.avg(F.pow(F.aggregate(products, F.lit(0.0), lambda a, v: a + v) - F.col("label"), 2))
+
+    # One row per feature_dim, as wide as a sample.
+    joined = labeled.join(F.broadcast(arrays), "feature_dim")
+    return joined.groupBy("party_id", "feature_dim").agg(
+        F.count(F.lit(1)).alias("samples"), *[error(w).alias(c) for c, w in names.items()]
+    )
+
+
 def holdout_weights(labeled: DataFrame) -> DataFrame:
     """Per party ``samples`` and ``other_samples``, the least-squares weights
     fitted on the samples of all other parties with the same ``feature_dim``

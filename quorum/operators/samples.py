@@ -68,6 +68,17 @@ def valid_samples(
     return distinct_samples(s.filter(ok))
 
 
+def finite_samples(valid: DataFrame, *columns: str) -> DataFrame:
+    """Valid samples whose features, and the named ``columns``, are all finite."""
+
+    def finite(v: F.Column) -> F.Column:
+        return ~F.isnan(v) & (F.abs(v) != float("inf"))
+
+    for c in columns:
+        valid = valid.filter(finite(F.col(c)))
+    return valid.filter(F.forall("features", finite))
+
+
 def validation_counts(samples: DataFrame, registry: DataFrame) -> DataFrame:
     """Per party in the samples: valid rows, rejected rows by reason, and
     stored repeats."""

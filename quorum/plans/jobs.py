@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.functions import clean_party
-from quorum.operators import counters, federated, gradients, ordering, samples, scores, snapshots, sweeps
+from quorum.operators import counters, federated, gradients, ordering, samples, scaling, scores, snapshots, sweeps
 from quorum.plans import federated as fed_plans
 from quorum.sources import SCORE_SCHEMA, new_run_dir, read_table, table_path
 from quorum.sources.storage import read_written
@@ -359,6 +359,32 @@ def party_holdout_eval(spark: SparkSession, tables_dir: str, out_dir: str | None
     return federated.holdout_errors(labeled, spark.read.parquet(out.tables["weights"]))
 
 
+def averaging_comparison(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well the models that sample-weighted and plain averaging of gradients
+    lead to serve every party; writes both models' weights."""
+    out = JobOutputs(out_dir or new_run_dir(spark, "averaging_comparison"))
+    valid = samples.valid_samples(
+        read_table(spark, tables_dir, "party_samples"), read_table(spark, tables_dir, "party_registry"), require_label=True
+    )
+    usable = samples.finite_samples(valid, "label").select("party_id", "feature_dim", "features", "label")
+    _write(usable, out.add("labeled_samples"))
+    labeled = spark.read.parquet(out.tables["labeled_samples"])
+    _write(federated.averaging_models(labeled), out.add("weights"))
+    return federated.averaging_errors(labeled, spark.read.parquet(out.tables["weights"]))
+
+
+def standardize_party_samples(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All usable samples on one scale per feature position; writes each party's
+    summaries and the common scale, by which later samples can be scaled alike."""
+    out = JobOutputs(out_dir or new_run_dir(spark, "standardized_samples"))
+    usable = samples.finite_samples(
+        samples.valid_samples(read_table(spark, tables_dir, "party_samples"), read_table(spark, tables_dir, "party_registry"))
+    )
+    _write(scaling.position_summaries(usable), out.add("party_summaries"))
+    _write(scaling.common_scale(spark.read.parquet(out.tables["party_summaries"])), out.add("scale"))
+    return scaling.standardize(usable, spark.read.parquet(out.tables["scale"]))
+
+
 def federated_train_labeled(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the labels and write the weights as a model table."""
     out = JobOutputs(out_dir or new_run_dir(spark, "labeled_model"))

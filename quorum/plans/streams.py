@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quorum.sources import new_run_dir, read_table, table_path
-from quorum.streaming import counters, landing, rounds, scores
+from quorum.streaming import counters, landing, models, rounds, scores
 from quorum.streaming.sources import run_to_completion
 
 
@@ -60,6 +60,14 @@ def stream_round_aggregate(spark: SparkSession, tables_dir: str, state_dir: str
     return rounds.round_means(spark, state_dir)
 
 
+def stream_model_fit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The parties' joint linear model per feature_dim, kept by a stream over their samples."""
+    state_dir = state_dir or new_run_dir(spark, "stream_model_fit")
+    registry = read_table(spark, tables_dir, "party_registry")
+    run_to_completion(models.start_model_fit(spark, table_glob(tables_dir, "party_samples"), registry, state_dir))
+    return models.fitted_model(spark, state_dir)
+
+
 def stream_ingest_landing_files(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Landed files ingested as they arrive; returns the committed good rows."""
     target = target or new_run_dir(spark, "stream_landing_ingest")

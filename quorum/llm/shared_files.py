@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-import pyarrow.fs as pafs
+import pyarrow as pa
 
+from quorum.sources.storage import file_system
 
-def file_system(path: str) -> tuple[pafs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    if "://" not in path:
-        return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
-
-def create(path: str) -> pafs.NativeFile:
+def create(path: str) -> pa.NativeFile:
     """A stream to a new file; its folder is made if needed."""
     fs, name = file_system(path)
     fs.create_dir(name.rpartition("/")[0])
     return fs.open_output_stream(name)
 
 
-def open_to_read(path: str) -> pafs.NativeFile:
+def open_to_read(path: str) -> pa.NativeFile:
     """A file that can be read from any position."""
     fs, name = file_system(path)
     return fs.open_input_file(name)

@@ -29,11 +29,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorum.llm.components import connected_components
 from quorum.llm.shingles import mix, shingle_sets
+from quorum.llm.text import split_by_hashes
 from quorum.sources.storage import shared_root
 
 # A block of more shingles is split into chunks; smaller ones share tasks of half as many.
@@ -113,6 +114,8 @@ def _shared_keys(batches: Iterator[pa.RecordBatch], size: int, percent: int) ->
 
     A key that several members of the batch have counts for them here, and
     stands for all of them as member 0. What each member still lacks is ``owed``.
+    Keys are cut to 40 bits, which makes the shuffle smaller. Those that become
+    equal by that can only let a member through that has too few.
     """
     for batch in batches:
         seen, members, keys, owed = set(), [], [], []
@@ -121,7 +124,7 @@ def _shared_keys(batches: Iterator[pa.RecordBatch], size: int, percent: int) ->
                 seen.add(node.item())
                 members.append(_members(node, len(s), percent))
                 for own, needed in part_keys(s, percent):
-                    keys.append(own.view(np.int64))
+                    keys.append((own >> np.uint64(24)).view(np.int64))
                     owed.append(needed)
         if not keys:
             continue
@@ -279,10 +282,13 @@ def near_duplicates(documents: DataFrame, size: int = 3, percent: int = 90, task
         .groupBy("node", "n_shingles")
         .agg(F.min(F.struct("doc_id", "text_hash")).alias("chosen"))
         .select("node", "n_shingles", F.col("chosen.doc_id").alias("_id"), F.col("chosen.text_hash").alias("_hash"))
+        .checkpoint(eager=True)
     )
+    # Most texts are not among them and stay where they are.
+    candidates, _ = split_by_hashes(texts, F.xxhash64("doc_id", "text_hash"), chosen.select(F.xxhash64("_id", "_hash")))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     # Rows that repeat both id and text are one.
-    linkable = texts.join(chosen, same).select("node", "n_shingles", "text").checkpoint(eager=True)
+    linkable = candidates.join(chosen, same).select("node", "n_shingles", "text").checkpoint(eager=True)
     keyed = linkable.select("node", "text").mapInArrow(
         lambda batches: _combine_keys(batches, size, percent), "key long, node long"
     )
@@ -359,16 +365,23 @@ def drop_near_duplicates(documents: DataFrame, size: int = 3, percent: int = 90)
     with the smallest ``doc_id``; documents without words all stay. Of rows
     that repeat both id and text one stays. ``size`` and ``percent`` are those
     of ``near_duplicates``."""
+    found = near_duplicates(documents, size, percent).checkpoint(eager=True)
     chosen = (
-        near_duplicates(documents, size, percent)
-        .withColumn("_group", F.when(F.col("n_shingles") > 0, F.col("component_id")))
+        found.withColumn("_group", F.when(F.col("n_shingles") > 0, F.col("component_id")))
         .withColumn("_alone", F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_hash")))
         .groupBy("_group", "_alone", F.when(F.col("component_id").isNull(), F.col("text_hash")))
         .agg(F.min(F.struct("doc_id", "text_hash")).alias("_row"))
         .select(F.col("_row.doc_id").alias("_id"), F.col("_row.text_hash").alias("_hash"))
     )
-    same = documents["doc_id"].eqNullSafe(chosen["_id"]) & (F.xxhash64(documents["text"]) == chosen["_hash"])
-    kept = documents.join(chosen, same, "left_semi")
+
+    def same(rows: DataFrame, text_hash: Column) -> Column:
+        return rows["doc_id"].eqNullSafe(chosen["_id"]) & (text_hash == chosen["_hash"])
+
+    dropped = found.join(chosen, same(found, found["text_hash"]), "left_anti")
+    dropped = dropped.select(F.xxhash64("doc_id", "text_hash")).checkpoint(eager=True)
+    # Only texts that may be dropped are shuffled to find out.
+    unsure, sure = split_by_hashes(documents, F.xxhash64(documents["doc_id"], F.xxhash64(documents["text"])), dropped)
+    kept = sure.union(unsure.join(chosen, same(unsure, F.xxhash64(unsure["text"])), "left_semi"))
     repeated = documents.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_id"))
     if repeated.isEmpty():
         return kept

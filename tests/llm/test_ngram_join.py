@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quorum.llm import ngram_join
 from quorum.llm.components import connected_components
@@ -120,3 +121,18 @@ def test_components_of_long_paths(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 90), (90, 95), (7, 7)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.node: r.component for r in got} == {i: 0 for i in range(61)} | {100: 90, 95: 90, 90: 90}
+
+
+def test_texts_that_are_kept_stay_in_place(spark):
+    """Made-up texts, too many to broadcast: only those that may go are shuffled."""
+    texts = [" ".join(f"w{i}-{j}" for j in range(30)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *texts[:20]])), "doc_id long, text string").repartition(4, "doc_id")
+    docs = docs.withColumn("home", F.spark_partition_id()).localCheckpoint()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = ngram_join.drop_near_duplicates(docs).select("doc_id", "home", F.spark_partition_id().alias("now")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(r.doc_id for r in rows) == list(range(400))
+    assert sum(r.home == r.now for r in rows) > 300

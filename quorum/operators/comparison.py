@@ -11,7 +11,9 @@ def differing_records(table: DataFrame, export: DataFrame, key: str) -> DataFram
     (``missing`` from the export, ``extra`` in it, or ``changed``) and
     ``changed_columns``, in table order and empty unless changed.
 
-    Keys must be unique on each side and not null. Null equals only null.
+    Keys must be unique on each side and not null. Null equals only null. If ``table``
+    was dealt by its key, as in ``repartition(n, key)``, the export is dealt alike and
+    ``n`` tasks compare them.
     """
     columns = [c for c in table.columns if c != key]
     sides = [

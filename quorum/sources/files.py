@@ -17,6 +17,7 @@ from quorum.sources.lines import RANGE_BYTES, read_records
 from quorum.sources.schemas import SCORE_SCHEMA
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+PART_BYTES = 8 << 20
 
 
 def read_csv(
@@ -81,6 +82,14 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
     return source.select(_relative(F.col("path"), root).alias("path"), F.col("path").alias("file"), "length")
 
 
+def partitions_for(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> int:
+    """How many partitions the rows of the files under ``path`` should be dealt over, so
+    that each stands for about ``part_bytes`` of them however large they are. It is no
+    fewer than the session's shuffle partitions."""
+    size = list_files(spark, path).agg(F.sum("length")).first()[0] or 0
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // part_bytes))
+
+
 def _binary_rows(source: DataFrame, root: str) -> DataFrame:
     return source.select(_relative(F.col("path"), root).alias("path"), F.col("length").cast("bigint"), "content")
 

@@ -14,3 +14,10 @@ def test_differing_records(spark):
     assert found(left, right) == {3: ("changed", ["a", "b"]), 4: ("changed", ["a"]), 5: ("missing", []), 6: ("extra", [])}
     assert found(right, left) == {3: ("changed", ["a", "b"]), 4: ("changed", ["a"]), 5: ("extra", []), 6: ("missing", [])}
     assert found(left, left) == {}
+
+
+def test_as_many_tasks_compare_as_the_table_was_dealt_over(spark):
+    table = spark.range(1000).selectExpr("id", "id % 7 as a")
+    got = differing_records(table.repartition(20, "id").dropDuplicates(["id"]), table.filter("id % 2 = 0"), "id")
+    assert got.count() == 500
+    assert got.rdd.getNumPartitions() == 20

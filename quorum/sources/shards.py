@@ -2,8 +2,8 @@
 
 One task per shard walks its record headers and cuts it, between records, into
 ranges of about ``RANGE_BYTES``. The ranges are then dealt to all tasks, which
-read only their bytes. So a single large shard is read by many tasks, and none
-holds more than a range and one record. Tasks open the files with pyarrow.
+read only their bytes. So a single large shard is read by many tasks. A TFRecord
+task holds about ``BATCH_BYTES`` and one record at a time, a tar task a range and one sample. Tasks open the files with pyarrow.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from quorum.sources.files import list_files
 from quorum.sources.storage import open_to_read, spread
 
 RANGE_BYTES = 16 << 20
+BATCH_BYTES = 1 << 20
+# Decoded records take many times their bytes.
+DECODED_ROWS = 1000
 TFRECORD_SCHEMA = "path string, record_index bigint, record binary"
 SCANNED_SCHEMA = f"{TFRECORD_SCHEMA}, position bigint, damage string"
 EXAMPLE_FEATURE = "struct<bytes_list: array<binary>, float_list: array<float>, int64_list: array<bigint>>"
@@ -64,19 +67,21 @@ def _tfrecord_ranges(path: str, size: int, range_bytes: int) -> Iterator[tuple[i
         yield start, pos, first, None
 
 
-def _tfrecords_between(file: str, start: int, end: int) -> tuple[list[int], list[bytes], list[str | None]]:
-    """Positions, payloads and damage of the records in a range of whole records."""
+def _tfrecords_between(file: str, start: int, end: int) -> Iterator[tuple[list[int], list[bytes], list[str | None]]]:
+    """Positions, payloads and damage of the records in a range of whole records, in
+    batches of about ``BATCH_BYTES``."""
     with open_to_read(file) as f:
         f.seek(start)
-        data = f.read(end - start)
-    positions, records, checksums, pos = [], [], [], 0
-    while pos < len(data):
-        (length,) = struct.unpack_from("<Q", data, pos)
-        positions.append(start + pos)
-        records.append(data[pos + 12 : pos + 12 + length])
-        checksums.append(struct.unpack_from("<I", data, pos + 12 + length)[0])
-        pos += 16 + length
-    return positions, records, [None if a == b else "payload" for a, b in zip(checksums, masked_crc32c(records))]
+        while start < end:
+            positions, records, checksums, held = [], [], [], 0
+            while start < end and held < BATCH_BYTES:
+                (length,) = struct.unpack_from("<Q", f.read(12))
+                positions.append(start)
+                records.append(f.read(length))
+                checksums.append(struct.unpack("<I", f.read(4))[0])
+                start += 16 + length
+                held += 100 + length
+            yield positions, records, [None if a == b else "payload" for a, b in zip(checksums, masked_crc32c(records))]
 
 
 def scan_tfrecords(
@@ -100,13 +105,15 @@ def scan_tfrecords(
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for r in f.itertuples(index=False):
-                positions, records, damage = [r.start], [None], [r.damage]
+                first, batches = r.first, [([r.start], [None], [r.damage])]
                 if r.damage is None:
-                    positions, records, damage = _tfrecords_between(r.file, r.start, r.end)
-                index = range(r.first, r.first + len(records))
-                yield pd.DataFrame(
-                    {"path": r.path, "record_index": index, "record": records, "position": positions, "damage": damage}
-                )
+                    batches = _tfrecords_between(r.file, r.start, r.end)
+                for positions, records, damage in batches:
+                    index = range(first, first + len(records))
+                    yield pd.DataFrame(
+                        {"path": r.path, "record_index": index, "record": records, "position": positions, "damage": damage}
+                    )
+                    first += len(records)
 
     ranges = list_files(spark, root, glob).mapInPandas(
         cut, "path string, file string, start bigint, end bigint, first bigint, damage string"
@@ -210,9 +217,11 @@ def decode_examples(records: DataFrame) -> DataFrame:
     """Records with each payload decoded as a ``tf.train.Example``."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            features = [decode_example(bytes(r)) for r in f["record"]]
-            yield pd.DataFrame({"path": f["path"], "record_index": f["record_index"], "features": features})
+        for whole in frames:
+            for at in range(0, len(whole), DECODED_ROWS):
+                f = whole.iloc[at : at + DECODED_ROWS]
+                features = [decode_example(bytes(r)) for r in f["record"]]
+                yield f[["path", "record_index"]].assign(features=features)
 
     return records.select("path", "record_index", "record").mapInPandas(run, EXAMPLE_SCHEMA)
 

@@ -148,6 +148,25 @@ def test_one_large_tfrecord_file_is_read_by_many_tasks(spark, tmp_path):
     assert {r.damage for r in got} == {None}
 
 
+def test_a_range_of_tfrecords_is_read_in_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(shards, "BATCH_BYTES", 1000)
+    records = [b"%d" % i * (2000 if i == 7 else i % 5) for i in range(100)]
+    data = b"".join(map(tfrecord_frame, records))
+    (tmp_path / "large.tfrecord").write_bytes(data)
+    batches = list(shards._tfrecords_between(str(tmp_path / "large.tfrecord"), 0, len(data)))
+    assert max(len(found) for _, found, _ in batches) <= 10
+    assert [r for _, found, _ in batches for r in found] == records
+    positions = [p for found, _, _ in batches for p in found]
+    assert positions == [sum(16 + len(r) for r in records[:i]) for i in range(100)]
+
+
+def test_partitions_follow_the_size_of_files(spark, tmp_path):
+    for i in range(3):
+        (tmp_path / f"{i}.bin").write_bytes(b"x" * 1000)
+    assert files.partitions_for(spark, str(tmp_path), part_bytes=100) == 30
+    assert files.partitions_for(spark, str(tmp_path)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_damaged_tfrecords_are_found_and_cost_no_others(spark, tmp_path):
     # Bytes are altered on purpose: one in a payload, one in a length; one file ends early.
     frames = [tfrecord_frame(b"record %d" % i) for i in range(6)]

@@ -14,14 +14,20 @@ from __future__ import annotations
 import os
 import re
 import sys
+from functools import lru_cache
 from types import ModuleType
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PUNCTUATION = ".,;:!?"
-_PLAIN = re.compile(f" ?[{_LETTERS}]+| ?[{_PUNCTUATION}]+|\n(?=[{_LETTERS}])")
+# Without the apostrophe, which can begin a piece of its own, as in "we'll".
+_MARKS = ".,;:!?#*$%&|<>()[]{}@+=/\\^_`~\"-"
+_MARK = re.escape(_MARKS)
+_WORD = re.compile(f"[{_LETTERS}]+").fullmatch
+_PLAIN = re.compile(f" ?[{_LETTERS}]+| ?[{_MARK}]+|\n(?=[{_LETTERS}{_MARK}])")
 # Pieces remembered by a worker; beyond it the cache starts afresh.
 CACHED_PIECES = 1_000_000
+# Words without a leading space, and marks: they come from the starts of texts and lines.
+CACHED_STARTS = 1 << 16
 
 
 class _Uncut(Exception):
@@ -51,9 +57,10 @@ class TokenIds(dict):
         self._alphabet = {
             c: "" if chr(c) in dropped else byte_level.pre_tokenize_str(normal(chr(c)))[0][0]
             for c in range(256)
-            if re.fullmatch(f"[{_LETTERS}{_PUNCTUATION} \n]", chr(c))
+            if re.fullmatch(f"[{_LETTERS}{_MARK} \n]", chr(c))
         }
-        self._marks = {c: self._part(c) for c in _PUNCTUATION}
+        self._marks = {c: self._part(c) for c in _MARKS}
+        self._known_part = lru_cache(CACHED_STARTS)(self._part)
 
     def _ids(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -64,16 +71,20 @@ class TokenIds(dict):
         return b"".join([self._bytes[t.id] for t in self._tokenize(seen)]) if seen else b""
 
     def __missing__(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isalpha():
+        if _WORD(piece):
             ids = self._part(" " + piece)
-        elif piece[-1:] in self._marks and piece[:-1].isalpha() and piece.isascii():
+        elif piece[-1:] in self._marks and _WORD(piece, 0, len(piece) - 1):
             ids = self[piece[:-1]] + self._marks[piece[-1]]
         elif not piece or piece[0].isspace() or piece[-1].isspace():
             raise _Uncut
         else:
             plain = _PLAIN.findall(" " + piece)
-            whole = sum(map(len, plain)) == len(piece) + 1
-            ids = b"".join(map(self._part, plain)) if whole else self._ids(" " + piece)
+            if sum(map(len, plain)) != len(piece) + 1:
+                ids = self._ids(" " + piece)
+            elif len(plain) == 1:
+                ids = self._part(" " + piece)
+            else:
+                ids = self[plain[0][1:]] + b"".join(map(self._known_part, plain[1:]))
         if len(self) >= CACHED_PIECES:
             self.clear()
         self[piece] = ids
@@ -87,7 +98,8 @@ class TokenIds(dict):
         try:
             if rest and (not first or first[-1].isspace()):
                 raise _Uncut
-            return b"".join([self._ids(first), *map(self.__getitem__, rest)])
+            start = self._known_part(first) if _WORD(first) else self._ids(first)
+            return b"".join([start, *map(self.__getitem__, rest)])
         except _Uncut:
             first, *rest = _CUT.split(text)
             return b"".join([self._ids(first), *[self._ids(" " + p) if p[-1].isspace() or " " in p else self[p] for p in rest]])

@@ -14,7 +14,8 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [
     None, "", " ", "\n", "a", " a", "a ", "a  b", "a \n b", "one two, three. four!", "line.\nNext line\n\n last",
     "don't we'll  I'M", "<|endoftext|> a <|startoftext|>b", "École ÑANDÚ straße İI ΣΑΣ", "x　y  z", "a\x1c b",
-    "é é ́", "12 3.5 [x] (y) {z} a,b", "日本語 テスト", "(word) word, Word WORD ?word", "long word " * 9000,
+    "é é ́", "12 3.5 [x] (y) {z} a,b", "日本語 テスト", "(word) word, Word WORD ?word",
+    "Größe\nÜber, a ## b*** <x|y> \n#c d\n$e f-g_h i\"j `k ~\n\nE", "long word " * 9000,
 ]
 
 
@@ -32,6 +33,13 @@ def test_pieces_give_the_ids_of_the_whole_text(encoders, monkeypatch):
         assert got == whole.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_marks_and_new_lines_need_no_whole_tokenizer(encoders, monkeypatch):
+    pieces, whole = encoders
+    monkeypatch.setattr(pieces, "_ids", None)
+    text = "Größe ab### (c) d.\nÜber <e>, f***\n$g"
+    assert np.frombuffer(pieces.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def documents(spark):
     rows = [(i * 7 % 23, t, "extra") for i, t in enumerate(TEXTS)] + [(None, "no id", "extra")]
     return spark.createDataFrame(rows, "doc_id long, text string, length string").repartition(3)
